@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import approx, companies, congestion, demand, fleet, profiling, quality
-from fleetlens.operators.cleaning import clean_raw_trips, dedupe_raw_trips, format_timestamps, parse_timestamps
+from fleetlens.operators import cleaning
+from fleetlens.operators.cleaning import format_timestamps, parse_timestamps
 from fleetlens.plans.context import facts, raw_trips, trips
 from fleetlens.sources.tables import read_table
 
@@ -359,14 +360,14 @@ def fare_per_mile_outliers(spark: SparkSession, root: str) -> DataFrame:
 # Cleaning ----------------------------------------------------------------------
 
 
-def clean_raw_trips_report(spark: SparkSession, root: str) -> DataFrame:
+def clean_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     """Typed trips without identifier columns, every row kept."""
-    return clean_raw_trips(raw_trips(spark, root))
+    return cleaning.clean_raw_trips(raw_trips(spark, root))
 
 
-def dedupe_raw_trips_report(spark: SparkSession, root: str) -> DataFrame:
+def dedupe_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     """One row per trip_id with its number of copies."""
-    return dedupe_raw_trips(raw_trips(spark, root))
+    return cleaning.dedupe_raw_trips(raw_trips(spark, root))
 
 
 def format_trip_timestamps(spark: SparkSession, root: str) -> DataFrame:
