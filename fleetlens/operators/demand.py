@@ -382,3 +382,13 @@ def grid_cell_demand(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame
         )
         .agg(_count("trips"))
     )
+
+
+def daily_revenue(trips: DataFrame) -> DataFrame:
+    """Trips and sums of fare, tips and trip_total per start date (null sums when all null)."""
+    return (
+        trips.filter(F.col(START).isNotNull())
+        .groupBy(F.to_date(START).alias("trip_date"))
+        .agg(_count("trips"), F.sum("fare").alias("fare_sum"), F.sum("tips").alias("tips_sum"), F.sum("trip_total").alias("total_sum"))
+        .orderBy("trip_date")
+    )

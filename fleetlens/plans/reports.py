@@ -277,6 +277,11 @@ def tip_rate_by_payment(spark: SparkSession, root: str) -> DataFrame:
     return profiling.tip_rate_by_payment(trips(spark, root, ["payment_type", "fare", "tips"]))
 
 
+def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and money collected per start date, over distinct trips."""
+    return demand.daily_revenue(trips(spark, root, ["trip_start_timestamp", "fare", "tips", "trip_total"]))
+
+
 # Fleet -------------------------------------------------------------------------
 
 
