@@ -72,11 +72,13 @@ def fact_trips(raw: DataFrame, fill_areas: bool = True) -> DataFrame:
 def distinct_trips(raw: DataFrame, cols=None) -> DataFrame:
     """One row per trip_id (copies collapse), with parsed times.
 
-    Pass ``cols`` to carry only the columns a report needs; the shuffle on
-    trip_id then moves only those.
+    Rows sharing a trip_id are exact copies, so a plain ``distinct`` over the
+    carried columns keeps one row per trip. It runs as a hash aggregate with a
+    map-side partial step (repeats collapse before the shuffle). Pass ``cols``
+    to carry only the columns a report needs; the shuffle then moves only those.
     """
     keep = list(RAW_COLUMNS) if cols is None else ["trip_id", *[c for c in cols if c != "trip_id"]]
-    deduped = raw.select(*keep).dropDuplicates(["trip_id"])
+    deduped = raw.select(*keep).distinct()
     present = [c for c in TIME_COLUMNS if c in keep]
     return parse_timestamps(deduped, present)
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.demand import START, hour_of
+from fleetlens.session import reliable_checkpoint
 
 ORDER = [START, "trip_id"]
 
@@ -36,21 +37,45 @@ def with_previous(df: DataFrame, entity: str, carry, order=ORDER, prev: str = "p
 
     Rows are ordered by ``order`` (its first column a timestamp) within each
     entity; the first row of an entity gets null. Skew-safe: see module notes.
+    The output keeps the (entity, day) partitioning, the ``_day`` column and a
+    ``_first`` flag marking each piece's first row.
     """
-    packed = F.struct(*carry)
-    d = df.withColumn("_day", F.to_date(order[0])).withColumn("_self", packed)
+    order_key = F.struct(*order)
+    d = df.withColumn("_day", F.to_date(order[0])).withColumn("_self", F.struct(*carry))
     within = Window.partitionBy(entity, "_day").orderBy(*order)
-    d = d.withColumn("_lag", F.lag("_self").over(within))
-    last = d.groupBy(entity, "_day").agg(F.max_by("_self", F.struct(*order)).alias("_last"))
-    across = Window.partitionBy(entity).orderBy("_day")
-    carry_in = last.select(entity, "_day", F.lag("_last").over(across).alias("_carry"))
+    whole_day = Window.partitionBy(entity, "_day")
+    d = (
+        d.withColumn("_lag", F.lag("_self").over(within))
+        .withColumn("_first", F.row_number().over(within) == 1)
+        .withColumn("_day_last", F.max_by("_self", order_key).over(whole_day))
+    )
     return (
-        d.join(carry_in, [entity, "_day"], "left")
+        carry_across_days(d, entity, "_day_last", "_carry", "previous")
         .withColumn(prev, F.coalesce(F.col("_lag"), F.col("_carry")))
-        .drop("_lag", "_carry", "_self")
+        .drop("_lag", "_carry", "_self", "_day_last")
     )
 
 
+def carry_across_days(d: DataFrame, entity: str, day_value: str, name: str, how: str) -> DataFrame:
+    """Join to each row ``name``: ``day_value`` of the entity's previous active day
+    (``how="previous"``) or its maximum over all earlier days (``how="max"``).
+
+    ``day_value`` is constant within an (entity, day) piece and is read from
+    the piece's first row (``_first``), so no aggregate is needed. The per-day
+    table has one row per entity and active day, its window is bounded by the
+    calendar, and it is joined back on the (entity, day) key.
+    """
+    days = Window.partitionBy(entity).orderBy("_day")
+    if how == "previous":
+        value = F.lag(day_value).over(days)
+    elif how == "max":
+        value = F.max(day_value).over(days.rowsBetween(Window.unboundedPreceding, -1))
+    else:
+        raise ValueError(how)
+    per_day = d.filter(F.col("_first")).select(entity, "_day", value.alias(name))
+    return d.join(per_day, [entity, "_day"], "left")
+
+
 def taxi_daily_utilization(trips: DataFrame) -> DataFrame:
     """Per (cab, start date): trips, seconds with a passenger, miles and revenue."""
     return (
@@ -86,15 +111,17 @@ def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0) -> DataFrame:
     base = trips.filter(F.col("taxi_id").isNotNull() & F.col(START).isNotNull()).select(
         "taxi_id", "trip_id", START, "trip_total", finish_time().alias("finish")
     )
-    seq = with_previous(base, "taxi_id", ["finish"])
+    # The sequence is read by several branches; a reliable checkpoint (in the
+    # cluster's checkpoint folder) computes the de-duplicated trips once.
+    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish"])
     opens = F.col("prev").isNull() | (F.col(START) > F.timestamp_add("SECOND", F.lit(brk), F.col("prev.finish")))
     seq = seq.withColumn("_open", F.when(opens, F.col(START)))
-    within = Window.partitionBy("taxi_id", "_day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    seq = seq.withColumn("_open_so_far", F.max("_open").over(within))
-    day_open = seq.groupBy("taxi_id", "_day").agg(F.max("_open").alias("_day_open"))
-    earlier = Window.partitionBy("taxi_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = day_open.select("taxi_id", "_day", F.max("_day_open").over(earlier).alias("_carry_open"))
-    named = seq.join(carry, ["taxi_id", "_day"], "left").withColumn(
+    running = Window.partitionBy("taxi_id", "_day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    whole_day = Window.partitionBy("taxi_id", "_day")
+    seq = seq.withColumn("_open_so_far", F.max("_open").over(running)).withColumn(
+        "_day_open", F.max("_open").over(whole_day)
+    )
+    named = carry_across_days(seq, "taxi_id", "_day_open", "_carry_open", "max").withColumn(
         "shift_start", F.coalesce(F.col("_open_so_far"), F.col("_carry_open"))
     )
     return named.groupBy("taxi_id", "shift_start").agg(
@@ -113,7 +140,7 @@ def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0) -> DataFrame:
     base = trips.filter(F.col("taxi_id").isNotNull() & F.col(START).isNotNull()).select(
         "taxi_id", "trip_id", START, "pickup_community_area", "dropoff_community_area", finish_time().alias("finish")
     )
-    seq = with_previous(base, "taxi_id", ["finish", "dropoff_community_area"])
+    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish", "dropoff_community_area"])
     gap = F.timestamp_diff("SECOND", F.col("prev.finish"), F.col(START))
     moves = seq.select(
         F.col("prev.dropoff_community_area").alias("from_area"),

@@ -4,11 +4,11 @@ session's shared storage root for anything a report writes."""
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.cleaning import distinct_trips, fact_trips
+from fleetlens.session import checkpoint_dir
 from fleetlens.sources.export import conform_raw
 from fleetlens.sources.tables import read_table
 
@@ -35,12 +35,5 @@ def storage_root(spark: SparkSession, *parts: str) -> str:
     session (``spark.checkpoint.dir`` or the context's checkpoint dir) and
     must be set: a machine-local folder would not survive a lost executor.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; reports that write tables need a shared folder")
-        # A local session (tests, a laptop) with no checkpoint folder gets a fresh one of its own.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-checkpoint-"))
-        base = sc.getCheckpointDir()
+    base = checkpoint_dir(spark)
     return os.path.join(base, "fleetlens", *parts)
