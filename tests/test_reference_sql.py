@@ -11,6 +11,7 @@ import pytest
 from fleetlens.plans import loads, reports, streams
 from fleetlens.plans.reference_sql import REFERENCE_SQL
 from tests.compare import rows_of, same_rows
+from tests.conftest import data_dir
 
 ORDERED = {"top_pickup_areas", "top_dropoff_areas", "peak_hotspots", "top_routes_by_volume", "daily_trips"}
 
@@ -23,18 +24,26 @@ def report(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    folder = data_dir(request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder, _duck(folder)
+
+
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_report_matches_reference_sql(spark, sf001, duck, name):
-    got = report(name)(spark, sf001)
+def test_report_matches_reference_sql(spark, tables, name):
+    folder, duck = tables
+    got = report(name)(spark, folder)
     want = duck.execute(REFERENCE_SQL[name]).fetchdf()
     assert list(got.columns) == list(want.columns)
     diff = same_rows(rows_of(got.toPandas()), rows_of(want), ordered=name in ORDERED)
