@@ -4,12 +4,14 @@ Trip times arrive as text in two shapes: month-first twelve-hour text
 (``03/10/2024 02:30:00 AM``) and ISO text (``2024-03-10T02:30:00.000``).
 Both are read as wall-clock time: the result is ``TIMESTAMP_NTZ`` and never
 depends on the session time zone, so times inside a daylight-saving gap keep
-their clock reading. Anything else (blank, ``N/A``, impossible dates) becomes
-null; nothing raises, with or without ANSI mode.
-
-The parse is a regular-expression shape check followed by
-``try_make_timestamp_ntz`` over fixed-position substrings, so it stays inside
-whole-stage code generation.
+their clock reading. Anything else (blank, ``N/A``, impossible dates,
+unpadded fields) becomes null; nothing raises, with or without ANSI mode.
+
+How: the text gets an explicit ``+0000`` offset and is parsed by Spark's
+strict datetime formatter (``try_to_timestamp``), which yields the instant
+whose UTC reading is the wall-clock time; shifting that instant's epoch
+microseconds onto the zone-less epoch gives the NTZ value. Two built-in
+calls per shape, evaluated in generated code.
 """
 
 from __future__ import annotations
@@ -18,46 +20,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# MM/dd/yyyy hh:mm:ss a, two-digit fields, upper-case AM or PM.
-US_SHAPE = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
-# yyyy-MM-ddTHH:mm:ss with an optional fraction of up to six digits.
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-
-
-def _int(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).try_cast(T.IntegerType())
-
-
-def _us_time(s: Column) -> Column:
-    hour12 = _int(s, 12, 2)
-    pm = F.substring(s, 21, 2) == F.lit("PM")
-    hour24 = (hour12 % 12) + F.when(pm, 12).otherwise(0)
-    second = _int(s, 18, 2)
-    ok = s.rlike(US_SHAPE) & hour12.between(1, 12) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(
-        years=_int(s, 7, 4),
-        months=_int(s, 1, 2),
-        days=_int(s, 4, 2),
-        hours=hour24,
-        mins=_int(s, 15, 2),
-        secs=second.cast(T.DecimalType(8, 6)),
-    )
-    return F.when(ok, ts)
+# Accepted text shapes, as Spark datetime patterns (with the appended offset).
+US_PATTERN = "MM/dd/yyyy hh:mm:ss a Z"
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS] Z"
 
 
-def _iso_time(s: Column) -> Column:
-    second = _int(s, 18, 2)
-    fraction = F.coalesce(F.substring(s, 20, 7).try_cast(T.DecimalType(8, 6)), F.lit(0))
-    ok = s.rlike(ISO_SHAPE) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(
-        years=_int(s, 1, 4),
-        months=_int(s, 6, 2),
-        days=_int(s, 9, 2),
-        hours=_int(s, 12, 2),
-        mins=_int(s, 15, 2),
-        secs=(second.cast(T.DecimalType(8, 6)) + fraction).cast(T.DecimalType(8, 6)),
-    )
-    return F.when(ok, ts)
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_trip_time(col: Column | str) -> Column:
@@ -67,7 +36,12 @@ def parse_trip_time(col: Column | str) -> Column:
     ``ensure_trip_time`` when the input type is not known in advance.
     """
     s = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(_us_time(s), _iso_time(s))
+    utc_text = F.concat(s, F.lit(" +0000"))
+    instant = F.coalesce(
+        F.try_to_timestamp(utc_text, F.lit(US_PATTERN)),
+        F.try_to_timestamp(utc_text, F.lit(ISO_PATTERN)),
+    )
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
 
 
 def ensure_trip_time(df, name: str) -> Column:

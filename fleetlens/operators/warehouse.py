@@ -6,10 +6,10 @@ from its own row. The fact therefore needs no lookup join: it is a filter and
 a projection of the export, and its keys resolve in the dimensions by
 construction (both are derived from the same values by the same function).
 
-Each dimension is built by grouping on the hash itself and keeping the
-smallest and largest natural key of each group; if they differ two natural
-keys share a hash, and the job fails before its output is committed instead
-of writing a duplicate key.
+Each dimension is the distinct natural keys with their hash. A scalar
+subquery counts hash values carried by more than one natural key; Spark runs
+it before producing the dimension rows, so a collision fails the job before
+anything is written instead of storing a duplicate key.
 """
 
 from __future__ import annotations
@@ -47,16 +47,13 @@ def surrogate_key(df: DataFrame, natural_cols, name: str) -> DataFrame:
 
 
 def _dimension(trips: DataFrame, natural_cols, key: str) -> DataFrame:
-    keyed = surrogate_key(trips.select(*natural_cols), natural_cols, key)
-    # Normalise -0.0 in the stored natural values too, so they equal the hashed ones.
-    keyed = keyed.select(*[_normalised(keyed, c).alias(c) for c in natural_cols], key)
-    packed = F.struct(*natural_cols)
-    grouped = keyed.groupBy(key).agg(F.min(packed).alias("_lo"), F.max(packed).alias("_hi"))
-    checked_key = F.when(
-        ~F.col("_lo").eqNullSafe(F.col("_hi")),
-        F.raise_error(F.concat(F.lit(f"duplicate {key}: "), F.col(key).cast("string"))),
-    ).otherwise(F.col(key))
-    return grouped.select(*[F.col("_lo")[c].alias(c) for c in natural_cols], checked_key.cast("bigint").alias(key))
+    distinct = trips.select(*[_normalised(trips, c).alias(c) for c in natural_cols]).distinct()
+    keyed = surrogate_key(distinct, natural_cols, key)
+    # Ids carried by more than one natural key; a scalar subquery, so Spark
+    # evaluates it before the dimension rows are produced (and written).
+    collisions = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).agg(F.count(F.lit(1))).scalar()
+    checked_key = F.when(collisions > 0, F.raise_error(F.lit(f"{key} is not unique: two natural keys share a hash"))).otherwise(F.col(key))
+    return keyed.select(*natural_cols, checked_key.cast("bigint").alias(key))
 
 
 def company_dim(trips: DataFrame) -> DataFrame:
