@@ -118,7 +118,7 @@ def merge_feed_corrections(spark: SparkSession, root: str) -> DataFrame:
         distinct_trips(raw_trips(spark, root), ["taxi_id", *[c for c in feed_merge.STORE_COLUMNS if c != "taxi_id"]])
     )
     store = feed_merge.merge_into_store(spark, _out(spark, root, "trip_store"), records, seed)
-    return store
+    return store.select("trip_id", "source", "feed_seq", *feed_merge.STORE_COLUMNS)
 
 
 def build_warehouse_from_api(spark: SparkSession, root: str) -> DataFrame:

@@ -438,6 +438,163 @@ WRITE_TRIPS_BY_MONTH_SQL = _with(FACT_CTE, """
 SELECT strftime(trip_start_timestamp, '%Y-%m') AS trip_month, CAST(count(*) AS BIGINT) AS trip_count
 FROM fact GROUP BY 1 ORDER BY 1 NULLS FIRST""")
 
+
+# --- API feed -------------------------------------------------------------------
+
+_J = "CASE WHEN json_valid(body) THEN json_extract_string(body, '$.{k}') END"
+
+
+def _jfield(name: str, sql_type: str | None) -> str:
+    value = _J.format(k=name)
+    if name in ("trip_start_timestamp", "trip_end_timestamp"):
+        return f"{_parse(value)} AS {name}"
+    if sql_type is None:
+        return f"{value} AS {name}"
+    return f"TRY_CAST({value} AS {sql_type}) AS {name}"
+
+
+_API_FIELDS = [
+    ("trip_id", None), ("taxi_id", None), ("trip_start_timestamp", None), ("trip_end_timestamp", None),
+    ("trip_seconds", "INTEGER"), ("trip_miles", "DOUBLE"), ("pickup_census_tract", "BIGINT"),
+    ("dropoff_census_tract", "BIGINT"), ("pickup_community_area", "INTEGER"), ("dropoff_community_area", "INTEGER"),
+    ("fare", "DOUBLE"), ("tips", "DOUBLE"), ("tolls", "DOUBLE"), ("extras", "DOUBLE"), ("trip_total", "DOUBLE"),
+    ("payment_type", None), ("company", None), ("pickup_centroid_latitude", "DOUBLE"),
+    ("pickup_centroid_longitude", "DOUBLE"), ("dropoff_centroid_latitude", "DOUBLE"), ("dropoff_centroid_longitude", "DOUBLE"),
+]
+
+_VALID_BODY = "(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
+
+TYPED_FEED_CTE = f"""typed AS (
+  SELECT feed_seq, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
+         {", ".join(_jfield(n, t) for n, t in _API_FIELDS)}
+  FROM trip_feed WHERE {_VALID_BODY}
+)"""
+
+INGEST_API_TRIPS_SQL = _with(TYPED_FEED_CTE, "SELECT * FROM typed")
+
+API_RECORD_REJECTS_SQL = f"""
+SELECT feed_seq, page_offset, body FROM trip_feed WHERE NOT {_VALID_BODY}"""
+
+_STREAM_COLS = """feed_seq, fetched_at, trip_id, taxi_id, trip_start_timestamp, trip_end_timestamp, trip_seconds,
+       trip_miles, pickup_community_area, dropoff_community_area, fare, tips, tolls, extras, trip_total,
+       payment_type, company"""
+
+STREAM_FEED_INGEST_SQL = _with(TYPED_FEED_CTE, f"SELECT {_STREAM_COLS} FROM typed")
+
+STREAM_LATE_RECORDS_SQL = _with(TYPED_FEED_CTE, """
+SELECT feed_seq, trip_id, trip_start_timestamp, fetched_at,
+       (epoch_us(fetched_at) - epoch_us(trip_start_timestamp)) / 3600000000.0 AS lateness_hours
+FROM typed
+WHERE trip_start_timestamp IS NOT NULL
+  AND epoch_us(fetched_at) - epoch_us(trip_start_timestamp) > CAST(604800000000 AS BIGINT)""")
+
+STREAM_FEED_LATEST_SQL = _with(TYPED_FEED_CTE, """
+SELECT trip_id, feed_seq, fetched_at, versions, trip_start_timestamp, pickup_community_area,
+       dropoff_community_area, fare, tips, trip_total, payment_type, company
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY fetched_at DESC, feed_seq DESC) AS rk,
+         count(*) OVER (PARTITION BY trip_id) AS versions
+  FROM typed)
+WHERE rk = 1""")
+
+STREAM_HOURLY_AREA_PICKUPS_SQL = _with(TYPED_FEED_CTE, """
+SELECT date_trunc('hour', trip_start_timestamp) AS window_start, pickup_community_area,
+       CAST(count(*) AS BIGINT) AS trips
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY feed_seq) AS rk FROM typed
+  WHERE trip_start_timestamp IS NOT NULL
+    AND epoch_us(fetched_at) - epoch_us(trip_start_timestamp) <= CAST(604800000000 AS BIGINT))
+WHERE rk = 1
+GROUP BY 1, 2""")
+
+_LATEST_FEED = """latest AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY fetched_at DESC, feed_seq DESC) AS rk FROM typed)
+  WHERE rk = 1)"""
+
+_STORE_COLS = """taxi_id, trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles,
+       pickup_community_area, dropoff_community_area, fare, tips, tolls, extras, trip_total, payment_type, company"""
+
+MERGE_FEED_CORRECTIONS_SQL = _with(f"{DISTINCT_CTE},\n{TYPED_FEED_CTE},\n{_LATEST_FEED}", f"""
+SELECT trip_id, 'feed' AS source, feed_seq, {_STORE_COLS} FROM latest
+UNION ALL
+SELECT trip_id, 'export' AS source, CAST(NULL AS BIGINT) AS feed_seq, {_STORE_COLS}
+FROM trips WHERE trip_id NOT IN (SELECT trip_id FROM latest)""")
+
+BUILD_WAREHOUSE_FROM_API_SQL = _with(f"{TYPED_FEED_CTE},\n{_LATEST_FEED}", """
+SELECT trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles, company, fare, tips, tolls, extras,
+       payment_type, coalesce(pickup_community_area, 0) AS pickup_community_area,
+       coalesce(dropoff_community_area, 0) AS dropoff_community_area, pickup_centroid_latitude,
+       pickup_centroid_longitude, dropoff_centroid_latitude, dropoff_centroid_longitude
+FROM latest
+WHERE company IS NOT NULL AND fare IS NOT NULL AND tips IS NOT NULL AND tolls IS NOT NULL
+  AND extras IS NOT NULL AND payment_type IS NOT NULL""")
+
+# --- quality ----------------------------------------------------------------------
+
+_RULES_CTE = f"""{PARSED_TRIPS_CTE.replace("parsed AS", "parsed_raw AS")},
+raw_trips AS (
+  SELECT r.* , p.trip_start_timestamp AS s, p.trip_end_timestamp AS e
+  FROM (SELECT DISTINCT * FROM taxi_trips) r
+  JOIN (SELECT DISTINCT trip_id, trip_start_timestamp, trip_end_timestamp FROM parsed_raw) p USING (trip_id)),
+checks AS (
+  SELECT t.trip_id, rule FROM raw_trips t,
+  LATERAL (SELECT unnest([
+    CASE WHEN t.trip_start_timestamp IS NULL THEN 'start_missing' END,
+    CASE WHEN t.trip_start_timestamp IS NOT NULL AND t.s IS NULL THEN 'start_unparseable' END,
+    CASE WHEN t.trip_end_timestamp IS NOT NULL AND t.e IS NULL THEN 'end_unparseable' END,
+    CASE WHEN t.e < t.s THEN 'end_before_start' END,
+    CASE WHEN abs(epoch(t.e) - epoch(t.s) - t.trip_seconds) > 900 THEN 'duration_mismatch' END,
+    CASE WHEN t.fare < 0 OR t.tips < 0 OR t.tolls < 0 OR t.extras < 0 THEN 'negative_money' END,
+    CASE WHEN abs(t.trip_total - t.fare - t.tips - t.tolls - t.extras) > 0.01 THEN 'total_mismatch' END,
+    CASE WHEN (t.pickup_community_area IS NOT NULL AND t.pickup_community_area NOT IN (SELECT area_id FROM community_areas))
+           OR (t.dropoff_community_area IS NOT NULL AND t.dropoff_community_area NOT IN (SELECT area_id FROM community_areas))
+         THEN 'area_unknown' END,
+    CASE WHEN (t.pickup_census_tract IS NOT NULL AND (t.pickup_community_area IS NULL
+               OR coalesce((SELECT c.area_id FROM census_tracts c WHERE c.tract_id = t.pickup_census_tract), -1) <> t.pickup_community_area))
+           OR (t.dropoff_census_tract IS NOT NULL AND (t.dropoff_community_area IS NULL
+               OR coalesce((SELECT c.area_id FROM census_tracts c WHERE c.tract_id = t.dropoff_census_tract), -1) <> t.dropoff_community_area))
+         THEN 'tract_area_mismatch' END]) AS rule)
+  WHERE rule IS NOT NULL)"""
+
+VALIDATE_RAW_TRIPS_SQL = _with(_RULES_CTE, "SELECT trip_id, rule FROM checks")
+
+QUALITY_RULE_SUMMARY_SQL = _with(_RULES_CTE, """
+SELECT rule, CAST(count(DISTINCT trip_id) AS BIGINT) AS violations,
+       count(DISTINCT trip_id) / (SELECT count(DISTINCT trip_id) FROM taxi_trips) AS share
+FROM checks GROUP BY rule ORDER BY rule""")
+
+FARE_PER_MILE_OUTLIERS_SQL = _with(DISTINCT_CTE, """,
+elig AS (
+  SELECT trip_id, fare, trip_miles, fare / trip_miles AS fare_per_mile, company, payment_type
+  FROM trips WHERE fare IS NOT NULL AND trip_miles >= 0.5),
+ranked AS (SELECT fare_per_mile, row_number() OVER (ORDER BY fare_per_mile) AS rk, count(*) OVER () AS n FROM elig),
+q AS (
+  SELECT max(fare_per_mile) FILTER (WHERE rk = ceil(0.25 * n)) AS q1,
+         max(fare_per_mile) FILTER (WHERE rk = ceil(0.75 * n)) AS q3 FROM ranked)
+SELECT e.trip_id, e.fare, e.trip_miles, e.fare_per_mile, e.company, e.payment_type
+FROM elig e, q
+WHERE e.fare_per_mile < q.q1 - 3 * (q.q3 - q.q1) OR e.fare_per_mile > q.q3 + 3 * (q.q3 - q.q1)""")
+
+TIP_RATE_BY_PAYMENT_SQL = _with(DISTINCT_CTE, """
+SELECT lower(trim(payment_type)) AS payment_key, CAST(count(*) AS BIGINT) AS trips,
+       avg(CASE WHEN tips > 0 THEN 1.0 ELSE 0.0 END) AS tipped_share, avg(tips / fare) AS avg_tip_rate
+FROM trips WHERE payment_type IS NOT NULL AND fare > 0 AND tips IS NOT NULL GROUP BY 1""")
+
+_RAW_NAMES = (
+    "trip_id taxi_id trip_start_timestamp trip_end_timestamp trip_seconds trip_miles pickup_census_tract "
+    "dropoff_census_tract pickup_community_area dropoff_community_area fare tips tolls extras trip_total "
+    "payment_type company pickup_centroid_latitude pickup_centroid_longitude pickup_centroid_location "
+    "dropoff_centroid_latitude dropoff_centroid_longitude dropoff_centroid_location"
+).split()
+
+COLUMN_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS null_count, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count "
+    f"FROM taxi_trips"
+    for c in _RAW_NAMES
+)
+
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): sql
     for name, sql in list(globals().items())
