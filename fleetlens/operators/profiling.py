@@ -180,7 +180,7 @@ def column_quality_report(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     # Every column gets a row, even on an empty table.
     names = raw.sparkSession.createDataFrame([(n,) for n in columns], "column_name string")
     total = raw.agg(F.count(F.lit(1))).scalar()
-    return names.join(F.broadcast(report), "column_name", "left").select(
+    return names.join(F.broadcast(report), "column_name", "left").select(  # one row per column
         "column_name",
         F.coalesce(F.col("row_count"), total).cast("bigint").alias("row_count"),
         F.coalesce(F.col("null_count"), total).cast("bigint").alias("null_count"),
