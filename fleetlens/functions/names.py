@@ -13,6 +13,8 @@ number of spellings is tiny next to the number of trips.
 
 from __future__ import annotations
 
+import sys
+
 import re
 import unicodedata
 
@@ -48,3 +50,16 @@ def payment_key(col: Column | str) -> Column:
     """Payment type trimmed and lower-cased, so 'CASH' and 'Cash' agree."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.trim(c))
+
+
+def _ship_with_job() -> None:
+    """Pickle this module's task-side functions by value.
+
+    Tasks then run them without the package installed on the executors.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_job()

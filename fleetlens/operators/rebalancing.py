@@ -16,6 +16,8 @@ exact for this problem.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -166,3 +168,16 @@ def fleet_rebalancing_plan(fact: DataFrame, areas: DataFrame) -> DataFrame:
     """Empty-cab moves per (weekday, hour): cabs from surplus to deficit areas at least total distance."""
     balance = area_hour_balance(fact, areas)
     return balance.groupBy("day_of_week", "hour_of_day").applyInPandas(_plan_group, PLAN_SCHEMA)
+
+
+def _ship_with_job() -> None:
+    """Pickle this module's task-side functions by value.
+
+    Tasks then run them without the package installed on the executors.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_job()

@@ -14,6 +14,8 @@ text, syntax errors, arrays, scalars) are set apart for quarantine.
 
 from __future__ import annotations
 
+import sys
+
 import json
 import math
 import os
@@ -199,3 +201,16 @@ def read_paged_json(
     if where:
         reader = reader.option("where", where)
     return reader.load()
+
+
+def _ship_with_job() -> None:
+    """Pickle this module's task-side functions by value.
+
+    Tasks then run them without the package installed on the executors.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_job()
