@@ -15,6 +15,7 @@ anything is written instead of storing a duplicate key.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,17 +140,24 @@ def write_warehouse(
 
     Each table is an independent scan of the export (projection and filters
     pushed into it), so nothing is cached and a lost executor only costs the
-    tasks it held. The fact is a map-only job.
+    tasks it held. The three writes are submitted as concurrent Spark jobs,
+    which share the executors instead of running one after another. The fact
+    is a map-only job.
     """
     paths = {name: os.path.join(root, name) for name in TABLE_NAMES}
-    write_parquet(company_dim(raw), paths["company_dim"])
-    write_parquet(transaction_dim(raw), paths["transaction_dim"])
     fact = trip_fact(raw)
+    partition_by = ()
     if partition_fact_by_month:
         fact = fact.withColumn("trip_month", F.date_format("trip_start_timestamp", "yyyy-MM"))
-        write_parquet(fact, paths["trip_fact"], partition_by=("trip_month",))
-    else:
-        write_parquet(fact, paths["trip_fact"])
+        partition_by = ("trip_month",)
+    jobs = [
+        (company_dim(raw), paths["company_dim"], ()),
+        (transaction_dim(raw), paths["transaction_dim"], ()),
+        (fact, paths["trip_fact"], partition_by),
+    ]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for done in [pool.submit(write_parquet, df, path, parts) for df, path, parts in jobs]:
+            done.result()
     if register:
         for name in TABLE_NAMES:
             register_table(spark, name, paths[name])

@@ -43,3 +43,21 @@ def test_fact_reports_run_without_python(spark, sf001):
 def test_grouped_reports_aggregate_before_shuffle(spark, sf001):
     plan = _plan(reports.demand_by_area_hour(spark, sf001))
     assert "partial_count" in plan
+
+
+def test_month_filter_prunes_partitions(spark, sf0001):
+    from fleetlens.plans import loads
+    from fleetlens.operators.warehouse import trip_fact
+    from fleetlens.plans.context import raw_trips
+    from pyspark.sql import functions as F
+
+    counts = {r.trip_month: r.trip_count for r in loads.write_trips_by_month(spark, sf0001).collect()}
+    assert None in counts or all(counts)
+    schema = trip_fact(raw_trips(spark, sf0001)).withColumn("trip_month", F.lit("x")).schema
+    path = loads._out(spark, sf0001, "trip_fact_by_month")
+    month = loads.read_month(spark, path, "2024-03", schema)
+    plan = _plan(month)
+    assert "PartitionFilters: [isnotnull(trip_month" in plan and "(trip_month#" in plan
+    assert month.count() == counts["2024-03"]
+    files = month.inputFiles()
+    assert files and all("trip_month=2024-03" in f for f in files)
