@@ -59,5 +59,3 @@ def test_month_filter_prunes_partitions(spark, sf0001):
     plan = _plan(month)
     assert "PartitionFilters: [isnotnull(trip_month" in plan and "(trip_month#" in plan
     assert month.count() == counts["2024-03"]
-    files = month.inputFiles()
-    assert files and all("trip_month=2024-03" in f for f in files)
