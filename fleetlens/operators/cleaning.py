@@ -41,8 +41,14 @@ def format_timestamps(df: DataFrame) -> DataFrame:
     )
 
 
-def fill_unknown_areas(df: DataFrame, value: int = OUTSIDE_AREA, cols=AREA_COLUMNS) -> DataFrame:
-    """Read a missing community area as ``value`` (0 = outside the city)."""
+def fill_unknown_areas(df: DataFrame, value: int | str = OUTSIDE_AREA, cols=AREA_COLUMNS) -> DataFrame:
+    """Read a missing community area as ``value``: 0 ("outside the city") by default.
+
+    A text ``value`` (for example ``"Outside the city"``) turns the area
+    columns into text labels for reports, with known areas as their number.
+    """
+    if isinstance(value, str):
+        return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(value)) for c in cols})
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)).cast("int") for c in cols})
 
 
