@@ -109,3 +109,28 @@ def area_congestion_index(fact: DataFrame) -> DataFrame:
         (F.col("s") / F.col("n")).alias("avg_duration_per_mile"),
         ((F.col("s") / F.col("n")) / F.col("area_mean")).alias("congestion_index"),
     )
+
+
+def heavy_route_speed_by_hour(fact: DataFrame, share: float = 0.01) -> DataFrame:
+    """Mean miles per hour per start hour on each heavy route.
+
+    Heavy routes are directed pairs of different areas carrying at least
+    ``share`` of all fact trips, a threshold that keeps the same meaning at
+    any data size. Only trips with positive miles and seconds and a known
+    start count toward the speed. The route table is a grouped count (one
+    counter per route per task before the shuffle); joining it back is a
+    join against at most 1 / ``share`` routes.
+    """
+    total = fact.agg(F.count(F.lit(1))).scalar()
+    routes = (
+        fact.filter(F.col("pickup_community_area") != F.col("dropoff_community_area"))
+        .groupBy(*ROUTE)
+        .agg(F.count(F.lit(1)).alias("route_trips"))
+        .filter(F.col("route_trips") >= share * total)
+    )
+    moving = fact.filter((F.col("trip_miles") > 0) & (F.col("trip_seconds") > 0) & F.col(START).isNotNull())
+    speeds = moving.groupBy(*ROUTE, hour_of().alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(F.col("trip_miles") / (F.col("trip_seconds") / 3600.0)).alias("avg_mph"),
+    )
+    return speeds.join(routes, ROUTE).select(*ROUTE, "hour_of_day", "trips", "avg_mph", "route_trips")

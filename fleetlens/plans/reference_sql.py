@@ -439,6 +439,17 @@ SELECT strftime(trip_start_timestamp, '%Y-%m') AS trip_month, CAST(count(*) AS B
 FROM fact GROUP BY 1 ORDER BY 1 NULLS FIRST""")
 
 
+HEAVY_ROUTE_SPEED_BY_HOUR_SQL = _with(FACT_CTE, """,
+routes AS (
+  SELECT pickup_community_area, dropoff_community_area, CAST(count(*) AS BIGINT) AS route_trips
+  FROM fact WHERE pickup_community_area <> dropoff_community_area
+  GROUP BY 1, 2 HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact))
+SELECT f.pickup_community_area, f.dropoff_community_area, CAST(hour(f.trip_start_timestamp) AS INTEGER) AS hour_of_day,
+       CAST(count(*) AS BIGINT) AS trips, avg(f.trip_miles / (f.trip_seconds / 3600.0)) AS avg_mph, r.route_trips
+FROM fact f JOIN routes r USING (pickup_community_area, dropoff_community_area)
+WHERE f.trip_miles > 0 AND f.trip_seconds > 0 AND f.trip_start_timestamp IS NOT NULL
+GROUP BY f.pickup_community_area, f.dropoff_community_area, 3, r.route_trips""")
+
 # --- API feed -------------------------------------------------------------------
 
 _J = "CASE WHEN json_valid(body) THEN json_extract_string(body, '$.{k}') END"

@@ -237,6 +237,11 @@ def route_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return congestion.route_duration_percentiles(facts(spark, root))
 
 
+def heavy_route_speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean speed per start hour on routes carrying at least one percent of fact trips."""
+    return congestion.heavy_route_speed_by_hour(facts(spark, root))
+
+
 def area_congestion_index(spark: SparkSession, root: str) -> DataFrame:
     """Per area and hour, seconds per mile relative to the area's all-day level."""
     return congestion.area_congestion_index(facts(spark, root))
