@@ -1,27 +1,35 @@
 """Loading the API feed: typed records, quarantine, upserts into the trip store,
 and the star warehouse built from each trip's latest delivered version.
 
-The trip store is a Parquet table kept as numbered snapshots
-(``<root>/snapshot=<n>``). A merge reads the newest snapshot, applies the
-feed, and writes the next one, so a failed merge leaves the current snapshot
-untouched and readers never see a half-written table. Each row carries the
-version it came from (``fetched_at``, ``feed_seq``); a feed record replaces a
-row only when it is newer, so re-running a merge with the same feed changes
-nothing and an out-of-order record never overwrites a later one.
+The trip store is a Parquet table partitioned by ``store_month``, the start
+month of a trip when it was first stored (a trip never changes partition).
+Feed deliveries mostly concern the last weeks of trips, so a merge rewrites
+only the partitions holding the trips its feed touches: those partitions
+are read, merged with the feed, staged in the shared checkpoint folder and
+written back with a dynamic partition overwrite. Every other partition is
+left as it is, so the cost of a merge follows the feed, not the store.
+
+Each row carries the version it came from (``fetched_at``, ``feed_seq``); a
+feed record replaces a row only when it is newer, so re-running a merge with
+the same feed changes nothing (also after a failed, half-applied merge) and
+an out-of-order record never overwrites a later one.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.operators.cleaning import has_fact_keys, fill_unknown_areas
 from fleetlens.operators.warehouse import build_warehouse
 from fleetlens.sources.catalog import write_parquet
 from fleetlens.sources.feed import feed_rejects, latest_versions, parse_feed_records
-from fleetlens.schema import RESOLVED_COLUMNS
+from fleetlens.schema import RAW_SCHEMA, RESOLVED_COLUMNS
+from fleetlens.session import checkpoint_dir
 
 # Columns of the current-trip store, after its key and provenance columns.
 STORE_COLUMNS = (
@@ -59,25 +67,35 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshot_numbers(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot numbers under ``root`` (those with a success marker)."""
+STORE_PARTITION = "store_month"
+
+
+def store_schema() -> T.StructType:
+    """Schema of the trip store, partition column last."""
+    types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
+    fields = [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("feed_seq", T.LongType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+    ]
+    for c in STORE_COLUMNS:
+        dtype = T.TimestampNTZType() if c in ("trip_start_timestamp", "trip_end_timestamp") else types[c]
+        fields.append(T.StructField(c, dtype))
+    fields.append(T.StructField(STORE_PARTITION, T.StringType()))
+    return T.StructType(fields)
+
+
+def _month_of_start() -> Column:
+    return F.date_format("trip_start_timestamp", "yyyy-MM")
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame | None:
+    """The trip store under ``root`` (all partitions), or None before the first write."""
     fs, p = _hadoop_fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def current_store(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed snapshot of the trip store, or None if there is none."""
-    nums = snapshot_numbers(spark, root)
-    if not nums:
+    if not fs.exists(p.suffix("/_SUCCESS")):
         return None
-    return spark.read.parquet(os.path.join(root, f"snapshot={nums[-1]}"))
+    return spark.read.schema(store_schema()).parquet(root)
 
 
 def store_from_export(trips: DataFrame) -> DataFrame:
@@ -92,43 +110,72 @@ def store_from_export(trips: DataFrame) -> DataFrame:
 
 
 def merge_feed(store: DataFrame, records: DataFrame) -> DataFrame:
-    """Upsert typed feed records into store rows: the newest version of each trip wins."""
-    latest = latest_versions(records).select(
-        "trip_id",
-        F.lit("feed").alias("source"),
-        "feed_seq",
-        "fetched_at",
-        *STORE_COLUMNS,
-    )
+    """Upsert feed records into store rows: the newest version of each trip wins.
+
+    When both sides carry the store partition column, a stored trip keeps its
+    partition and a new trip takes the one given with its records.
+    """
+    latest = latest_versions(records)
     cols = ["source", "feed_seq", "fetched_at", *STORE_COLUMNS]
-    s = store.select("trip_id", F.struct(*cols).alias("s"))
-    n = latest.select("trip_id", F.struct(*cols).alias("n"))
+    part = [STORE_PARTITION] if STORE_PARTITION in latest.columns and STORE_PARTITION in store.columns else []
+    latest = latest.select("trip_id", F.lit("feed").alias("source"), "feed_seq", "fetched_at", *STORE_COLUMNS, *part)
+    s = store.select("trip_id", F.struct(*cols, *part).alias("s"))
+    n = latest.select("trip_id", F.struct(*cols, *part).alias("n"))
     newer = F.col("n").isNotNull() & (
         F.col("s").isNull()
         | F.col("s.fetched_at").isNull()
         | (F.col("n.fetched_at") > F.col("s.fetched_at"))
         | ((F.col("n.fetched_at") == F.col("s.fetched_at")) & (F.col("n.feed_seq") > F.col("s.feed_seq")))
     )
-    merged = s.join(n, "trip_id", "full").select("trip_id", F.when(newer, F.col("n")).otherwise(F.col("s")).alias("r"))
-    return merged.select("trip_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    chosen = [F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols]
+    placement = [F.when(F.col("s").isNotNull(), F.col(f"s.{p}")).otherwise(F.col(f"n.{p}")).alias(p) for p in part]
+    return s.join(n, "trip_id", "full").select("trip_id", *chosen, *placement)
 
 
-def merge_into_store(spark: SparkSession, root: str, records: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """Apply feed records to the store under ``root`` as a new snapshot; return it read back.
+def merge_into_store(
+    spark: SparkSession, root: str, records: DataFrame, initial: DataFrame | None = None
+) -> DataFrame:
+    """Apply feed records to the store under ``root``, rewriting only the partitions they touch.
 
-    With no snapshot yet, ``initial`` (for example ``store_from_export``)
-    seeds the store.
+    Before the first merge the store is seeded from ``initial`` (for example
+    ``store_from_export``). Returns the whole store read back.
     """
-    nums = snapshot_numbers(spark, root)
-    if nums:
-        base = spark.read.parquet(os.path.join(root, f"snapshot={nums[-1]}"))
-    elif initial is not None:
-        base = initial
-    else:
-        raise ValueError(f"no trip store under {root} and no initial rows given")
-    target = os.path.join(root, f"snapshot={(nums[-1] + 1) if nums else 1}")
-    write_parquet(merge_feed(base, records), target)
-    return spark.read.parquet(target)
+    store = read_store(spark, root)
+    if store is None:
+        if initial is None:
+            raise ValueError(f"no trip store under {root} and no initial rows given")
+        write_parquet(initial.withColumn(STORE_PARTITION, _month_of_start()), root, partition_by=(STORE_PARTITION,))
+        store = read_store(spark, root)
+    latest = latest_versions(records)
+    # Place each feed trip: its stored partition if it is already stored, else its start month.
+    stored = store.select(F.col("trip_id").alias("_stored_id"), F.col(STORE_PARTITION).alias("_stored_month"))
+    placed = (
+        latest.select("trip_id", _month_of_start().alias("_new_month"))
+        .join(stored, F.col("trip_id") == F.col("_stored_id"), "left")
+        .select(
+            "trip_id",
+            F.when(F.col("_stored_id").isNotNull(), F.col("_stored_month")).otherwise(F.col("_new_month")).alias(STORE_PARTITION),
+        )
+    )
+    months = [r[0] for r in placed.select(STORE_PARTITION).distinct().collect()]  # bounded by the calendar
+    touched = F.col(STORE_PARTITION).isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | F.col(STORE_PARTITION).isNull()
+    affected = store.filter(touched)
+    feed_rows = records.join(placed, "trip_id")
+    merged = merge_feed(affected, feed_rows).select(*store_schema().fieldNames())
+    staging = os.path.join(checkpoint_dir(spark), "fleetlens-store-merge", uuid.uuid4().hex)
+    write_parquet(merged, staging)
+    (
+        spark.read.schema(store_schema()).parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(STORE_PARTITION)
+        .parquet(root)
+    )
+    fs, p = _hadoop_fs(spark, staging)
+    fs.delete(p, True)  # the staging copy this merge made
+    return read_store(spark, root)
 
 
 def latest_fact_trips(records: DataFrame) -> DataFrame:

@@ -92,3 +92,28 @@ def test_merge_is_idempotent_and_ignores_older_records(spark, feed):
     older = records.filter(F.col("feed_seq") == 0)
     after_old = {r.trip_id: r for r in feed_merge.merge_into_store(spark, root, older).collect()}
     assert after_old["a"].feed_seq == 1
+
+
+def test_merge_rewrites_only_touched_months(spark, feed):
+    records = parse_feed_records(feed)
+    root = tempfile.mkdtemp(prefix="store-")
+    export = spark.createDataFrame(
+        [("a", "X", dt.datetime(2024, 5, 1, 8, 0), 600, 9.0, "Cash", "A"),
+         ("z", "X", dt.datetime(2024, 7, 2, 8, 0), 60, 4.0, "Cash", "A")],
+        "trip_id string, taxi_id string, trip_start_timestamp timestamp_ntz, trip_seconds int, fare double, "
+        "payment_type string, company string",
+    )
+    for c in feed_merge.STORE_COLUMNS:
+        if c not in export.columns:
+            kind = {"trip_end_timestamp": "timestamp_ntz", "trip_miles": "double", "pickup_community_area": "int",
+                    "dropoff_community_area": "int"}.get(c, "double")
+            export = export.withColumn(c, F.lit(None).cast(kind))
+    feed_merge.merge_into_store(spark, root, records, feed_merge.store_from_export(export))
+    july = os.path.join(root, "store_month=2024-07")
+    before = {f: os.path.getmtime(os.path.join(july, f)) for f in os.listdir(july)}
+    feed_merge.merge_into_store(spark, root, records)
+    after = {f: os.path.getmtime(os.path.join(july, f)) for f in os.listdir(july)}
+    assert before == after
+    rows = {r.trip_id: r for r in feed_merge.read_store(spark, root).collect()}
+    assert rows["z"].store_month == "2024-07" and rows["a"].store_month == "2024-05"
+    assert rows["b"].store_month is None and rows["a"].source == "feed"
