@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.operators.cleaning import fact_trips, has_fact_keys, parse_timestamps, fill_unknown_areas
+from fleetlens.operators.cleaning import fill_unknown_areas, has_fact_keys, parse_timestamps
 from fleetlens.schema import FACT_COLUMNS, PROFILE_COLUMNS, RESOLVED_COLUMNS
 from fleetlens.sources.catalog import register_table, write_parquet
 
@@ -189,18 +189,3 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, root: str, verify: bool
         if bad:
             raise RuntimeError(f"fact key does not resolve: {bad[0]}")
     return wh.resolved()
-
-
-__all__ = [
-    "surrogate_key",
-    "company_dim",
-    "transaction_dim",
-    "trip_fact",
-    "trip_details",
-    "resolved_fact",
-    "Warehouse",
-    "write_warehouse",
-    "build_warehouse",
-    "unresolved_keys",
-    "fact_trips",
-]

@@ -8,10 +8,8 @@ trip_id. Thresholds are the library defaults unless a report says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetlens.operators import approx, companies, congestion, demand, fleet, profiling, quality
-from fleetlens.operators import cleaning
+from fleetlens.operators import approx, cleaning, companies, congestion, demand, fleet, profiling, quality
 from fleetlens.operators.cleaning import format_timestamps, parse_timestamps
 from fleetlens.plans.context import facts, raw_trips, trips
 from fleetlens.sources.tables import read_table
