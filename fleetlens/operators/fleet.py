@@ -3,17 +3,18 @@
 Shifts and repositioning moves need each trip's predecessor in the same cab's
 ordered trip sequence. Ordering a cab's whole history in one window would put
 a hot cab (or a placeholder id shared by many rows) into a single task, so
-the sequence is cut into (cab, day) pieces instead:
+the sequence is cut into (cab, clock hour) pieces instead:
 
-1. within each (cab, start date) piece, ``lag`` gives the predecessor of every
+1. within each (cab, start hour) piece, ``lag`` gives the predecessor of every
    trip but the first;
-2. one summary row per piece holds its last trip; a window over these
-   summaries (one row per cab and active day, bounded by the calendar) hands
-   each piece the last trip of the cab's previous active day;
+2. each piece's first row carries a summary of the piece (its last trip); a
+   window over these summaries (one row per cab and active hour, bounded by
+   the calendar) hands each piece the last trip of the cab's previous active
+   hour;
 3. that row fills in the predecessor of each piece's first trip.
 
-The pieces and the summaries share the (cab, day) partitioning, so step 3
-adds no shuffle of the trips.
+A piece holds at most one hour of one cab's trips, however many trips the
+cab has in total, and the summaries are joined back on the piece key.
 """
 
 from __future__ import annotations
@@ -37,43 +38,43 @@ def with_previous(df: DataFrame, entity: str, carry, order=ORDER, prev: str = "p
 
     Rows are ordered by ``order`` (its first column a timestamp) within each
     entity; the first row of an entity gets null. Skew-safe: see module notes.
-    The output keeps the (entity, day) partitioning, the ``_day`` column and a
+    The output keeps the piece column ``_piece`` (the start hour) and a
     ``_first`` flag marking each piece's first row.
     """
     order_key = F.struct(*order)
-    d = df.withColumn("_day", F.to_date(order[0])).withColumn("_self", F.struct(*carry))
-    within = Window.partitionBy(entity, "_day").orderBy(*order)
-    whole_day = Window.partitionBy(entity, "_day")
+    d = df.withColumn("_piece", F.date_trunc("hour", order[0])).withColumn("_self", F.struct(*carry))
+    within = Window.partitionBy(entity, "_piece").orderBy(*order)
+    whole_piece = Window.partitionBy(entity, "_piece")
     d = (
         d.withColumn("_lag", F.lag("_self").over(within))
         .withColumn("_first", F.row_number().over(within) == 1)
-        .withColumn("_day_last", F.max_by("_self", order_key).over(whole_day))
+        .withColumn("_piece_last", F.max_by("_self", order_key).over(whole_piece))
     )
     return (
-        carry_across_days(d, entity, "_day_last", "_carry", "previous")
+        carry_across_pieces(d, entity, "_piece_last", "_carry", "previous")
         .withColumn(prev, F.coalesce(F.col("_lag"), F.col("_carry")))
-        .drop("_lag", "_carry", "_self", "_day_last")
+        .drop("_lag", "_carry", "_self", "_piece_last")
     )
 
 
-def carry_across_days(d: DataFrame, entity: str, day_value: str, name: str, how: str) -> DataFrame:
-    """Join to each row ``name``: ``day_value`` of the entity's previous active day
-    (``how="previous"``) or its maximum over all earlier days (``how="max"``).
+def carry_across_pieces(d: DataFrame, entity: str, piece_value: str, name: str, how: str) -> DataFrame:
+    """Join to each row ``name``: ``piece_value`` of the entity's previous active piece
+    (``how="previous"``) or its maximum over all earlier pieces (``how="max"``).
 
-    ``day_value`` is constant within an (entity, day) piece and is read from
-    the piece's first row (``_first``), so no aggregate is needed. The per-day
-    table has one row per entity and active day, its window is bounded by the
-    calendar, and it is joined back on the (entity, day) key.
+    ``piece_value`` is constant within an (entity, piece) and is read from the
+    piece's first row (``_first``), so no aggregate is needed. The per-piece
+    table has one row per entity and active hour, its window is bounded by
+    the calendar, and it is joined back on the (entity, piece) key.
     """
-    days = Window.partitionBy(entity).orderBy("_day")
+    pieces = Window.partitionBy(entity).orderBy("_piece")
     if how == "previous":
-        value = F.lag(day_value).over(days)
+        value = F.lag(piece_value).over(pieces)
     elif how == "max":
-        value = F.max(day_value).over(days.rowsBetween(Window.unboundedPreceding, -1))
+        value = F.max(piece_value).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
     else:
         raise ValueError(how)
-    per_day = d.filter(F.col("_first")).select(entity, "_day", value.alias(name))
-    return d.join(per_day, [entity, "_day"], "left")
+    per_piece = d.filter(F.col("_first")).select(entity, "_piece", value.alias(name))
+    return d.join(per_piece, [entity, "_piece"], "left")
 
 
 def taxi_daily_utilization(trips: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0) -> DataFrame:
     A trip opens a shift if it is the cab's first or starts more than the
     break after the previous trip's finish. Each trip's shift is named by the
     start of the latest opening trip at or before it: a running maximum within
-    the (cab, day) piece, else carried from the cab's earlier days.
+    the (cab, hour) piece, else carried from the cab's earlier pieces.
     """
     brk = int(max_break_hours * 3600)
     base = trips.filter(F.col("taxi_id").isNotNull() & F.col(START).isNotNull()).select(
@@ -116,12 +117,12 @@ def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0) -> DataFrame:
     seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish"])
     opens = F.col("prev").isNull() | (F.col(START) > F.timestamp_add("SECOND", F.lit(brk), F.col("prev.finish")))
     seq = seq.withColumn("_open", F.when(opens, F.col(START)))
-    running = Window.partitionBy("taxi_id", "_day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    whole_day = Window.partitionBy("taxi_id", "_day")
+    running = Window.partitionBy("taxi_id", "_piece").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    whole_piece = Window.partitionBy("taxi_id", "_piece")
     seq = seq.withColumn("_open_so_far", F.max("_open").over(running)).withColumn(
-        "_day_open", F.max("_open").over(whole_day)
+        "_piece_open", F.max("_open").over(whole_piece)
     )
-    named = carry_across_days(seq, "taxi_id", "_day_open", "_carry_open", "max").withColumn(
+    named = carry_across_pieces(seq, "taxi_id", "_piece_open", "_carry_open", "max").withColumn(
         "shift_start", F.coalesce(F.col("_open_so_far"), F.col("_carry_open"))
     )
     return named.groupBy("taxi_id", "shift_start").agg(
