@@ -3,18 +3,20 @@
 Shifts and repositioning moves need each trip's predecessor in the same cab's
 ordered trip sequence. Ordering a cab's whole history in one window would put
 a hot cab (or a placeholder id shared by many rows) into a single task, so
-the sequence is cut into (cab, clock hour) pieces instead:
+the sequence is cut into pieces instead:
 
-1. within each (cab, start hour) piece, ``lag`` gives the predecessor of every
-   trip but the first;
+1. within each (cab, piece), ``lag`` gives the predecessor of every trip but
+   the first;
 2. each piece's first row carries a summary of the piece (its last trip); a
-   window over these summaries (one row per cab and active hour, bounded by
-   the calendar) hands each piece the last trip of the cab's previous active
-   hour;
+   window over these summaries (one row per cab and active piece, bounded by
+   the calendar) hands each piece the last trip of the cab's previous piece;
 3. that row fills in the predecessor of each piece's first trip.
 
-A piece holds at most one hour of one cab's trips, however many trips the
-cab has in total, and the summaries are joined back on the piece key.
+A piece is one calendar day of one cab. A (cab, day) with more than
+``hot_rows`` trips, which no real cab drives, is cut into one-minute pieces
+instead, so a hot id is spread over many tasks. Hot pairs are found by a
+grouped count and broadcast as a list whose length is bounded by the number
+of rows divided by ``hot_rows``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.demand import START, hour_of
+from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.session import reliable_checkpoint
 
 ORDER = [START, "trip_id"]
@@ -33,16 +36,44 @@ def finish_time() -> Column:
     return F.timestamp_add("SECOND", F.coalesce(F.col("trip_seconds"), F.lit(0)), F.col(START))
 
 
-def with_previous(df: DataFrame, entity: str, carry, order=ORDER, prev: str = "prev") -> DataFrame:
+HOT_ROWS = 100_000
+
+
+def hot_days(df: DataFrame, entity: str, ts: str, hot_rows: int = HOT_ROWS):
+    """(table of hot (entity, day) pairs, join condition matching a row to its pair).
+
+    A pair is hot when it holds more than ``hot_rows`` rows.
+    """
+    day = F.to_date(ts)
+    hot = broadcast_if_small(
+        df.groupBy(entity, day.alias("_hot_day"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > hot_rows)
+        .select(F.col(entity).alias("_hot_entity"), "_hot_day", F.lit(True).alias("_hot"))
+    )
+    return hot, (F.col(entity) == F.col("_hot_entity")) & (day == F.col("_hot_day"))
+
+
+def with_previous(
+    df: DataFrame, entity: str, carry, order=ORDER, prev: str = "prev", hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Add struct column ``prev``: the ``carry`` columns of the entity's previous row.
 
     Rows are ordered by ``order`` (its first column a timestamp) within each
     entity; the first row of an entity gets null. Skew-safe: see module notes.
-    The output keeps the piece column ``_piece`` (the start hour) and a
-    ``_first`` flag marking each piece's first row.
+    The output keeps the piece column ``_piece`` and a ``_first`` flag marking
+    each piece's first row.
     """
+    ts = order[0]
     order_key = F.struct(*order)
-    d = df.withColumn("_piece", F.date_trunc("hour", order[0])).withColumn("_self", F.struct(*carry))
+    hot, on = hot_days(df, entity, ts, hot_rows)
+    piece = F.when(F.col("_hot"), F.date_trunc("minute", ts)).otherwise(F.date_trunc("day", ts))
+    d = (
+        df.join(hot, on, "left")
+        .withColumn("_piece", piece)
+        .drop("_hot_entity", "_hot_day", "_hot")
+        .withColumn("_self", F.struct(*carry))
+    )
     within = Window.partitionBy(entity, "_piece").orderBy(*order)
     whole_piece = Window.partitionBy(entity, "_piece")
     d = (
@@ -63,7 +94,7 @@ def carry_across_pieces(d: DataFrame, entity: str, piece_value: str, name: str,
 
     ``piece_value`` is constant within an (entity, piece) and is read from the
     piece's first row (``_first``), so no aggregate is needed. The per-piece
-    table has one row per entity and active hour, its window is bounded by
+    table has one row per entity and active piece, its window is bounded by
     the calendar, and it is joined back on the (entity, piece) key.
     """
     pieces = Window.partitionBy(entity).orderBy("_piece")
@@ -100,13 +131,13 @@ def active_taxis_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0) -> DataFrame:
+def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Split each cab's trips into shifts separated by breaks over ``max_break_hours``.
 
     A trip opens a shift if it is the cab's first or starts more than the
     break after the previous trip's finish. Each trip's shift is named by the
     start of the latest opening trip at or before it: a running maximum within
-    the (cab, hour) piece, else carried from the cab's earlier pieces.
+    the cab's piece, else carried from the cab's earlier pieces.
     """
     brk = int(max_break_hours * 3600)
     base = trips.filter(F.col("taxi_id").isNotNull() & F.col(START).isNotNull()).select(
@@ -114,7 +145,7 @@ def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0) -> DataFrame:
     )
     # The sequence is read by several branches; a reliable checkpoint (in the
     # cluster's checkpoint folder) computes the de-duplicated trips once.
-    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish"])
+    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish"], hot_rows=hot_rows)
     opens = F.col("prev").isNull() | (F.col(START) > F.timestamp_add("SECOND", F.lit(brk), F.col("prev.finish")))
     seq = seq.withColumn("_open", F.when(opens, F.col(START)))
     running = Window.partitionBy("taxi_id", "_piece").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
@@ -132,7 +163,7 @@ def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0) -> DataFrame:
     )
 
 
-def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0) -> DataFrame:
+def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Empty moves from a cab's drop-off area to its next pickup area, per area pair.
 
     A move needs both areas present and a gap between the previous finish and
@@ -141,7 +172,7 @@ def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0) -> DataFrame:
     base = trips.filter(F.col("taxi_id").isNotNull() & F.col(START).isNotNull()).select(
         "taxi_id", "trip_id", START, "pickup_community_area", "dropoff_community_area", finish_time().alias("finish")
     )
-    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish", "dropoff_community_area"])
+    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish", "dropoff_community_area"], hot_rows=hot_rows)
     gap = F.timestamp_diff("SECOND", F.col("prev.finish"), F.col(START))
     moves = seq.select(
         F.col("prev.dropoff_community_area").alias("from_area"),
