@@ -8,7 +8,7 @@ requested accuracy, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.demand import START, hour_of
@@ -62,13 +62,16 @@ def approx_heavy_routes(fact: DataFrame, share: float = 0.01) -> DataFrame:
     One scan feeds a grouped count whose partial aggregate keeps one counter
     per route per task; routes are pairs of community areas, so the counter
     table is bounded by the area count squared whatever the trip volume. The
-    estimate is therefore exact, well inside any error budget, and the share
-    test runs against the total as a scalar subquery.
+    estimate is therefore exact, well inside any error budget. The total is
+    the sum over all pairs (same-area ones included) of that small table, so
+    the trips are read once.
     """
-    total = fact.agg(F.count(F.lit(1))).scalar()
+    pairs = fact.groupBy("pickup_community_area", "dropoff_community_area").agg(
+        F.count(F.lit(1)).cast("double").alias("est_trips")
+    )
+    total = F.sum("est_trips").over(Window.partitionBy())
     return (
-        fact.filter(F.col("pickup_community_area") != F.col("dropoff_community_area"))
-        .groupBy("pickup_community_area", "dropoff_community_area")
-        .agg(F.count(F.lit(1)).cast("double").alias("est_trips"))
-        .filter(F.col("est_trips") >= share * total)
+        pairs.withColumn("_total", total)
+        .filter((F.col("pickup_community_area") != F.col("dropoff_community_area")) & (F.col("est_trips") >= share * F.col("_total")))
+        .drop("_total")
     )

@@ -33,10 +33,9 @@ def company_market_share(trips: DataFrame) -> DataFrame:
     """Trips, revenue and share of trips per company key, over distinct trips."""
     named = trips.filter(F.col("company").isNotNull())
     partial = named.groupBy("company").agg(F.count(F.lit(1)).alias("n"), F.sum("trip_total").alias("rev"))
-    total = named.agg(F.count(F.lit(1))).scalar()
-    return _by_key(
-        partial, [], [F.sum("n").cast("bigint").alias("trips"), F.sum("rev").alias("revenue")]
-    ).withColumn("trip_share", F.col("trips") / total)
+    merged = _by_key(partial, [], [F.sum("n").cast("bigint").alias("trips"), F.sum("rev").alias("revenue")])
+    # The total is the sum over companies of that small table: one scan of the trips.
+    return merged.withColumn("trip_share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
 
 
 def company_monthly_revenue(trips: DataFrame) -> DataFrame:

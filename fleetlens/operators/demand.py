@@ -227,14 +227,20 @@ def speed_by_hour(fact: DataFrame) -> DataFrame:
     )
 
 
+def share_of_total(counts: DataFrame, col: str, name: str) -> DataFrame:
+    """Add ``name`` = ``col`` / its sum over all rows of an aggregated table.
+
+    The total comes from the groups themselves, so the trips are scanned once.
+    The window spans the whole grouped table, which callers keep small
+    (areas, area pairs, companies).
+    """
+    return counts.withColumn(name, F.col(col) / F.sum(col).over(Window.partitionBy()))
+
+
 def od_matrix(fact: DataFrame) -> DataFrame:
-    """Trips per directed (pickup, drop-off) pair and share of all fact trips."""
-    total = fact.agg(F.count(F.lit(1))).scalar()
-    return (
-        fact.groupBy("pickup_community_area", "dropoff_community_area")
-        .agg(_count("trips"))
-        .withColumn("trip_share", F.col("trips") / total)
-    )
+    """Trips per directed (pickup, drop-off) pair and share of all fact trips (one scan)."""
+    pairs = fact.groupBy("pickup_community_area", "dropoff_community_area").agg(_count("trips"))
+    return share_of_total(pairs, "trips", "trip_share")
 
 
 def top_routes_by_volume(fact: DataFrame, k: int = 10) -> DataFrame:
@@ -249,8 +255,9 @@ def top_routes_by_volume(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def named_pickup_areas(fact: DataFrame, areas: DataFrame) -> DataFrame:
     """Every community area with its name, side, pickups and share of all fact trips."""
-    total = fact.agg(F.count(F.lit(1))).scalar()
-    counts = area_counts(fact, "pickup_community_area")
+    # Every fact trip is in some pickup group (outside the city included), so
+    # the groups' sum is the total and the trips are scanned once.
+    counts = share_of_total(area_counts(fact, "pickup_community_area"), "trip_count", "pickup_share")
     return (
         areas.select("area_id", "area_name", "side")
         .join(counts, areas["area_id"] == counts["pickup_community_area"], "left")
@@ -259,8 +266,8 @@ def named_pickup_areas(fact: DataFrame, areas: DataFrame) -> DataFrame:
             "area_name",
             "side",
             F.coalesce(F.col("trip_count"), F.lit(0)).cast("bigint").alias("trip_count"),
+            F.coalesce(F.col("pickup_share"), F.lit(0.0)).alias("pickup_share"),
         )
-        .withColumn("pickup_share", F.col("trip_count") / total)
         .orderBy("area_id")
     )
 
