@@ -62,7 +62,7 @@ def with_previous(
     Rows are ordered by ``order`` (its first column a timestamp) within each
     entity; the first row of an entity gets null. Skew-safe: see module notes.
     The output keeps the piece column ``_piece`` and a ``_first`` flag marking
-    each piece's first row.
+    each piece's first row. Finding hot pairs runs one small job when called.
     """
     ts = order[0]
     order_key = F.struct(*order)

@@ -82,3 +82,13 @@ def test_trip_fact_is_map_only(spark):
     raw = raw_frame(spark, EDGE_TRIPS)
     plan = warehouse.trip_fact(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_key_collision_fails_before_writing(spark, monkeypatch):
+    raw = raw_frame(spark, EDGE_TRIPS)
+    # Force every natural key onto one hash value to exercise the uniqueness check.
+    monkeypatch.setattr(warehouse, "surrogate_key", lambda df, cols, name: df.withColumn(name, F.lit(7).cast("bigint")))
+    target = os.path.join(tempfile.mkdtemp(prefix="wh-"), "company_dim")
+    with pytest.raises(Exception, match="not unique"):
+        warehouse.company_dim(raw).write.parquet(target)
+    assert not os.path.exists(os.path.join(target, "_SUCCESS"))
