@@ -92,13 +92,9 @@ def distinct_trips(raw: DataFrame, cols=None) -> DataFrame:
 def dedupe_raw_trips(raw: DataFrame) -> DataFrame:
     """One row per trip_id with all 23 columns as given and the number of copies.
 
-    Copies are identical, so the first value of each column is the row. The
-    aggregate runs partially on the map side, so repeats collapse before the
-    shuffle on trip_id.
+    Rows sharing a trip_id are exact copies, so grouping by the whole row
+    gives one group per trip. It is a hash aggregate whose map-side partial
+    step collapses repeats before the shuffle, however many copies a trip has.
     """
     cols = list(RAW_COLUMNS)
-    return (
-        raw.groupBy("trip_id")
-        .agg(*[F.first(c).alias(c) for c in cols if c != "trip_id"], F.count(F.lit(1)).alias("copies"))
-        .select(*cols, "copies")
-    )
+    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
