@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.demand import START, hour_of, top_k
+from fleetlens.operators.ordering import sort_small
 
 ROUTE = ["pickup_community_area", "dropoff_community_area"]
 
@@ -38,7 +39,7 @@ def route_congestion(
         .agg(F.avg(sec_per_mile()).alias("avg_duration_per_mile"), F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > min_trips)
         .drop("_n")
-        .orderBy(F.col("avg_duration_per_mile").desc_nulls_last(), *ROUTE)
+        .transform(sort_small, F.col("avg_duration_per_mile").desc_nulls_last(), *ROUTE)
     )
 
 
@@ -51,7 +52,7 @@ def slow_routes_from(congestion: DataFrame, origin: int, min_seconds_per_mile: f
     """Busy routes leaving ``origin`` slower than ``min_seconds_per_mile``."""
     return congestion.filter(
         (F.col("pickup_community_area") == origin) & (F.col("avg_duration_per_mile") > min_seconds_per_mile)
-    ).orderBy(F.col("avg_duration_per_mile").desc(), *ROUTE)
+    ).transform(sort_small, F.col("avg_duration_per_mile").desc(), *ROUTE)
 
 
 def route_congestion_peak_offpeak(

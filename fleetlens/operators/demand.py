@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.ordering import sort_small
 
 START = "trip_start_timestamp"
 END = "trip_end_timestamp"
@@ -52,7 +53,7 @@ def daily_trips(fact: DataFrame, start: str = "2024-01-01", end: str = "2024-04-
         fact.filter((F.col(START) >= ntz(start)) & (F.col(START) < ntz(end)))
         .groupBy(F.to_date(START).alias("trip_date"))
         .agg(_count("num_trips"))
-        .orderBy("trip_date")
+        .transform(sort_small, "trip_date")
     )
 
 
@@ -63,7 +64,7 @@ def daily_moving_average(daily: DataFrame, before: int = 3, after: int = 3, valu
     single ordered window is bounded by the calendar.
     """
     w = Window.orderBy("trip_date").rowsBetween(-before, after)
-    return daily.select("trip_date", F.avg(value).over(w).alias("avg_num_trips")).orderBy("trip_date")
+    return daily.select("trip_date", F.avg(value).over(w).alias("avg_num_trips")).transform(sort_small, "trip_date")
 
 
 def demand_spike_days(
@@ -76,13 +77,13 @@ def demand_spike_days(
         daily.withColumn("avg_num_trips", F.avg("num_trips").over(w))
         .filter(F.col("num_trips") > threshold * F.col("avg_num_trips"))
         .withColumn("ratio", F.col("num_trips") / F.col("avg_num_trips"))
-        .orderBy("trip_date")
+        .transform(sort_small, "trip_date")
     )
 
 
 def trips_by_hour(fact: DataFrame) -> DataFrame:
     """Fact trips per start hour 0-23, null hour as its own row, in hour order."""
-    return fact.groupBy(hour_of().alias("trip_hour")).agg(_count()).orderBy(F.col("trip_hour").asc_nulls_first())
+    return fact.groupBy(hour_of().alias("trip_hour")).agg(_count()).transform(sort_small, F.col("trip_hour").asc_nulls_first())
 
 
 def trips_by_weekday(fact: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def trips_by_weekday(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy(F.dayofweek(START).cast("int").alias("day_of_week"))
         .agg(_count())
-        .orderBy(F.col("day_of_week").asc_nulls_first())
+        .transform(sort_small, F.col("day_of_week").asc_nulls_first())
     )
 
 
@@ -131,7 +132,7 @@ def duration_by_hour(fact: DataFrame) -> DataFrame:
         fact.groupBy(hour_of().alias("hour_of_day"))
         .agg(F.avg("trip_seconds").alias("avg_duration_seconds"))
         .withColumn("avg_duration_minutes", F.col("avg_duration_seconds") / 60)
-        .orderBy(F.col("avg_duration_seconds").desc_nulls_last(), F.col("hour_of_day").asc_nulls_first())
+        .transform(sort_small, F.col("avg_duration_seconds").desc_nulls_last(), F.col("hour_of_day").asc_nulls_first())
     )
 
 
@@ -170,7 +171,7 @@ def fleet_recommendation(demand: DataFrame, upper: float = 1.0, lower: float = 0
     return (
         label_fleet(demand, upper, lower)
         .select("pickup_community_area", "hour_of_day", "total_trips", "fleet_recommendation")
-        .orderBy(F.col("total_trips").desc(), "pickup_community_area", F.col("hour_of_day").asc_nulls_first())
+        .transform(sort_small, F.col("total_trips").desc(), "pickup_community_area", F.col("hour_of_day").asc_nulls_first())
     )
 
 
@@ -223,7 +224,7 @@ def speed_by_hour(fact: DataFrame) -> DataFrame:
         fact.filter((F.col("trip_miles") > 0) & (F.col("trip_seconds") > 0) & F.col(START).isNotNull())
         .groupBy(hour_of().alias("hour_of_day"))
         .agg(_count(), F.avg(F.col("trip_miles") / (F.col("trip_seconds") / 3600.0)).alias("avg_mph"))
-        .orderBy("hour_of_day")
+        .transform(sort_small, "hour_of_day")
     )
 
 
@@ -268,7 +269,7 @@ def named_pickup_areas(fact: DataFrame, areas: DataFrame) -> DataFrame:
             F.coalesce(F.col("trip_count"), F.lit(0)).cast("bigint").alias("trip_count"),
             F.coalesce(F.col("pickup_share"), F.lit(0.0)).alias("pickup_share"),
         )
-        .orderBy("area_id")
+        .transform(sort_small, "area_id")
     )
 
 
@@ -295,7 +296,7 @@ def airport_trips_by_hour(fact: DataFrame, areas: DataFrame) -> DataFrame:
         )
         .withColumn("airport_share", F.col("_touch") / F.col("all_trips"))
         .drop("_touch")
-        .orderBy(F.col("hour_of_day").asc_nulls_first())
+        .transform(sort_small, F.col("hour_of_day").asc_nulls_first())
     )
 
 
@@ -332,7 +333,7 @@ def holiday_demand_uplift(fact: DataFrame, holidays: DataFrame, year: int = 2024
             "baseline",
             F.when(F.col("baseline") != 0, F.coalesce(F.col("num_trips"), F.lit(0)) / F.col("baseline")).alias("uplift"),
         )
-        .orderBy("holiday_date")
+        .transform(sort_small, "holiday_date")
     )
 
 
@@ -401,5 +402,5 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
         trips.filter(F.col(START).isNotNull())
         .groupBy(F.to_date(START).alias("trip_date"))
         .agg(_count("trips"), F.sum("fare").alias("fare_sum"), F.sum("tips").alias("tips_sum"), F.sum("trip_total").alias("total_sum"))
-        .orderBy("trip_date")
+        .transform(sort_small, "trip_date")
     )

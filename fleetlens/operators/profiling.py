@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.names import payment_key
 from fleetlens.functions.bands import DISTANCE_BANDS, DISTANCE_OTHER, FARE_BANDS, FARE_OTHER, band_label
+from fleetlens.operators.ordering import sort_small
 from fleetlens.schema import PROFILE_COLUMNS, RAW_COLUMNS
 
 
@@ -31,18 +32,15 @@ def avg_fare_by_payment(profiles: DataFrame) -> DataFrame:
     counts once. Use ``avg_fare_by_payment_per_trip`` to weight by trips.
     """
     return (
-        profiles.groupBy("payment_type")
-        .agg(F.avg("fare").alias("price"))
-        .orderBy(F.col("payment_type").asc_nulls_first())
+        sort_small(profiles.groupBy("payment_type").agg(F.avg("fare").alias("price")), F.col("payment_type").asc_nulls_first())
     )
 
 
 def avg_fare_by_payment_per_trip(fact: DataFrame) -> DataFrame:
     """Mean fare and trip count per payment type over fact trips."""
-    return (
-        fact.groupBy("payment_type")
-        .agg(F.avg("fare").alias("price"), F.count(F.lit(1)).alias("trip_count"))
-        .orderBy(F.col("payment_type").asc_nulls_first())
+    return sort_small(
+        fact.groupBy("payment_type").agg(F.avg("fare").alias("price"), F.count(F.lit(1)).alias("trip_count")),
+        F.col("payment_type").asc_nulls_first(),
     )
 
 
@@ -69,11 +67,7 @@ def null_profile(fact: DataFrame) -> DataFrame:
 
 
 def _histogram(df: DataFrame, label, name: str) -> DataFrame:
-    return (
-        df.groupBy(label.alias(name))
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-        .orderBy(name)
-    )
+    return sort_small(df.groupBy(label.alias(name)).agg(F.count(F.lit(1)).alias("trip_count")), name)
 
 
 def fare_histogram(df: DataFrame, null_label: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timestamps import parse_trip_time
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.ordering import sort_small
 from fleetlens.operators.ranks import quantiles_nearest_rank
 from fleetlens.schema import RAW_COLUMNS
 from fleetlens.sources.catalog import write_parquet
@@ -107,7 +108,7 @@ def quality_rule_summary(violations: DataFrame, trips: DataFrame) -> DataFrame:
         violations.groupBy("rule")
         .agg(F.count_distinct("trip_id").alias("violations"))
         .withColumn("share", F.col("violations") / total)
-        .orderBy("rule")
+        .transform(sort_small, "rule")
     )
 
 

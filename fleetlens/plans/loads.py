@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import feed_merge, warehouse
+from fleetlens.operators.ordering import sort_small
 from fleetlens.operators.cleaning import distinct_trips
 from fleetlens.plans.context import raw_trips, storage_root
 from fleetlens.sources.catalog import register_table, scan_table, write_parquet
@@ -76,7 +77,7 @@ def write_trips_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
     write_parquet(fact, path, partition_by=("trip_month",))
     stored = spark.read.schema(fact.schema).parquet(path)
-    return stored.groupBy("trip_month").agg(F.count(F.lit(1)).alias("trip_count")).orderBy(
+    return stored.groupBy("trip_month").agg(F.count(F.lit(1)).alias("trip_count")).transform(sort_small, 
         F.col("trip_month").asc_nulls_first()
     )
 

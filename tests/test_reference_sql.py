@@ -13,7 +13,14 @@ from fleetlens.plans.reference_sql import REFERENCE_SQL
 from tests.compare import rows_of, same_rows
 from tests.conftest import data_dir
 
-ORDERED = {"top_pickup_areas", "top_dropoff_areas", "peak_hotspots", "top_routes_by_volume", "daily_trips"}
+# Reports whose stated order is total (unique sort keys): compared row by row in order.
+ORDERED = {
+    "top_pickup_areas", "top_dropoff_areas", "peak_hotspots", "top_routes_by_volume", "daily_trips",
+    "avg_fare_by_payment", "avg_fare_by_payment_per_trip", "fare_histogram", "fare_histogram_per_trip",
+    "distance_histogram", "daily_moving_average", "demand_spike_days", "trips_by_hour", "trips_by_weekday",
+    "peak_hours", "named_pickup_areas", "airport_trips_by_hour", "holiday_demand_uplift", "write_trips_by_month",
+    "speed_by_hour", "quality_rule_summary", "top_congested_routes",
+}
 
 
 def report(name):
