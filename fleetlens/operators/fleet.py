@@ -39,19 +39,19 @@ def finish_time() -> Column:
 HOT_ROWS = 100_000
 
 
-def hot_days(df: DataFrame, entity: str, ts: str, hot_rows: int = HOT_ROWS):
-    """(table of hot (entity, day) pairs, join condition matching a row to its pair).
+def hot_days(df: DataFrame, entity: str, ts: str, hot_rows: int = HOT_ROWS) -> DataFrame | None:
+    """The (entity, day) pairs holding more than ``hot_rows`` rows, or None if there are none.
 
-    A pair is hot when it holds more than ``hot_rows`` rows.
+    The pairs are counted once and kept in the shared checkpoint folder, so
+    every branch of the caller's plan reads the same small table.
     """
-    day = F.to_date(ts)
-    hot = broadcast_if_small(
-        df.groupBy(entity, day.alias("_hot_day"))
+    hot = reliable_checkpoint(
+        df.groupBy(F.col(entity).alias("_hot_entity"), F.to_date(ts).alias("_hot_day"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > hot_rows)
-        .select(F.col(entity).alias("_hot_entity"), "_hot_day", F.lit(True).alias("_hot"))
+        .select("_hot_entity", "_hot_day", F.lit(True).alias("_hot"))
     )
-    return hot, (F.col(entity) == F.col("_hot_entity")) & (day == F.col("_hot_day"))
+    return None if hot.isEmpty() else broadcast_if_small(hot)
 
 
 def with_previous(
@@ -66,14 +66,14 @@ def with_previous(
     """
     ts = order[0]
     order_key = F.struct(*order)
-    hot, on = hot_days(df, entity, ts, hot_rows)
-    piece = F.when(F.col("_hot"), F.date_trunc("minute", ts)).otherwise(F.date_trunc("day", ts))
-    d = (
-        df.join(hot, on, "left")
-        .withColumn("_piece", piece)
-        .drop("_hot_entity", "_hot_day", "_hot")
-        .withColumn("_self", F.struct(*carry))
-    )
+    hot = hot_days(df, entity, ts, hot_rows)
+    if hot is None:
+        d = df.withColumn("_piece", F.date_trunc("day", ts))
+    else:
+        on = (F.col(entity) == F.col("_hot_entity")) & (F.to_date(ts) == F.col("_hot_day"))
+        piece = F.when(F.col("_hot"), F.date_trunc("minute", ts)).otherwise(F.date_trunc("day", ts))
+        d = df.join(hot, on, "left").withColumn("_piece", piece).drop("_hot_entity", "_hot_day", "_hot")
+    d = d.withColumn("_self", F.struct(*carry))
     within = Window.partitionBy(entity, "_piece").orderBy(*order)
     whole_piece = Window.partitionBy(entity, "_piece")
     d = (
