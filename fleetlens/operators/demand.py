@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.ordering import sort_small
 
 START = "trip_start_timestamp"
@@ -276,13 +275,12 @@ def named_pickup_areas(fact: DataFrame, areas: DataFrame) -> DataFrame:
 def airport_trips_by_hour(fact: DataFrame, areas: DataFrame) -> DataFrame:
     """Trips from, to and touching airport areas per start hour.
 
-    The airport ids come from the area table; after a row-count check they
-    are broadcast, so each trip is tagged by two hash lookups with no
-    shuffle of the trips.
+    The airport ids come from the area table. It is a small file, so Spark's
+    planner broadcasts it (its size statistics are under the broadcast
+    threshold) and each trip is tagged by two hash lookups with no shuffle of
+    the trips; a large table would be joined by shuffle instead.
     """
-    airports = broadcast_if_small(
-        areas.filter(F.col("is_airport")).select(F.col("area_id").cast("int").alias("a")).distinct()
-    )
+    airports = areas.filter(F.col("is_airport")).select(F.col("area_id").cast("int").alias("a")).distinct()
     from_ap = airports.withColumnRenamed("a", "pickup_community_area").withColumn("from_ap", F.lit(1))
     to_ap = airports.withColumnRenamed("a", "dropoff_community_area").withColumn("to_ap", F.lit(1))
     tagged = fact.join(from_ap, "pickup_community_area", "left").join(to_ap, "dropoff_community_area", "left")
@@ -316,7 +314,7 @@ def holiday_demand_uplift(fact: DataFrame, holidays: DataFrame, year: int = 2024
     )
     spark = fact.sparkSession
     calendar = spark.range(0, (hi - lo).days).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("trip_date"))
-    hol_dates = broadcast_if_small(holidays.select(F.col("holiday_date").alias("trip_date")).distinct())
+    hol_dates = holidays.select(F.col("holiday_date").alias("trip_date")).distinct()
     ordinary = calendar.join(hol_dates, "trip_date", "left_anti").join(daily, "trip_date", "left")
     baseline = ordinary.groupBy(F.dayofweek("trip_date").alias("dow")).agg(
         F.avg(F.coalesce(F.col("num_trips"), F.lit(0))).alias("baseline")

@@ -1,4 +1,11 @@
-"""Join helpers: broadcast only what is proven small."""
+"""Join helpers: broadcast only what is proven small.
+
+Lookup tables read from files need no helper: Spark's planner broadcasts a
+side whose size statistics are under ``spark.sql.autoBroadcastJoinThreshold``
+and joins larger ones by shuffle, and adaptive execution re-checks with
+actual sizes. ``broadcast_if_small`` is for derived frames without useful
+statistics (for example a checkpointed table).
+"""
 
 from __future__ import annotations
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timestamps import parse_trip_time
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.ordering import sort_small
 from fleetlens.operators.ranks import quantiles_nearest_rank
 from fleetlens.schema import RAW_COLUMNS
@@ -29,11 +28,12 @@ RULES = (
 def rule_checks(trips: DataFrame, areas: DataFrame, tracts: DataFrame) -> DataFrame:
     """Distinct raw trips with an array ``broken_rules`` naming every rule each breaks.
 
-    The area and tract lookups are fixed reference tables; after a size check
-    they are broadcast, so the trips are tagged without a shuffle.
+    The area and tract lookups are small reference files: Spark broadcasts
+    them by their size statistics (and would shuffle larger ones), so the
+    trips are tagged without a shuffle.
     """
-    area_ids = broadcast_if_small(areas.select(F.col("area_id").cast("int").alias("known_area")).distinct())
-    tract_map = broadcast_if_small(tracts.select("tract_id", F.col("area_id").cast("int").alias("tract_area")))
+    area_ids = areas.select(F.col("area_id").cast("int").alias("known_area")).distinct()
+    tract_map = tracts.select("tract_id", F.col("area_id").cast("int").alias("tract_area"))
 
     def tag_area(df, side):
         a = area_ids.select(F.col("known_area").alias(f"_{side}_known"))

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.demand import END, START, hour_of
-from fleetlens.operators.joins import broadcast_if_small
 
 EARTH_RADIUS_MILES = 3958.8
 
@@ -154,8 +153,8 @@ def area_hour_balance(fact: DataFrame, areas: DataFrame) -> DataFrame:
     net = sides.groupBy(
         F.dayofweek("t").alias("day_of_week"), hour_of("t").alias("hour_of_day"), "area"
     ).agg(F.sum("d").alias("net"))
-    centroids = broadcast_if_small(
-        areas.select(F.col("area_id").alias("area"), F.col("centroid_latitude").alias("lat"), F.col("centroid_longitude").alias("lon"))
+    centroids = areas.select(
+        F.col("area_id").alias("area"), F.col("centroid_latitude").alias("lat"), F.col("centroid_longitude").alias("lon")
     )
     return (
         net.join(F.broadcast(days), "day_of_week")  # one row per weekday

@@ -59,3 +59,9 @@ def test_month_filter_prunes_partitions(spark, sf0001):
     plan = _plan(month)
     assert "PartitionFilters: [isnotnull(trip_month" in plan and "(trip_month#" in plan
     assert month.count() == counts["2024-03"]
+
+
+def test_small_lookup_files_are_broadcast(spark, sf001):
+    plan = _plan(reports.validate_raw_trips(spark, sf001))
+    assert plan.count("BroadcastHashJoin") >= 4
+    assert "SortMergeJoin" not in plan
