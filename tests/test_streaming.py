@@ -76,3 +76,22 @@ def test_latest_and_hourly_and_late_after_restart(spark, feed):
     late = spark.read.parquet(os.path.join(out, "late"))
     want_late = typed.filter(F.col("trip_start_timestamp").isNotNull() & (lateness > 7 * 86400 * 10**6))
     assert sorted(r.feed_seq for r in late.collect()) == sorted(r.feed_seq for r in want_late.collect())
+
+
+def test_latest_ignores_records_arriving_out_of_order(spark, feed):
+    land, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    top = feed.agg(F.max("page_offset")).first()[0]
+    table, ckpt = os.path.join(out, "latest"), os.path.join(out, "latest_ckpt")
+    # Newest pages first, so older versions of a trip arrive after newer ones.
+    for lo, hi in ((top // 2, top + 1), (0, top // 2)):
+        _pages(feed, land, lo, hi)
+        fs.start_feed_latest(fs.feed_stream(spark, _glob(land), 1), table, ckpt).awaitTermination()
+    typed = parse_feed_records(feed)
+    want = {
+        r.trip_id: (r.s, r.n)
+        for r in typed.groupBy("trip_id")
+        .agg(F.max_by("feed_seq", F.struct("fetched_at", "feed_seq")).alias("s"), F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    got = {r.trip_id: (r.feed_seq, r.versions) for r in fs.read_latest(spark, table).collect()}
+    assert got == want
