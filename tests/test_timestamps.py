@@ -41,7 +41,7 @@ def test_parse_shapes(spark, ansi):
 
 
 def test_parse_ignores_session_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         df = spark.createDataFrame([("03/10/2024 02:30:00 AM",)], "s string")
         row = df.select(parse_trip_time("s").alias("t"), F.hour(parse_trip_time("s")).alias("h")).first()
