@@ -402,3 +402,20 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
         .agg(_count("trips"), F.sum("fare").alias("fare_sum"), F.sum("tips").alias("tips_sum"), F.sum("trip_total").alias("total_sum"))
         .transform(sort_small, "trip_date")
     )
+
+
+def weekly_demand_trend(fact: DataFrame) -> DataFrame:
+    """Fact trips and fares per week (weeks start on Monday) with week-over-week growth.
+
+    Trips with an unknown start are left out. ``trip_growth`` is this week's
+    trips over the previous listed week's, minus one (null for the first
+    week). The series has one row per week, so its ordered window is bounded
+    by the calendar.
+    """
+    weekly = (
+        fact.filter(F.col(START).isNotNull())
+        .groupBy(F.to_date(F.date_trunc("week", START)).alias("week_start"))
+        .agg(_count("trips"), F.sum("fare").alias("fare_sum"))
+    )
+    previous = F.lag("trips").over(Window.orderBy("week_start"))
+    return weekly.withColumn("trip_growth", F.col("trips") / previous - 1).transform(sort_small, "week_start")

@@ -6,7 +6,7 @@ aggregate per task plus one tiny final step, so they scale with the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.names import payment_key
@@ -196,3 +196,16 @@ def tip_rate_by_payment(trips: DataFrame) -> DataFrame:
             F.avg(F.col("tips") / F.col("fare")).alias("avg_tip_rate"),
         )
     )
+
+
+def payment_mix_by_area(fact: DataFrame) -> DataFrame:
+    """Fact trips per pickup area and payment kind, with each kind's share of the area.
+
+    Payment kinds are case-folded (``payment_key``). Shares come from a
+    window over each area's few payment kinds, after aggregation.
+    """
+    counts = fact.groupBy("pickup_community_area", payment_key("payment_type").alias("payment_key")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    area_total = F.sum("trips").over(Window.partitionBy("pickup_community_area"))
+    return counts.withColumn("area_share", F.col("trips") / area_total)

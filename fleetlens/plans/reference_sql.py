@@ -450,6 +450,19 @@ FROM fact f JOIN routes r USING (pickup_community_area, dropoff_community_area)
 WHERE f.trip_miles > 0 AND f.trip_seconds > 0 AND f.trip_start_timestamp IS NOT NULL
 GROUP BY f.pickup_community_area, f.dropoff_community_area, 3, r.route_trips""")
 
+WEEKLY_DEMAND_TREND_SQL = _with(FACT_CTE, """
+SELECT week_start, trips, fare_sum, trips / lag(trips) OVER (ORDER BY week_start) - 1 AS trip_growth
+FROM (SELECT CAST(date_trunc('week', trip_start_timestamp) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS trips,
+             sum(fare) AS fare_sum
+      FROM fact WHERE trip_start_timestamp IS NOT NULL GROUP BY 1)
+ORDER BY week_start""")
+
+PAYMENT_MIX_BY_AREA_SQL = _with(FACT_CTE, """
+SELECT pickup_community_area, payment_key, trips,
+       trips / sum(trips) OVER (PARTITION BY pickup_community_area) AS area_share
+FROM (SELECT pickup_community_area, lower(trim(payment_type)) AS payment_key, CAST(count(*) AS BIGINT) AS trips
+      FROM fact GROUP BY 1, 2)""")
+
 # --- API feed -------------------------------------------------------------------
 
 _J = "CASE WHEN json_valid(body) THEN json_extract_string(body, '$.{k}') END"

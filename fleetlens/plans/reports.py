@@ -27,6 +27,11 @@ def avg_fare_by_payment(spark: SparkSession, root: str) -> DataFrame:
     return profiling.avg_fare_by_payment(profiling.payment_profiles(raw_trips(spark, root)))
 
 
+def payment_mix_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per pickup area and payment kind, with each kind's share of the area."""
+    return profiling.payment_mix_by_area(facts(spark, root))
+
+
 def avg_fare_by_payment_per_trip(spark: SparkSession, root: str) -> DataFrame:
     """Mean fare per payment type weighted by fact trips."""
     return profiling.avg_fare_by_payment_per_trip(facts(spark, root))
@@ -100,6 +105,11 @@ def demand_spike_days(spark: SparkSession, root: str) -> DataFrame:
     return demand.demand_spike_days(facts(spark, root))
 
 
+def weekly_demand_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Fact trips and fares per week with week-over-week growth."""
+    return demand.weekly_demand_trend(facts(spark, root))
+
+
 def trips_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Fact trips per start hour."""
     return demand.trips_by_hour(facts(spark, root))

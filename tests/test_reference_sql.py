@@ -19,7 +19,7 @@ ORDERED = {
     "avg_fare_by_payment", "avg_fare_by_payment_per_trip", "fare_histogram", "fare_histogram_per_trip",
     "distance_histogram", "daily_moving_average", "demand_spike_days", "trips_by_hour", "trips_by_weekday",
     "peak_hours", "named_pickup_areas", "airport_trips_by_hour", "holiday_demand_uplift", "write_trips_by_month",
-    "speed_by_hour", "quality_rule_summary", "top_congested_routes",
+    "speed_by_hour", "quality_rule_summary", "top_congested_routes", "weekly_demand_trend",
 }
 
 
