@@ -73,9 +73,10 @@ def test_csv_and_parquet_loads_give_same_fact(spark):
     path = os.path.join(folder, "export")
     # Header text differs from the canonical names: columns are taken by position.
     raw.toDF(*[f"Col {i}" for i in range(len(RAW_COLUMNS))]).coalesce(1).write.option("header", True).csv(path)
-    from_csv = fact_trips(read_trips_csv(spark, path))
-    from_frame = fact_trips(conform_raw(raw))
-    assert sorted(map(tuple, from_csv.collect()), key=str) == sorted(map(tuple, from_frame.collect()), key=str)
+    from_frame = sorted(map(tuple, fact_trips(conform_raw(raw)).collect()), key=str)
+    for infer in (False, True):
+        from_csv = fact_trips(read_trips_csv(spark, path, infer=infer))
+        assert sorted(map(tuple, from_csv.collect()), key=str) == from_frame
 
 
 def test_trip_fact_is_map_only(spark):
