@@ -70,16 +70,22 @@ def _histogram(df: DataFrame, label, name: str) -> DataFrame:
     return sort_small(df.groupBy(label.alias(name)).agg(F.count(F.lit(1)).alias("trip_count")), name)
 
 
-def fare_histogram(df: DataFrame, null_label: str | None = None) -> DataFrame:
-    """Rows per fare band (pass profiles for the profile grain, fact trips for trips)."""
-    return _histogram(df, band_label("fare", FARE_BANDS, FARE_OTHER, null_label), "fare_range")
+def fare_histogram(
+    df: DataFrame, null_label: str | None = None, bands=FARE_BANDS, other: str = FARE_OTHER
+) -> DataFrame:
+    """Rows per fare band (pass profiles for the profile grain, fact trips for trips).
+
+    ``bands`` lists (label, lower, lower included, upper, upper included);
+    the first match wins and anything else, null included, goes to ``other``.
+    """
+    return _histogram(df, band_label("fare", bands, other, null_label), "fare_range")
 
 
-def distance_histogram(fact: DataFrame, null_label: str | None = None) -> DataFrame:
+def distance_histogram(
+    fact: DataFrame, null_label: str | None = None, bands=DISTANCE_BANDS, other: str = DISTANCE_OTHER
+) -> DataFrame:
     """Fact trips per distance band; null miles fall in the top band by default."""
-    return _histogram(
-        fact, band_label("trip_miles", DISTANCE_BANDS, DISTANCE_OTHER, null_label), "distance_range"
-    )
+    return _histogram(fact, band_label("trip_miles", bands, other, null_label), "distance_range")
 
 
 def too_fast(max_seconds: int = 60, min_miles: float = 10):

@@ -181,8 +181,14 @@ def unresolved_keys(wh: Warehouse) -> DataFrame:
     return missing_company.unionByName(missing_txn)
 
 
-def build_warehouse(spark: SparkSession, raw: DataFrame, root: str, verify: bool = True) -> DataFrame:
-    """Whole batch load: write and register the warehouse, return the fact resolved to natural values."""
+def build_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None, verify: bool = True) -> DataFrame:
+    """Whole batch load: write and register the warehouse, return the fact resolved to natural values.
+
+    Without ``root`` nothing is written: the fact trips are returned in the
+    same resolved layout, computed straight from the export.
+    """
+    if root is None:
+        return fill_unknown_areas(parse_timestamps(raw.filter(has_fact_keys()))).select(*RESOLVED_COLUMNS)
     wh = write_warehouse(spark, raw, root)
     if verify:
         bad = unresolved_keys(wh).limit(1).collect()

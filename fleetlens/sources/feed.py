@@ -43,10 +43,29 @@ def _is_object(parsed: Column) -> Column:
     return F.ltrim(F.col("body")).startswith("{") & parsed.isNotNull()
 
 
-def _field(name: str, dtype: T.DataType) -> Column:
-    sql_type = "string" if name in TIME_COLUMNS else dtype.simpleString()
-    value = F.expr(f"try_variant_get(_v, '$.{name}', '{sql_type}')")
-    return parse_trip_time(value) if name in TIME_COLUMNS else value
+def _field(name: str, dtype: T.DataType, variant: str = "_v") -> Column:
+    if name in TIME_COLUMNS:
+        return parse_trip_time(F.expr(f"try_variant_get({variant}, '$.{name}', 'string')"))
+    return F.expr(f"try_variant_get({variant}, '$.{name}', '{dtype.simpleString()}')")
+
+
+# Typed trip fields an API record carries, by key name.
+API_RECORD_SCHEMA = T.StructType(
+    [T.StructField(f.name, f.dataType) for f in RAW_SCHEMA.fields if f.name in API_TRIP_COLUMNS]
+)
+
+
+def parse_json_records(df: DataFrame, col: str = "body", schema: T.StructType = API_RECORD_SCHEMA, keep=()) -> DataFrame:
+    """Typed columns from JSON object text in ``col``, fields matched by key name.
+
+    Rows whose text is not a JSON object are left out (see ``feed_rejects``).
+    Absent keys and values that do not convert give null; quoted and bare
+    numbers both convert; unknown keys are ignored; trip-time fields are
+    parsed as wall-clock time. ``keep`` lists input columns to carry along.
+    """
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(col)))
+    parsed = parsed.filter(F.ltrim(F.col(col)).startswith("{") & F.col("_v").isNotNull())
+    return parsed.select(*keep, *[_field(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def parse_feed_records(feed: DataFrame) -> DataFrame:
@@ -54,13 +73,11 @@ def parse_feed_records(feed: DataFrame) -> DataFrame:
 
     Keeps ``feed_seq`` and ``fetched_at``; repeated deliveries stay separate rows.
     """
-    types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
-    parsed = feed.withColumn("_v", _variant()).filter(_is_object(F.col("_v")))
-    return parsed.select(
-        "feed_seq",
-        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-        *[_field(c, types[c]).alias(c) for c in API_TRIP_COLUMNS],
+    typed = parse_json_records(
+        feed.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")), "body", API_RECORD_SCHEMA,
+        keep=("feed_seq", "fetched_at"),
     )
+    return typed.select("feed_seq", "fetched_at", *API_TRIP_COLUMNS)
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:

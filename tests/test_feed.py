@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import feed_merge
 from fleetlens.schema import FEED_SCHEMA
-from fleetlens.sources.feed import feed_rejects, latest_versions, parse_feed_records, read_paged_json
+from pyspark.sql import types as T
+
+from fleetlens.sources.feed import feed_rejects, latest_versions, parse_feed_records, parse_json_records, read_paged_json
 
 T0 = dt.datetime(2024, 5, 1, 10, 0)
 
@@ -117,3 +119,9 @@ def test_merge_rewrites_only_touched_months(spark, feed):
     rows = {r.trip_id: r for r in feed_merge.read_store(spark, root).collect()}
     assert rows["z"].store_month == "2024-07" and rows["a"].store_month == "2024-05"
     assert rows["b"].store_month is None and rows["a"].source == "feed"
+
+
+def test_generic_json_records_with_own_schema(spark):
+    df = spark.createDataFrame([('{"a": "1", "b": 2.5, "c": "x"}',), ('{"a": 7}',), ("oops",)], "text string")
+    got = [tuple(r) for r in parse_json_records(df, "text", T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType())])).collect()]
+    assert sorted(got, key=str) == sorted([(1, 2.5), (7, None)], key=str)

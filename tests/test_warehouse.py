@@ -93,3 +93,11 @@ def test_key_collision_fails_before_writing(spark, monkeypatch):
     with pytest.raises(Exception, match="not unique"):
         warehouse.company_dim(raw).write.parquet(target)
     assert not os.path.exists(os.path.join(target, "_SUCCESS"))
+
+
+def test_build_without_root_writes_nothing(spark):
+    raw = raw_frame(spark, EDGE_TRIPS)
+    root = tempfile.mkdtemp(prefix="wh-")
+    resolved = warehouse.build_warehouse(spark, raw, root)
+    in_memory = warehouse.build_warehouse(spark, raw)
+    assert sorted(map(tuple, resolved.collect()), key=str) == sorted(map(tuple, in_memory.collect()), key=str)
