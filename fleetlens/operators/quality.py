@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.timestamps import parse_trip_time
 from fleetlens.operators.ordering import sort_small
 from fleetlens.operators.ranks import quantiles_nearest_rank
-from fleetlens.schema import RAW_COLUMNS
 from fleetlens.sources.catalog import write_parquet
 
 # Rule names, in the order they are checked.
@@ -25,9 +24,30 @@ RULES = (
 )
 
 
+# Raw columns the record rules read.
+RULE_INPUT_COLUMNS = (
+    "trip_id",
+    "trip_start_timestamp",
+    "trip_end_timestamp",
+    "trip_seconds",
+    "pickup_census_tract",
+    "dropoff_census_tract",
+    "pickup_community_area",
+    "dropoff_community_area",
+    "fare",
+    "tips",
+    "tolls",
+    "extras",
+    "trip_total",
+)
+
+
 def rule_checks(trips: DataFrame, areas: DataFrame, tracts: DataFrame) -> DataFrame:
     """Distinct raw trips with an array ``broken_rules`` naming every rule each breaks.
 
+    ``trips`` needs at least ``RULE_INPUT_COLUMNS``; its columns are returned
+    as given, followed by ``broken_rules``.
+
     The area and tract lookups are small reference files: Spark broadcasts
     them by their size statistics (and would shuffle larger ones), so the
     trips are tagged without a shuffle.
@@ -80,7 +100,7 @@ def rule_checks(trips: DataFrame, areas: DataFrame, tracts: DataFrame) -> DataFr
     }
     flags = F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in RULES])
     return df.withColumn("broken_rules", F.filter(flags, lambda x: x.isNotNull())).select(
-        *RAW_COLUMNS, "broken_rules"
+        *trips.columns, "broken_rules"
     )
 
 
@@ -95,7 +115,7 @@ def quarantine_trips(checked: DataFrame, quarantine_path: str, valid_path: str |
     Given ``valid_path``, the passing trips are written there too.
     """
     write_parquet(checked.filter(F.size("broken_rules") > 0), quarantine_path)
-    valid = checked.filter(F.size("broken_rules") == 0).select(*RAW_COLUMNS)
+    valid = checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
     if valid_path is not None:
         write_parquet(valid, valid_path)
     return valid

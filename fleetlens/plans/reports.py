@@ -356,7 +356,7 @@ def approx_heavy_routes(spark: SparkSession, root: str) -> DataFrame:
 def validate_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     """(trip_id, rule) for every record rule a distinct trip breaks."""
     checked = quality.rule_checks(
-        raw_trips(spark, root).distinct(),
+        raw_trips(spark, root).select(*quality.RULE_INPUT_COLUMNS).distinct(),
         read_table(spark, root, "community_areas"),
         read_table(spark, root, "census_tracts"),
     )
