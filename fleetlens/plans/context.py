@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.cleaning import distinct_trips, fact_trips
-from fleetlens.session import checkpoint_dir
+from fleetlens.session import shared_root
 from fleetlens.sources.export import conform_raw
 from fleetlens.sources.tables import read_table
 
@@ -35,5 +35,5 @@ def storage_root(spark: SparkSession, *parts: str) -> str:
     session (``spark.checkpoint.dir`` or the context's checkpoint dir) and
     must be set: a machine-local folder would not survive a lost executor.
     """
-    base = checkpoint_dir(spark)
+    base = shared_root(spark)
     return os.path.join(base, "fleetlens", *parts)

@@ -1,32 +1,36 @@
-"""Session helpers: where jobs may write shared, durable intermediate data."""
+"""Session helpers: where jobs may write shared, durable data."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all machines share, the same for every session that names it.
 
-    It comes from ``spark.checkpoint.dir`` (or a directory already set on the
-    context). A local session (tests, a laptop) without one gets a fresh
-    folder of its own; on a cluster a missing setting is an error, because a
-    machine-local folder would not survive the loss of that machine.
+    It is the setting ``spark.checkpoint.dir``; Spark's own checkpoints go to a
+    fresh subfolder of it in every application, so stored tables are kept beside
+    those. A local session (tests, a laptop) without the setting gets a folder of
+    its own; on a cluster a missing setting is an error, because a machine-local
+    folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if base:
-        return base
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-checkpoint-"))
-    return sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        base = tempfile.mkdtemp(prefix="fleetlens-checkpoint-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder under the shared root that no other call gets."""
+    return f"{shared_root(spark)}/fleetlens/runs/{name}-{uuid.uuid4().hex}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -35,5 +39,5 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     Later branches read the checkpoint files instead of recomputing the
     plan, and a lost executor costs a re-read, not a recomputation.
     """
-    checkpoint_dir(df.sparkSession)
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
