@@ -29,7 +29,7 @@ from fleetlens.operators.warehouse import build_warehouse
 from fleetlens.sources.catalog import write_parquet
 from fleetlens.sources.feed import feed_rejects, latest_versions, parse_feed_records
 from fleetlens.schema import RAW_SCHEMA, RESOLVED_COLUMNS
-from fleetlens.session import checkpoint_dir
+from fleetlens.session import shared_root
 
 # Columns of the current-trip store, after its key and provenance columns.
 STORE_COLUMNS = (
@@ -164,7 +164,7 @@ def merge_into_store(
     affected = store.filter(touched)
     feed_rows = records.join(placed, "trip_id")
     merged = merge_feed(affected, feed_rows).select(*store_schema().fieldNames())
-    staging = os.path.join(checkpoint_dir(spark), "fleetlens-store-merge", uuid.uuid4().hex)
+    staging = os.path.join(shared_root(spark), "fleetlens-store-merge", uuid.uuid4().hex)
     write_parquet(merged, staging)
     (
         spark.read.schema(store_schema()).parquet(staging)
