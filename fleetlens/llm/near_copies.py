@@ -9,9 +9,10 @@ their rarest. A part is joined by the XOR of the full hashes behind its flipped
 bits. Sketch length and parts depend on a band of set sizes; a set that may match
 sets of the next band is joined there too. All matches are verified on the texts.
 
-Copies never meet in all pairs. Documents with equal sets are one node; each
-node is first compared with one other only, and after that only nodes are
-compared that are not in one group yet.
+Copies never meet in all pairs. Documents with equal sets are one node. First each
+node is compared with one other node, then twice with the one of another group
+whose sketch is nearest, which joins large groups of copies; after that, all nodes
+are compared that share a part and are still in different groups.
 """
 
 from __future__ import annotations
@@ -184,71 +185,120 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ordered = parts.repartition(F.col("key")).sortWithinPartitions("key", "node")
     met = reliable_checkpoint(ordered.mapInArrow(shared, "key long, node long, band int, first long"))
 
-    counted = met.groupBy("node", "first").agg(F.count("*").alias("n"))
-    nearest = counted.groupBy(F.col("node").alias("a")).agg(F.max_by("first", F.struct("n", "first")).alias("b"))
-    links = verified(nearest, texts, known)
-    groups = connect(links)
-    links = links.union(verified(across_groups(met, groups, known), texts, known))
-    groups = connect(links)
+    members = reliable_checkpoint(met.select("key", "band", "node").union(met.select("key", "band", "first")).distinct())
+    links, groups = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, group long")
+    for step in ("pivot", "nearest", "nearest", "all"):
+        shared_parts = open_members(members, groups)
+        if step == "pivot":
+            pairs = close_pairs(pivot_pairs(shared_parts), known)
+        else:
+            pairs = across_groups(shared_parts, known, step == "nearest")
+        links = links.union(verified(pairs, texts, known))
+        groups = connect(links)
     named = known.select("id", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = named.where("node is not null").groupBy("group").agg(F.min("id").alias("component_id"))
     out = named.join(least, "group", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return out.select(F.nullif("id", last).alias(doc_id), F.col("size").alias("n_shingles"), F.nullif("component_id", last).alias("component_id"))
 
 
-def across_groups(met: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
+def node_sketches(known: DataFrame) -> DataFrame:
+    """``node``, ``size``, and a row with the ``sketch`` for each ``band`` the node is joined in."""
+    named = known.where("node is not null")
+    own = named.select("node", "size", "band", "sketch")
+    following = named.where("next_sketch is not null").select("node", "size", F.col("band") + 1, "next_sketch")
+    return own.union(following).dropDuplicates(["node", "band"])
+
+
+def close_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs (a, b, band) whose sizes and sketches allow a match, as (a, b)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            s, t = batch.column(2).to_numpy(), batch.column(4).to_numpy()
+            differ = [int.from_bytes(x) ^ int.from_bytes(y) for x, y in zip(batch.column(3).to_pylist(), batch.column(5).to_pylist())]
+            bits = np.array([d.bit_count() for d in differ], np.int64)
+            yield batch.select([0, 1]).filter(pa.array((4 * np.minimum(s, t) >= 3 * np.maximum(s, t)) & (bits <= alike(s, t))))
+
+    sketches = node_sketches(known)
+    laid = pairs.join(sketches.toDF("a", "size_a", "band", "sketch_a"), ["a", "band"]).join(sketches.toDF("b", "size_b", "band", "sketch_b"), ["b", "band"])
+    return laid.select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(compare, "a long, b long")
+
+
+def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of parts that nodes of different groups share, with their ``group`` and the number ``n`` of members."""
+    named = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    shared = named.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return named.join(shared.select("key", "n"), "key")
+
+
+def pivot_pairs(members: DataFrame) -> DataFrame:
+    """For each node, the pivot that it shares most parts with: (a, b, band). Each part has one pivot."""
+    chosen = F.min_by(F.struct(F.col("node").alias("b"), F.col("group").alias("other")), "node")
+    pivots = members.groupBy("key").agg(chosen.alias("pivot")).select("key", "pivot.*")
+    counted = members.join(pivots, "key").where("group != other").groupBy("node", "b", "band").agg(F.count("*").alias("shared"))
+    best = F.max_by(F.struct("b", "band"), F.struct("shared", "b")).alias("best")
+    return counted.groupBy(F.col("node").alias("a")).agg(best).select("a", "best.*")
+
+
+def across_groups(members: DataFrame, known: DataFrame, nearest: bool) -> DataFrame:
     """Pairs (a, b) of nodes that share a part, are in different groups, and whose sketches are close enough.
 
+    With ``nearest``, each node has a pair with the node of the nearest sketch only.
+
     The nodes of a part are dealt into blocks of bounded size, and each pair of
     blocks is compared on its own.
     """
-    members = met.select("key", "band", "node").union(met.select("key", "band", "first")).distinct()
-    members = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    open_keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     blocks = F.ceil(F.col("n") / BLOCK)
-    members = members.join(open_keys.select("key", "n"), "key").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1)).alias("other")
     members = members.select("*", other).withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")})
-    one = {"size": "size", "own": "band", "sketch": "sketch", "next_sketch": "next_sketch"}
-    sketches = known.where("node is not null").groupBy("node").agg(*(F.first(c).alias(name) for name, c in one.items()))
-    rows = members.join(sketches, "node").select("key", "x", "y", "node", "group", "size", "block", F.when(F.col("own") == F.col("band"), F.col("sketch")).otherwise(F.col("next_sketch")).alias("sketch"))
+    rows = members.join(node_sketches(known), ["node", "band"])
+    run = F.xxhash64("key", "x", "y").alias("run")
+    rows = rows.select("band", run, "node", "group", "size", F.when(F.col("x") != F.col("y"), F.col("block")).alias("block"), "sketch")
+
+    def close(table: pa.Table) -> pa.RecordBatch:
+        """Close pairs of rows of one band that have the same run; ``block`` is set where equal blocks met elsewhere."""
+        run, node, group, size, block = (table.column(c).to_numpy() for c in ("run", "node", "group", "size", "block"))
+        bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+        i, step, found = np.arange(len(node)), 1, []
+        while len(i := i[i + step < len(node)]) and len(i := i[run[i] == run[i + step]]):
+            j = i + step
+            fits = (group[i] != group[j]) & (block[i] != block[j]) & (4 * np.minimum(size[i], size[j]) >= 3 * np.maximum(size[i], size[j]))
+            a, b = i[fits], j[fits]
+            differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+            near = differ <= alike(size[a], size[b])
+            found.append(np.stack([node[a[near]], node[b[near]], differ[near]]))
+            step += 1
+        a, b, differ = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
+        if nearest:
+            a, b, differ = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([differ, differ])
+            order = np.lexsort((b, differ, a))
+            order = order[np.unique(a[order], return_index=True)[1]]
+            a, b, differ = a[order], b[order], differ[order]
+        else:
+            a, b = np.minimum(a, b), np.maximum(a, b)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(differ)], ["a", "b", "differ"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Close pairs within each run of rows with equal key, x and y."""
-        held: list[pa.RecordBatch] = []
-
-        def pairs(run: pa.Table) -> pa.RecordBatch:
-            node, group, size, block = (run.column(c).to_numpy() for c in ("node", "group", "size", "block"))
-            bits = np.frombuffer(b"".join(run.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
-            mixed = run.column("x")[0].as_py() != run.column("y")[0].as_py()
-            a, b = [], []
-            for i in range(len(node) - 1):
-                rest = slice(i + 1, None)
-                fits = (group[rest] != group[i]) & (4 * np.minimum(size[rest], size[i]) >= 3 * np.maximum(size[rest], size[i]))
-                fits &= (block[rest] != block[i]) if mixed else True
-                j = np.flatnonzero(fits) + i + 1
-                j = j[np.bitwise_count(bits[j] ^ bits[i]).sum(1, dtype=np.int64) <= alike(size[j], size[i])]
-                a.append(np.full(len(j), node[i]))
-                b.append(node[j])
-            a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-        def runs(table: pa.Table) -> list[int]:
-            key = [table.column(c).to_numpy() for c in ("key", "x", "y")]
-            return (np.flatnonzero(np.any([k[1:] != k[:-1] for k in key], axis=0)) + 1).tolist()
-
+        held: pa.Table | None = None  # the last run so far, which may go on
         for batch in batches:
-            held.append(batch)
-            table = pa.Table.from_batches(held).combine_chunks()
-            edges = [0, *runs(table)]
+            table = pa.Table.from_batches([*(held.to_batches() if held else []), batch]).combine_chunks()
+            band, run = table.column("band").to_numpy(), table.column("run").to_numpy()
+            ends = np.flatnonzero((run[1:] != run[:-1]) | (band[1:] != band[:-1])) + 1
+            last = int(ends[-1]) if len(ends) else 0
+            edges = [0, *(e for e in ends.tolist() if band[e] != band[e - 1] and e < last), last]
             for i, j in zip(edges, edges[1:]):
-                yield pairs(table.slice(i, j - i))
-            held = table.slice(edges[-1]).to_batches()
-        if held and sum(b.num_rows for b in held):
-            yield pairs(pa.Table.from_batches(held).combine_chunks())
+                if j > i:
+                    yield close(table.slice(i, j - i))
+            held = table.slice(last)
+        if held:
+            yield close(held)
 
-    ordered = rows.repartition(F.col("key"), F.col("x"), F.col("y")).sortWithinPartitions("key", "x", "y")
-    return ordered.mapInArrow(compare, "a long, b long").distinct()
+    ordered = rows.repartition(F.col("run")).sortWithinPartitions("band", "run")
+    pairs = ordered.mapInArrow(compare, "a long, b long, differ long")
+    if nearest:
+        pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("differ", "b")).alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -270,11 +320,17 @@ def verified(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(np.array(nodes, np.int64) == batch.column(0).to_numpy()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
+        powers, sets = Powers(), {}
         for batch in batches:
             for i in range(0, batch.num_rows, 200):
                 part = batch.slice(i, 200)
-                left, right = ([s for _, _, data, offsets in text_chunks(c) for s in shingle_sets(data, offsets, powers)] for c in part.columns[2:])
+                if len(sets) > 2000:
+                    sets.clear()
+                for nodes, column in zip(part.columns[:2], part.columns[2:]):
+                    new = [k for k, node in enumerate(nodes.to_pylist()) if node not in sets]
+                    found = (s for _, _, data, offsets in text_chunks(column.take(pa.array(new, pa.int64()))) for s in shingle_sets(data, offsets, powers))
+                    sets.update(zip(nodes.take(pa.array(new, pa.int64())).to_pylist(), found))
+                left, right = ([sets[node] for node in nodes.to_pylist()] for nodes in part.columns[:2])
                 both = [len(np.intersect1d(s, t, assume_unique=True)) for s, t in zip(left, right)]
                 keep = [4 * n >= 3 * (len(s) + len(t) - n) for n, s, t in zip(both, left, right)]
                 yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
