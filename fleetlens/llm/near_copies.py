@@ -10,9 +10,9 @@ bits. Sketch length and parts depend on a band of set sizes; a set that may matc
 sets of the next band is joined there too. All matches are verified on the texts.
 
 Copies never meet in all pairs. Documents with equal sets are one node. First each
-node is compared with one other node, then twice with the one of another group
-whose sketch is nearest, which joins large groups of copies; after that, all nodes
-are compared that share a part and are still in different groups.
+node is compared with one other node. Nodes of widely shared parts are then compared
+with the nearest sketch of another group, which joins large groups of copies. After
+that, all nodes are compared that share a part and are still in different groups.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ from fleetlens.session import reliable_checkpoint
 WIDTH = 5
 SMALL = 16  # sets below this size have a part for each shingle
 COMMON_PARTS = 1 << 20
+WINDOW_KEYS = 4_000_000
 BLOCK = 1024
+LARGE = 64  # members of a part from which the nearest are compared before all
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> Iterator[np.ndarray]:
@@ -94,13 +96,13 @@ def common_parts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for batch in batches:
             for _, _, data, offsets in text_chunks(batch.column(0)):
                 kept += [part_keys(s, band) for s in shingle_sets(data, offsets, powers) if len(s) for band in bands(len(s))]
-                if sum(map(len, kept)) > 1_000_000:
+                if sum(map(len, kept)) > WINDOW_KEYS:
                     yield count()
         if kept:
             yield count()
 
     counts = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    rows = counts.where("n > 3").orderBy(F.desc("n"), "key").limit(COMMON_PARTS).toArrow()
+    rows = counts.orderBy(F.desc("n"), "key").limit(COMMON_PARTS).toArrow()
     keys, n = rows.column(0).to_numpy().view(np.uint64), rows.column(1).to_numpy()
     order = np.argsort(keys)
     return keys[order], n[order]
@@ -168,31 +170,34 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "band"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of rows ordered by key and node: those after the first node of a key, with that node."""
+        """Of rows ordered by key and node: each node once for keys with several nodes."""
         key = first = before = None
+        told = False  # whether the first node of the last key was given out
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            keys, nodes, band = (c.to_numpy() for c in batch.columns)
             new = np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]])
-            firsts = np.concatenate([[first if first is not None else 0], nodes[new]])[np.cumsum(new)]
+            group = np.cumsum(new)
+            firsts = np.concatenate([[first if first is not None else 0], nodes[new]])[group]
             again = np.concatenate([[not new[0] and nodes[0] == before], (nodes[1:] == nodes[:-1]) & ~new[1:]])
+            kept = np.flatnonzero((nodes != firsts) & ~again)
+            groups, at = np.unique(group[kept], return_index=True)
+            opened = kept[at][(groups > 0) | (not told)]
+            told = bool(len(groups) and groups[-1] == group[-1]) or (told and group[-1] == 0)
             key, first, before = keys[-1], firsts[-1], nodes[-1]
-            keep = pa.array((nodes != firsts) & ~again)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(firsts)], ["key", "node", "band", "first"]).filter(keep)
+            columns = [np.concatenate([keys[kept], keys[opened]]), np.concatenate([nodes[kept], firsts[opened]]), np.concatenate([band[kept], band[opened]])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "band"])
 
     parts = texts.select("text").mapInArrow(kept_parts, "key long, node long, band int")
     ordered = parts.repartition(F.col("key")).sortWithinPartitions("key", "node")
-    met = reliable_checkpoint(ordered.mapInArrow(shared, "key long, node long, band int, first long"))
-
-    members = reliable_checkpoint(met.select("key", "band", "node").union(met.select("key", "band", "first")).distinct())
-    links, groups = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, group long")
-    for step in ("pivot", "nearest", "nearest", "all"):
-        shared_parts = open_members(members, groups)
-        if step == "pivot":
-            pairs = close_pairs(pivot_pairs(shared_parts), known)
-        else:
-            pairs = across_groups(shared_parts, known, step == "nearest")
+    members = reliable_checkpoint(ordered.mapInArrow(shared, "key long, node long, band int"))
+    large = members.groupBy("key").count().where(F.col("count") > LARGE).select("key")
+    in_large = reliable_checkpoint(members.join(large, "key", "left_semi"))
+    links = verified(close_pairs(pivot_pairs(members), known), texts, known)
+    groups = connect(links)
+    for found_in, nearest in ((in_large, True), (in_large, True), (in_large, True), (members, False)):
+        pairs = across_groups(open_members(found_in, groups), known, nearest)
         links = links.union(verified(pairs, texts, known))
         groups = connect(links)
     named = known.select("id", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -232,10 +237,9 @@ def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
-    """For each node, the pivot that it shares most parts with: (a, b, band). Each part has one pivot."""
-    chosen = F.min_by(F.struct(F.col("node").alias("b"), F.col("group").alias("other")), "node")
-    pivots = members.groupBy("key").agg(chosen.alias("pivot")).select("key", "pivot.*")
-    counted = members.join(pivots, "key").where("group != other").groupBy("node", "b", "band").agg(F.count("*").alias("shared"))
+    """For each node, the pivot that it shares most parts with: (a, b, band). A part's pivot is its smallest node."""
+    pivots = members.groupBy("key").agg(F.min("node").alias("b"))
+    counted = members.join(pivots, "key").where("node != b").groupBy("node", "b", "band").agg(F.count("*").alias("shared"))
     best = F.max_by(F.struct("b", "band"), F.struct("shared", "b")).alias("best")
     return counted.groupBy(F.col("node").alias("a")).agg(best).select("a", "best.*")
 
