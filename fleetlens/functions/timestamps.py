@@ -55,6 +55,13 @@ def ensure_trip_time(df, name: str) -> Column:
 
 
 def format_trip_time(col: Column | str) -> Column:
-    """TIMESTAMP_NTZ -> 'MM/dd/yyyy hh:mm:ss a' text (null stays null)."""
+    """TIMESTAMP_NTZ -> 'MM/dd/yyyy hh:mm:ss a' text (null stays null).
+
+    Built from the fields of the wall-clock time: ``date_format`` would move it
+    through the session's time zone.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, "MM/dd/yyyy hh:mm:ss a")
+    two = lambda value: F.lpad(value.cast("string"), 2, "0")
+    date = [two(F.month(c)), F.lit("/"), two(F.dayofmonth(c)), F.lit("/"), F.lpad(F.year(c).cast("string"), 4, "0")]
+    time = [two((F.hour(c) + 11) % 12 + 1), F.lit(":"), two(F.minute(c)), F.lit(":"), two(F.second(c))]
+    return F.concat(*date, F.lit(" "), *time, F.when(F.hour(c) < 12, " AM").otherwise(" PM"))

@@ -1,35 +1,27 @@
 """Loading the API feed: typed records, quarantine, upserts into the trip store,
 and the star warehouse built from each trip's latest delivered version.
 
-The trip store is a Parquet table partitioned by ``store_month``, the start
-month of a trip when it was first stored (a trip never changes partition).
-Feed deliveries mostly concern the last weeks of trips, so a merge rewrites
-only the partitions holding the trips its feed touches: those partitions
-are read, merged with the feed, staged in the shared checkpoint folder and
-written back with a dynamic partition overwrite. Every other partition is
-left as it is, so the cost of a merge follows the feed, not the store.
-
-Each row carries the version it came from (``fetched_at``, ``feed_seq``); a
-feed record replaces a row only when it is newer, so re-running a merge with
-the same feed changes nothing (also after a failed, half-applied merge) and
-an out-of-order record never overwrites a later one.
+The trip store is a log of parts. A merge adds one part with the trips that are
+new or newer than the stored ones, and reading keeps each trip's newest row. No
+stored file is ever changed, so the cost of a merge follows the feed, frames that
+were read earlier stay valid, and a merge that failed leaves nothing half done.
+
+Each row carries the version it came from (``fetched_at``, ``feed_seq``), so an
+out-of-order record never replaces a later one, and the same feed adds nothing
+when it is merged again.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.operators.cleaning import has_fact_keys, fill_unknown_areas
 from fleetlens.operators.warehouse import build_warehouse
-from fleetlens.sources.catalog import write_parquet
-from fleetlens.sources.feed import feed_rejects, latest_versions, parse_feed_records
+from fleetlens.sources.catalog import complete_versions, write_version
+from fleetlens.sources.feed import TYPED_COLUMNS, latest_versions, typed_or_rejected
 from fleetlens.schema import RAW_SCHEMA, RESOLVED_COLUMNS
-from fleetlens.session import shared_root
+from fleetlens.session import reliable_checkpoint
 
 # Columns of the current-trip store, after its key and provenance columns.
 STORE_COLUMNS = (
@@ -50,28 +42,21 @@ STORE_COLUMNS = (
 )
 
 
-def load_api_feed(feed: DataFrame, typed_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write typed records and quarantined bodies as two tables; return both read back.
+def load_api_feed(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Type every record once and store it; return the typed records and the quarantined bodies.
 
-    Every ``feed_seq`` lands in exactly one of the two.
+    Every ``feed_seq`` lands in exactly one of the two. A feed that is already
+    stored under ``path`` is not loaded again.
     """
     spark = feed.sparkSession
-    write_parquet(parse_feed_records(feed), typed_path)
-    write_parquet(feed_rejects(feed), rejects_path)
-    return spark.read.parquet(typed_path), spark.read.parquet(rejects_path)
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-STORE_PARTITION = "store_month"
+    typed = typed_or_rejected(feed)
+    stored = complete_versions(spark, path) or [write_version(typed, path, ("rejected",))]
+    found = spark.read.schema(typed.schema).parquet(stored[-1])
+    return found.where("not rejected").select(*TYPED_COLUMNS), found.where("rejected").select("feed_seq", "page_offset", "body")
 
 
 def store_schema() -> T.StructType:
-    """Schema of the trip store, partition column last."""
+    """Schema of the trip store."""
     types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
     fields = [
         T.StructField("trip_id", T.StringType()),
@@ -82,20 +67,17 @@ def store_schema() -> T.StructType:
     for c in STORE_COLUMNS:
         dtype = T.TimestampNTZType() if c in ("trip_start_timestamp", "trip_end_timestamp") else types[c]
         fields.append(T.StructField(c, dtype))
-    fields.append(T.StructField(STORE_PARTITION, T.StringType()))
     return T.StructType(fields)
 
 
-def _month_of_start() -> Column:
-    return F.date_format("trip_start_timestamp", "yyyy-MM")
-
-
 def read_store(spark: SparkSession, root: str) -> DataFrame | None:
-    """The trip store under ``root`` (all partitions), or None before the first write."""
-    fs, p = _hadoop_fs(spark, root)
-    if not fs.exists(p.suffix("/_SUCCESS")):
+    """The newest row of every trip in the store under ``root``, or None before the first merge."""
+    parts = complete_versions(spark, root)
+    if not parts:
         return None
-    return spark.read.schema(store_schema()).parquet(root)
+    rows = spark.read.schema(store_schema()).parquet(*parts)
+    newest = F.max_by(F.struct(*store_schema().fieldNames()), F.struct("fetched_at", "feed_seq"))
+    return rows.groupBy(F.col("trip_id").alias("_id")).agg(newest.alias("r")).select("r.*")
 
 
 def store_from_export(trips: DataFrame) -> DataFrame:
@@ -109,88 +91,37 @@ def store_from_export(trips: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed(store: DataFrame, records: DataFrame) -> DataFrame:
-    """Upsert feed records into store rows: the newest version of each trip wins.
-
-    When both sides carry the store partition column, a stored trip keeps its
-    partition and a new trip takes the one given with its records.
-    """
-    latest = latest_versions(records)
-    cols = ["source", "feed_seq", "fetched_at", *STORE_COLUMNS]
-    part = [STORE_PARTITION] if STORE_PARTITION in latest.columns and STORE_PARTITION in store.columns else []
-    latest = latest.select("trip_id", F.lit("feed").alias("source"), "feed_seq", "fetched_at", *STORE_COLUMNS, *part)
-    s = store.select("trip_id", F.struct(*cols, *part).alias("s"))
-    n = latest.select("trip_id", F.struct(*cols, *part).alias("n"))
-    newer = F.col("n").isNotNull() & (
-        F.col("s").isNull()
-        | F.col("s.fetched_at").isNull()
-        | (F.col("n.fetched_at") > F.col("s.fetched_at"))
-        | ((F.col("n.fetched_at") == F.col("s.fetched_at")) & (F.col("n.feed_seq") > F.col("s.feed_seq")))
-    )
-    chosen = [F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols]
-    placement = [F.when(F.col("s").isNotNull(), F.col(f"s.{p}")).otherwise(F.col(f"n.{p}")).alias(p) for p in part]
-    return s.join(n, "trip_id", "full").select("trip_id", *chosen, *placement)
-
-
 def merge_into_store(
     spark: SparkSession, root: str, records: DataFrame, initial: DataFrame | None = None
 ) -> DataFrame:
-    """Apply feed records to the store under ``root``, rewriting only the partitions they touch.
+    """Add feed records, and trips of ``initial`` that the store lacks, to the store; return the whole store.
 
-    Before the first merge the store is seeded from ``initial`` (for example
-    ``store_from_export``). Returns the whole store read back.
+    ``initial`` holds export rows (``store_from_export``); they never replace a
+    stored trip.
     """
-    store = read_store(spark, root)
-    if store is None:
-        if initial is None:
-            raise ValueError(f"no trip store under {root} and no initial rows given")
-        write_parquet(initial.withColumn(STORE_PARTITION, _month_of_start()), root, partition_by=(STORE_PARTITION,))
-        store = read_store(spark, root)
-    latest = latest_versions(records)
-    # Place each feed trip: its stored partition if it is already stored, else its start month.
-    stored = store.select(F.col("trip_id").alias("_stored_id"), F.col(STORE_PARTITION).alias("_stored_month"))
-    placed = (
-        latest.select("trip_id", _month_of_start().alias("_new_month"))
-        .join(stored, F.col("trip_id") == F.col("_stored_id"), "left")
-        .select(
-            "trip_id",
-            F.when(F.col("_stored_id").isNotNull(), F.col("_stored_month")).otherwise(F.col("_new_month")).alias(STORE_PARTITION),
-        )
-    )
-    months = [r[0] for r in placed.select(STORE_PARTITION).distinct().collect()]  # bounded by the calendar
-    touched = F.col(STORE_PARTITION).isin([m for m in months if m is not None])
-    if None in months:
-        touched = touched | F.col(STORE_PARTITION).isNull()
-    affected = store.filter(touched)
-    feed_rows = records.join(placed, "trip_id")
-    merged = merge_feed(affected, feed_rows).select(*store_schema().fieldNames())
-    staging = os.path.join(shared_root(spark), "fleetlens-store-merge", uuid.uuid4().hex)
-    write_parquet(merged, staging)
-    (
-        spark.read.schema(store_schema()).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(STORE_PARTITION)
-        .parquet(root)
-    )
-    fs, p = _hadoop_fs(spark, staging)
-    fs.delete(p, True)  # the staging copy this merge made
+    columns = store_schema().fieldNames()
+    feed = latest_versions(records).withColumn("source", F.lit("feed")).select(*columns)
+    parts = complete_versions(spark, root)
+    if parts:
+        stored = spark.read.schema(store_schema()).parquet(*parts).select("trip_id", "fetched_at", "feed_seq")
+        offered = feed.select("trip_id", F.struct("fetched_at", "feed_seq").alias("offered"))
+        known = stored.join(offered, "trip_id").where(F.struct("fetched_at", "feed_seq") >= F.col("offered"))
+        feed = feed.join(known.select("trip_id"), "trip_id", "left_anti")
+        initial = None if initial is None else initial.join(stored.select("trip_id"), "trip_id", "left_anti")
+    new = feed if initial is None else initial.select(*columns).union(feed.select(*columns))
+    new = reliable_checkpoint(new.select(*columns))
+    if not parts or not new.isEmpty():
+        write_version(new, root)
     return read_store(spark, root)
 
 
-def latest_fact_trips(records: DataFrame) -> DataFrame:
-    """Each trip's latest delivered version, kept when it resolves both warehouse keys."""
-    latest = latest_versions(records).filter(has_fact_keys())
-    return fill_unknown_areas(latest)
-
-
 def build_warehouse_from_api(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """Write and register the star warehouse from the feed's latest versions; return it resolved.
 
     Keys are the same content hashes as in the file load, so a company or a
     payment profile gets the same key from either source.
     """
-    latest = latest_versions(records)
+    latest = reliable_checkpoint(latest_versions(records))  # three tables are built from it
     raw_like = latest.select(
         *[F.col(c) for c in latest.columns if c not in ("versions", "feed_seq", "fetched_at")],
         F.lit(None).cast("string").alias("pickup_centroid_location"),

@@ -12,11 +12,8 @@ the sequence is cut into pieces instead:
    the calendar) hands each piece the last trip of the cab's previous piece;
 3. that row fills in the predecessor of each piece's first trip.
 
-A piece is one calendar day of one cab. A (cab, day) with more than
-``hot_rows`` trips, which no real cab drives, is cut into one-minute pieces
-instead, so a hot id is spread over many tasks. Hot pairs are found by a
-grouped count and broadcast as a list whose length is bounded by the number
-of rows divided by ``hot_rows``.
+A piece is one clock hour of one cab, so the trips of a placeholder id that many
+cabs share spread over as many tasks as there are hours.
 """
 
 from __future__ import annotations
@@ -25,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.demand import START, hour_of
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.session import reliable_checkpoint
 
 ORDER = [START, "trip_id"]
@@ -36,44 +32,19 @@ def finish_time() -> Column:
     return F.timestamp_add("SECOND", F.coalesce(F.col("trip_seconds"), F.lit(0)), F.col(START))
 
 
-HOT_ROWS = 100_000
-
-
-def hot_days(df: DataFrame, entity: str, ts: str, hot_rows: int = HOT_ROWS) -> DataFrame | None:
-    """The (entity, day) pairs holding more than ``hot_rows`` rows, or None if there are none.
-
-    The pairs are counted once and kept in the shared checkpoint folder, so
-    every branch of the caller's plan reads the same small table.
-    """
-    hot = reliable_checkpoint(
-        df.groupBy(F.col(entity).alias("_hot_entity"), F.to_date(ts).alias("_hot_day"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > hot_rows)
-        .select("_hot_entity", "_hot_day", F.lit(True).alias("_hot"))
-    )
-    return None if hot.isEmpty() else broadcast_if_small(hot)
-
-
 def with_previous(
-    df: DataFrame, entity: str, carry, order=ORDER, prev: str = "prev", hot_rows: int = HOT_ROWS
+    df: DataFrame, entity: str, carry, order=ORDER, prev: str = "prev"
 ) -> DataFrame:
     """Add struct column ``prev``: the ``carry`` columns of the entity's previous row.
 
     Rows are ordered by ``order`` (its first column a timestamp) within each
     entity; the first row of an entity gets null. Skew-safe: see module notes.
     The output keeps the piece column ``_piece`` and a ``_first`` flag marking
-    each piece's first row. Finding hot pairs runs one small job when called.
+    each piece's first row.
     """
     ts = order[0]
     order_key = F.struct(*order)
-    hot = hot_days(df, entity, ts, hot_rows)
-    if hot is None:
-        d = df.withColumn("_piece", F.date_trunc("day", ts))
-    else:
-        on = (F.col(entity) == F.col("_hot_entity")) & (F.to_date(ts) == F.col("_hot_day"))
-        piece = F.when(F.col("_hot"), F.date_trunc("minute", ts)).otherwise(F.date_trunc("day", ts))
-        d = df.join(hot, on, "left").withColumn("_piece", piece).drop("_hot_entity", "_hot_day", "_hot")
-    d = d.withColumn("_self", F.struct(*carry))
+    d = df.withColumn("_piece", F.date_trunc("hour", ts)).withColumn("_self", F.struct(*carry))
     within = Window.partitionBy(entity, "_piece").orderBy(*order)
     whole_piece = Window.partitionBy(entity, "_piece")
     d = (
@@ -131,7 +102,7 @@ def active_taxis_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0, hot_rows: int = HOT_ROWS) -> DataFrame:
+def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0) -> DataFrame:
     """Split each cab's trips into shifts separated by breaks over ``max_break_hours``.
 
     A trip opens a shift if it is the cab's first or starts more than the
@@ -145,7 +116,7 @@ def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0, hot_rows: int =
     )
     # The sequence is read by several branches; a reliable checkpoint (in the
     # cluster's checkpoint folder) computes the de-duplicated trips once.
-    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish"], hot_rows=hot_rows)
+    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish"])
     opens = F.col("prev").isNull() | (F.col(START) > F.timestamp_add("SECOND", F.lit(brk), F.col("prev.finish")))
     seq = seq.withColumn("_open", F.when(opens, F.col(START)))
     running = Window.partitionBy("taxi_id", "_piece").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
@@ -163,7 +134,7 @@ def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0, hot_rows: int =
     )
 
 
-def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0, hot_rows: int = HOT_ROWS) -> DataFrame:
+def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0) -> DataFrame:
     """Empty moves from a cab's drop-off area to its next pickup area, per area pair.
 
     A move needs both areas present and a gap between the previous finish and
@@ -172,7 +143,7 @@ def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0, hot_rows: int =
     base = trips.filter(F.col("taxi_id").isNotNull() & F.col(START).isNotNull()).select(
         "taxi_id", "trip_id", START, "pickup_community_area", "dropoff_community_area", finish_time().alias("finish")
     )
-    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish", "dropoff_community_area"], hot_rows=hot_rows)
+    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish", "dropoff_community_area"])
     gap = F.timestamp_diff("SECOND", F.col("prev.finish"), F.col(START))
     moves = seq.select(
         F.col("prev.dropoff_community_area").alias("from_area"),

@@ -88,6 +88,8 @@ def area_flow_rank(
             previous = rank
             if change is not None and change < tol:
                 break
+    else:
+        raise RuntimeError(f"the flow rank still changes after {max_iter} steps")
     # The hub holds the teleport mass in transit; the areas' shares are the flow rank.
     areas = rank.filter(F.col("a") != F.lit(HUB))
     total = areas.agg(F.sum("r")).scalar()

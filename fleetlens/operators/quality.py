@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.timestamps import parse_trip_time
 from fleetlens.operators.ordering import sort_small
 from fleetlens.operators.ranks import quantiles_nearest_rank
-from fleetlens.sources.catalog import write_parquet
+from fleetlens.sources.catalog import write_version
 
 # Rule names, in the order they are checked.
 RULES = (
@@ -109,16 +109,12 @@ def validate_raw_trips(checked: DataFrame) -> DataFrame:
     return checked.select("trip_id", F.explode("broken_rules").alias("rule"))
 
 
-def quarantine_trips(checked: DataFrame, quarantine_path: str, valid_path: str | None = None) -> DataFrame:
-    """Write failing trips with their rule names to ``quarantine_path``; return the passing trips unchanged.
-
-    Given ``valid_path``, the passing trips are written there too.
-    """
-    write_parquet(checked.filter(F.size("broken_rules") > 0), quarantine_path)
-    valid = checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
-    if valid_path is not None:
-        write_parquet(valid, valid_path)
-    return valid
+def quarantine_trips(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store trips by whether they break a rule; return the failing ones, with their rule names, and the others unchanged."""
+    sorted_out = checked.withColumn("quarantined", F.size("broken_rules") > 0)
+    folder = write_version(sorted_out, path, ("quarantined",))
+    stored = checked.sparkSession.read.schema(sorted_out.schema).parquet(folder)
+    return stored.where("quarantined").drop("quarantined"), stored.where("not quarantined").drop("quarantined", "broken_rules")
 
 
 def quality_rule_summary(violations: DataFrame, trips: DataFrame) -> DataFrame:

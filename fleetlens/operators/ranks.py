@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 ACCURACY = 10_000
 FINAL_ROWS = 50_000
-MAX_ROUNDS = 8
 
 
 def nearest_rank(q: float, n: int) -> int:
@@ -35,9 +34,7 @@ def value_at_rank(values: DataFrame, col: str, rank: int, final_rows: int = FINA
     if rank < 1 or rank > m:
         return None
     k = rank
-    for _ in range(MAX_ROUNDS):
-        if m <= final_rows:
-            break
+    while m > final_rows:
         eps = 1.0 / ACCURACY
         q = k / m
         qs = [max(q - 2 * eps, 0.0), min(q + 2 * eps, 1.0)]
@@ -56,6 +53,12 @@ def value_at_rank(values: DataFrame, col: str, rank: int, final_rows: int = FINA
             continue
         if lo == hi:
             return lo
+        if inside == m:  # many equal values: take out the lowest one, so that every pass gets on
+            low = cand.filter(F.col("v") == lo).count()
+            if k <= low:
+                return lo
+            cand, m, k = cand.filter(F.col("v") > lo), m - low, k - low
+            continue
         cand, m, k = cand.filter(F.col("v").between(lo, hi)), inside, k - below
     return cand.orderBy("v").offset(k - 1).limit(1).first()["v"]
 

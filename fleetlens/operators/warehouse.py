@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from fleetlens.operators.cleaning import fill_unknown_areas, has_fact_keys, parse_timestamps
 from fleetlens.schema import FACT_COLUMNS, PROFILE_COLUMNS, RESOLVED_COLUMNS
-from fleetlens.sources.catalog import register_table, write_parquet
+from fleetlens.sources.catalog import complete_versions, register_table, write_version
 
 
 def _normalised(df: DataFrame, name: str) -> Column:
@@ -151,17 +151,25 @@ def write_warehouse(
         fact = fact.withColumn("trip_month", F.date_format("trip_start_timestamp", "yyyy-MM"))
         partition_by = ("trip_month",)
     jobs = [
-        (company_dim(raw), paths["company_dim"], ()),
-        (transaction_dim(raw), paths["transaction_dim"], ()),
-        (fact, paths["trip_fact"], partition_by),
+        ("company_dim", company_dim(raw), ()),
+        ("transaction_dim", transaction_dim(raw), ()),
+        ("trip_fact", fact, partition_by),
     ]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        for done in [pool.submit(write_parquet, df, path, parts) for df, path, parts in jobs]:
+        for done in [pool.submit(write_version, df, paths[name], parts) for name, df, parts in jobs]:
             done.result()
+    return stored_warehouse(spark, root, register)
+
+
+def stored_warehouse(spark: SparkSession, root: str, register: bool = True) -> Warehouse | None:
+    """The newest version of the three tables stored under ``root``; None if one is missing."""
+    found = {name: complete_versions(spark, os.path.join(root, name)) for name in TABLE_NAMES}
+    if not all(found.values()):
+        return None
     if register:
         for name in TABLE_NAMES:
-            register_table(spark, name, paths[name])
-    tables = {name: spark.read.parquet(p) for name, p in paths.items()}
+            register_table(spark, name, found[name][-1])
+    tables = {name: spark.read.parquet(versions[-1]) for name, versions in found.items()}
     return Warehouse(root, tables["company_dim"], tables["transaction_dim"], tables["trip_fact"])
 
 

@@ -3,14 +3,15 @@ session's shared storage root for anything a report writes."""
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.cleaning import distinct_trips, fact_trips
 from fleetlens.session import shared_root
+from fleetlens.sources.catalog import hadoop_path
 from fleetlens.sources.export import conform_raw
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, table_path
 
 
 def raw_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -28,12 +29,14 @@ def trips(spark: SparkSession, root: str, cols=None) -> DataFrame:
     return distinct_trips(raw_trips(spark, root), cols)
 
 
-def storage_root(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
+def storage_root(spark: SparkSession, root: str, table: str, *parts: str) -> str:
+    """Where a report keeps what it derives from ``table`` in the folder ``root``.
 
-    Reports that write tables put them here. The directory is read from the
-    session (``spark.checkpoint.dir`` or the context's checkpoint dir) and
-    must be set: a machine-local folder would not survive a lost executor.
+    The place is the same in every session that names the same shared folder. It
+    belongs to the first file of the table: files added later join it, while a
+    replaced table starts anew.
     """
-    base = shared_root(spark)
-    return os.path.join(base, "fleetlens", *parts)
+    fs, path = hadoop_path(spark, table_path(root, table))
+    files = sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path) if not s.getPath().getName().startswith("_"))
+    tag = hashlib.sha1(repr(files[:1]).encode()).hexdigest()[:12]
+    return "/".join([shared_root(spark), "fleetlens", tag, *parts])

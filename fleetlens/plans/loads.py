@@ -1,15 +1,12 @@
 """Load jobs: the star warehouse, partitioned fact storage and the API feed.
 
 These jobs write tables. Their output goes under the session's shared
-checkpoint folder (see ``storage_root``), in a folder named after the input
-folder, so a rerun on the same input replaces its earlier output.
+folder (see ``storage_root``). A rerun on the same input adds a new version, which
+later reads take; frames that read an older one stay valid.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,35 +14,31 @@ from fleetlens.operators import feed_merge, warehouse
 from fleetlens.operators.ordering import sort_small
 from fleetlens.operators.cleaning import distinct_trips
 from fleetlens.plans.context import raw_trips, storage_root
-from fleetlens.sources.catalog import register_table, scan_table, write_parquet
+from fleetlens.sources.catalog import register_table, scan_table, write_version
 from fleetlens.sources.feed import parse_feed_records
 from fleetlens.sources.tables import read_table
 
 
-def _out(spark: SparkSession, root: str, *parts: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return storage_root(spark, tag, *parts)
+def _out(spark: SparkSession, root: str, *parts: str, table: str = "taxi_trips") -> str:
+    return storage_root(spark, root, table, *parts)
 
 
 def build_company_dim(spark: SparkSession, root: str) -> DataFrame:
     """Write and register the company dimension; return it read back."""
-    path = _out(spark, root, "warehouse", "company_dim")
-    write_parquet(warehouse.company_dim(raw_trips(spark, root)), path)
-    return register_table(spark, "company_dim", path)
+    folder = write_version(warehouse.company_dim(raw_trips(spark, root)), _out(spark, root, "warehouse", "company_dim"))
+    return register_table(spark, "company_dim", folder)
 
 
 def build_transaction_dim(spark: SparkSession, root: str) -> DataFrame:
     """Write and register the payment-profile dimension; return it read back."""
-    path = _out(spark, root, "warehouse", "transaction_dim")
-    write_parquet(warehouse.transaction_dim(raw_trips(spark, root)), path)
-    return register_table(spark, "transaction_dim", path)
+    folder = write_version(warehouse.transaction_dim(raw_trips(spark, root)), _out(spark, root, "warehouse", "transaction_dim"))
+    return register_table(spark, "transaction_dim", folder)
 
 
 def build_trip_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Write and register the trip fact (keys hashed row by row, no lookup join)."""
-    path = _out(spark, root, "warehouse", "trip_fact")
-    write_parquet(warehouse.trip_fact(raw_trips(spark, root)), path)
-    return register_table(spark, "trip_fact", path)
+    """Write and register the trip fact, with the dimensions that resolve its keys."""
+    warehouse.build_warehouse(spark, raw_trips(spark, root), _out(spark, root, "warehouse"))
+    return scan_table(spark, "trip_fact")
 
 
 def build_trip_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -53,15 +46,21 @@ def build_trip_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.build_warehouse(spark, raw_trips(spark, root), _out(spark, root, "warehouse"))
 
 
+def _stored(spark: SparkSession, root: str) -> warehouse.Warehouse:
+    """The stored warehouse of the export, built first if there is none."""
+    folder = _out(spark, root, "warehouse")
+    return warehouse.stored_warehouse(spark, folder) or warehouse.write_warehouse(spark, raw_trips(spark, root), folder)
+
+
 def trip_details(spark: SparkSession, root: str) -> DataFrame:
     """Star join of the stored warehouse: fact trips with company and profile values."""
-    wh = warehouse.write_warehouse(spark, raw_trips(spark, root), _out(spark, root, "warehouse"))
+    wh = _stored(spark, root)
     return warehouse.trip_details(wh.fact, wh.company, wh.txn)
 
 
 def preview_trip_fact(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """First ``n`` rows of the registered trip fact."""
-    build_trip_fact(spark, root)
+    _stored(spark, root)
     return scan_table(spark, "trip_fact", n)
 
 
@@ -75,8 +74,8 @@ def write_trips_by_month(spark: SparkSession, root: str) -> DataFrame:
     fact = warehouse.trip_fact(raw_trips(spark, root)).withColumn(
         "trip_month", F.date_format("trip_start_timestamp", "yyyy-MM")
     )
-    write_parquet(fact, path, partition_by=("trip_month",))
-    stored = spark.read.schema(fact.schema).parquet(path)
+    folder = write_version(fact.hint("rebalance", "trip_month"), path, partition_by=("trip_month",))
+    stored = spark.read.schema(fact.schema).parquet(folder)
     return stored.groupBy("trip_month").agg(F.count(F.lit(1)).alias("trip_count")).transform(sort_small, 
         F.col("trip_month").asc_nulls_first()
     )
@@ -96,17 +95,13 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_api_trips(spark: SparkSession, root: str) -> DataFrame:
     """Type every valid feed record and store it; invalid bodies go to quarantine."""
-    typed, _ = feed_merge.load_api_feed(
-        _feed(spark, root), _out(spark, root, "api", "trips"), _out(spark, root, "api", "rejects")
-    )
+    typed, _ = feed_merge.load_api_feed(_feed(spark, root), _out(spark, root, "records", table="trip_feed"))
     return typed
 
 
 def api_record_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Feed records whose body is not a JSON object (the quarantine of the API load)."""
-    _, rejects = feed_merge.load_api_feed(
-        _feed(spark, root), _out(spark, root, "api", "trips"), _out(spark, root, "api", "rejects")
-    )
+    _, rejects = feed_merge.load_api_feed(_feed(spark, root), _out(spark, root, "records", table="trip_feed"))
     return rejects
 
 
@@ -123,5 +118,5 @@ def merge_feed_corrections(spark: SparkSession, root: str) -> DataFrame:
 def build_warehouse_from_api(spark: SparkSession, root: str) -> DataFrame:
     """The star warehouse from each trip's latest delivered feed version."""
     records = parse_feed_records(_feed(spark, root))
-    return feed_merge.build_warehouse_from_api(spark, records, _out(spark, root, "api_warehouse"))
+    return feed_merge.build_warehouse_from_api(spark, records, _out(spark, root, "warehouse", table="trip_feed"))
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import approx, cleaning, companies, congestion, demand, fleet, profiling, quality
 from fleetlens.operators.cleaning import format_timestamps, parse_timestamps
-from fleetlens.plans.context import facts, raw_trips, trips
+from fleetlens.plans.context import facts, raw_trips, storage_root, trips
+from fleetlens.schema import RAW_COLUMNS
 from fleetlens.sources.tables import read_table
 
 # Fact-trip profiling -------------------------------------------------------
@@ -353,19 +354,29 @@ def approx_heavy_routes(spark: SparkSession, root: str) -> DataFrame:
 # Quality -------------------------------------------------------------------------
 
 
-def validate_raw_trips(spark: SparkSession, root: str) -> DataFrame:
-    """(trip_id, rule) for every record rule a distinct trip breaks."""
-    checked = quality.rule_checks(
-        raw_trips(spark, root).select(*quality.RULE_INPUT_COLUMNS).distinct(),
+def _checked(spark: SparkSession, root: str, columns) -> DataFrame:
+    """Distinct trips with the names of the rules that they break."""
+    return quality.rule_checks(
+        raw_trips(spark, root).select(*columns).distinct(),
         read_table(spark, root, "community_areas"),
         read_table(spark, root, "census_tracts"),
     )
-    return quality.validate_raw_trips(checked)
+
+
+def validate_raw_trips(spark: SparkSession, root: str) -> DataFrame:
+    """(trip_id, rule) for every record rule a distinct trip breaks.
+
+    Failing trips go to a quarantine table with their rules, the others to a
+    table of valid trips, both with all columns.
+    """
+    failing, _ = quality.quarantine_trips(_checked(spark, root, RAW_COLUMNS), storage_root(spark, root, "taxi_trips", "checked"))
+    return quality.validate_raw_trips(failing)
 
 
 def quality_rule_summary(spark: SparkSession, root: str) -> DataFrame:
     """Violations and share of distinct trips per rule."""
-    return quality.quality_rule_summary(validate_raw_trips(spark, root), raw_trips(spark, root))
+    checked = _checked(spark, root, quality.RULE_INPUT_COLUMNS)
+    return quality.quality_rule_summary(quality.validate_raw_trips(checked), raw_trips(spark, root))
 
 
 def fare_per_mile_outliers(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,6 @@ resumes from its checkpoint: already consumed records are not read twice.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans.context import storage_root
@@ -20,9 +17,8 @@ from fleetlens.streaming import feed_stream as fs
 
 
 def _where(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    base = storage_root(spark, tag, "streams", job)
-    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    base = storage_root(spark, root, "trip_feed", "streams", job)
+    return f"{base}/table", f"{base}/checkpoint"
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,3 +35,30 @@ def scan_table(spark: SparkSession, name: str, limit: int | None = None) -> Data
     """Read a registered table whole, or its first ``limit`` rows as a preview."""
     df = spark.table(name)
     return df.limit(limit) if limit is not None else df
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path itself, as Spark's own readers see them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def write_version(df: DataFrame, path: str, partition_by=()) -> str:
+    """Write ``df`` as the new version of the table kept under ``path``; return the version's folder.
+
+    Versions lie side by side, so frames that still read an older one stay
+    valid, and a failed write leaves the current version as it was. Old versions
+    are for the owner of the folder to remove.
+    """
+    folder = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return write_parquet(df, folder, partition_by)
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all complete versions under ``path``, oldest first."""
+    fs, p = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    done = [n for n in names if n.startswith("version-") and fs.exists(hadoop_path(spark, f"{path}/{n}/_SUCCESS")[1])]
+    return [f"{path}/{n}" for n in sorted(done)]

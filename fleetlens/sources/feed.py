@@ -34,19 +34,21 @@ from fleetlens.schema import API_TRIP_COLUMNS, RAW_SCHEMA, TIME_COLUMNS
 TYPED_COLUMNS = ("feed_seq", "fetched_at", *API_TRIP_COLUMNS)
 
 
-def _variant() -> Column:
-    return F.try_parse_json(F.col("body"))
+def _elements(body: Column) -> Column:
+    """The text as the elements of a JSON array, so that anything after the first value shows."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
 
-def _is_object(parsed: Column) -> Column:
-    """The body parsed as JSON and its top level is an object."""
-    return F.ltrim(F.col("body")).startswith("{") & parsed.isNotNull()
+def _is_object(body: Column, elements: Column) -> Column:
+    """The text is one JSON object, with white space around it at most."""
+    alone = F.try_variant_get(elements, "$[1]", "variant").isNull()
+    return F.coalesce(body.rlike(r"^\s*\{") & elements.isNotNull() & alone, F.lit(False))
 
 
-def _field(name: str, dtype: T.DataType, variant: str = "_v") -> Column:
+def _field(name: str, dtype: T.DataType) -> Column:
     if name in TIME_COLUMNS:
-        return parse_trip_time(F.expr(f"try_variant_get({variant}, '$.{name}', 'string')"))
-    return F.expr(f"try_variant_get({variant}, '$.{name}', '{dtype.simpleString()}')")
+        return parse_trip_time(F.try_variant_get(F.col("_v"), f"$[0].{name}", "string"))
+    return F.try_variant_get(F.col("_v"), f"$[0].{name}", dtype.simpleString())
 
 
 # Typed trip fields an API record carries, by key name.
@@ -63,8 +65,8 @@ def parse_json_records(df: DataFrame, col: str = "body", schema: T.StructType =
     numbers both convert; unknown keys are ignored; trip-time fields are
     parsed as wall-clock time. ``keep`` lists input columns to carry along.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(col)))
-    parsed = parsed.filter(F.ltrim(F.col(col)).startswith("{") & F.col("_v").isNotNull())
+    parsed = df.withColumn("_v", _elements(F.col(col)))
+    parsed = parsed.filter(_is_object(F.col(col), F.col("_v")))
     return parsed.select(*keep, *[_field(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -83,12 +85,21 @@ def parse_feed_records(feed: DataFrame) -> DataFrame:
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """Feed records whose body is not a JSON object, with the raw text unchanged."""
     return (
-        feed.withColumn("_v", _variant())
-        .filter(~F.coalesce(_is_object(F.col("_v")), F.lit(False)))
+        feed.withColumn("_v", _elements(F.col("body")))
+        .filter(~_is_object(F.col("body"), F.col("_v")))
         .select("feed_seq", "page_offset", "body")
     )
 
 
+def typed_or_rejected(feed: DataFrame) -> DataFrame:
+    """Every feed record once: typed, or with its raw text where ``rejected`` is true."""
+    parsed = feed.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")).withColumn("_v", _elements(F.col("body")))
+    parsed = parsed.withColumn("rejected", ~_is_object(F.col("body"), F.col("_v")))
+    typed = [F.when(~F.col("rejected"), _field(f.name, f.dataType)).alias(f.name) for f in API_RECORD_SCHEMA.fields]
+    body = F.when(F.col("rejected"), F.col("body")).alias("body")
+    return parsed.select("feed_seq", "fetched_at", *typed, "page_offset", body, "rejected")
+
+
 def latest_versions(records: DataFrame, key: str = "trip_id") -> DataFrame:
     """The latest record per trip (greatest fetched_at, then greatest feed_seq) and its version count.
 

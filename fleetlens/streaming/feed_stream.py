@@ -58,29 +58,10 @@ LATEST_COLUMNS = (
     "company",
 )
 
-LATENESS = "7 days"
 LATENESS_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def as_instant(ntz: Column) -> Column:
-    """Wall-clock time -> TIMESTAMP instant with the same reading in UTC (no zone rules applied).
-
-    Watermarks need instants; this mapping keeps hour windows aligned to the
-    wall clock whatever the session time zone is.
-    """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """Inverse of ``as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of delivered feed records from the Parquet files at ``path`` (a folder or glob)."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -149,81 +130,72 @@ def read_ingested(spark: SparkSession, trips_table: str) -> DataFrame:
 # --- latest version per trip ---------------------------------------------------
 
 
-def latest_per_trip_stream(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: each trip's latest record and its number of versions.
-
-    The state store keeps one row per trip; the checkpoint carries it over
-    restarts. Order of arrival does not matter: the latest version is the
-    greatest (fetched_at, feed_seq), so an out-of-order record never wins.
-    """
-    typed = parse_feed_records(stream)
-    return typed.groupBy("trip_id").agg(
+def latest_in_batch(records: DataFrame) -> DataFrame:
+    """Each trip's latest record (greatest fetched_at, then feed_seq) and its number of versions."""
+    return records.groupBy("trip_id").agg(
         F.max_by(F.struct(*LATEST_COLUMNS), F.struct("fetched_at", "feed_seq")).alias("r"),
         F.count(F.lit(1)).alias("versions"),
     ).select("trip_id", "r.feed_seq", "r.fetched_at", "versions", *[f"r.{c}" for c in LATEST_COLUMNS[2:]])
 
 
 def start_feed_latest(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert each micro-batch's changed trips into ``table`` (keyed by trip_id)."""
+    """Log each micro-batch's latest record and count per trip; the stream itself keeps no state."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table, batch_id)
+        _write_batch(latest_in_batch(parse_feed_records(batch)), table, batch_id)
 
-    query = latest_per_trip_stream(stream).writeStream.outputMode("update").foreachBatch(write)
-    return _run(query, checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """Current row per trip: the row from the newest batch that touched the trip."""
+    """Current row per trip, folded from the batches; order of arrival does not matter."""
     log = _read_log(spark, table)
-    cols = ["feed_seq", "fetched_at", "versions", *LATEST_COLUMNS[2:]]
-    return log.groupBy("trip_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select(
-        "trip_id", *[f"r.{c}" for c in cols]
+    if log is None:
+        log = latest_in_batch(parse_feed_records(spark.createDataFrame([], FEED_SCHEMA)))
+    cols = ["feed_seq", "fetched_at", *LATEST_COLUMNS[2:]]
+    latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "feed_seq")).alias("r")
+    return log.groupBy("trip_id").agg(latest, F.sum("versions").alias("versions")).select(
+        "trip_id", "r.feed_seq", "r.fetched_at", "versions", *[f"r.{c}" for c in LATEST_COLUMNS[2:]]
     )
 
 
 # --- hourly pickups with late data -------------------------------------------------
 
 
-def hourly_area_pickups_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming count of distinct trips per (start hour window, pickup area).
+def first_on_time(records: DataFrame) -> DataFrame:
+    """The on-time record with the least ``feed_seq`` of each trip: its start and pickup area.
 
-    Records delivered more than the lateness bound after their trip started
-    are left to ``late_records_stream``. A trip counts once, from its first
-    on-time delivery; the watermark (latest start seen minus the bound) lets
-    Spark drop deduplication and window state that can no longer change.
+    A record is on time up to seven days after the trip's start.
     """
-    typed = parse_feed_records(stream)
-    on_time = typed.filter(
-        F.col("trip_start_timestamp").isNotNull() & (_lateness_micros() <= LATENESS_MICROS)
-    ).withColumn("event_time", as_instant(F.col("trip_start_timestamp")))
-    return (
-        on_time.withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["trip_id"])
-        .groupBy(F.window("event_time", "1 hour"), "pickup_community_area")
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select(as_wall_clock(F.col("window.start")).alias("window_start"), "pickup_community_area", "trips")
-    )
+    on_time = records.filter(F.col("trip_start_timestamp").isNotNull() & (_lateness_micros() <= LATENESS_MICROS))
+    first = F.min_by(F.struct("feed_seq", "trip_start_timestamp", "pickup_community_area"), "feed_seq")
+    return on_time.groupBy("trip_id").agg(first.alias("r")).select("trip_id", "r.*")
 
 
 def start_hourly_area_pickups(
     stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the hourly pickup counts in ``table``; each batch logs the windows it changed."""
+    """Log each micro-batch's first on-time record per trip.
+
+    The stream keeps no state, so no watermark can drop a record: a start in
+    the future makes nothing else late, and batch limits change nothing.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table, batch_id)
+        _write_batch(first_on_time(parse_feed_records(batch)), table, batch_id)
 
-    query = hourly_area_pickups_stream(stream).writeStream.outputMode("update").foreachBatch(write)
-    return _run(query, checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_hourly_area_pickups(spark: SparkSession, table: str) -> DataFrame:
-    """Current count per (window_start, pickup area): the value from the newest batch."""
+    """Distinct trips per (start hour, pickup area), folded from the batches."""
     log = _read_log(spark, table)
-    return log.groupBy("window_start", "pickup_community_area").agg(
-        F.max_by("trips", "batch_id").alias("trips")
-    )
+    if log is None:
+        log = first_on_time(parse_feed_records(spark.createDataFrame([], FEED_SCHEMA)))
+    first = F.min_by(F.struct("trip_start_timestamp", "pickup_community_area"), "feed_seq").alias("r")
+    hour = F.date_trunc("hour", "r.trip_start_timestamp").cast("timestamp_ntz").alias("window_start")
+    cells = log.groupBy("trip_id").agg(first).groupBy(hour, F.col("r.pickup_community_area").alias("pickup_community_area"))
+    return cells.agg(F.count(F.lit(1)).alias("trips"))
 
 
 # --- late records ------------------------------------------------------------------

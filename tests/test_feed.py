@@ -96,29 +96,26 @@ def test_merge_is_idempotent_and_ignores_older_records(spark, feed):
     assert after_old["a"].feed_seq == 1
 
 
-def test_merge_rewrites_only_touched_months(spark, feed):
+def test_merge_keeps_stored_files_and_adds_new_export_trips(spark, feed):
     records = parse_feed_records(feed)
     root = tempfile.mkdtemp(prefix="store-")
-    export = spark.createDataFrame(
-        [("a", "X", dt.datetime(2024, 5, 1, 8, 0), 600, 9.0, "Cash", "A"),
-         ("z", "X", dt.datetime(2024, 7, 2, 8, 0), 60, 4.0, "Cash", "A")],
-        "trip_id string, taxi_id string, trip_start_timestamp timestamp_ntz, trip_seconds int, fare double, "
-        "payment_type string, company string",
-    )
-    for c in feed_merge.STORE_COLUMNS:
-        if c not in export.columns:
-            kind = {"trip_end_timestamp": "timestamp_ntz", "trip_miles": "double", "pickup_community_area": "int",
-                    "dropoff_community_area": "int"}.get(c, "double")
-            export = export.withColumn(c, F.lit(None).cast(kind))
-    feed_merge.merge_into_store(spark, root, records, feed_merge.store_from_export(export))
-    july = os.path.join(root, "store_month=2024-07")
-    before = {f: os.path.getmtime(os.path.join(july, f)) for f in os.listdir(july)}
-    feed_merge.merge_into_store(spark, root, records)
-    after = {f: os.path.getmtime(os.path.join(july, f)) for f in os.listdir(july)}
-    assert before == after
-    rows = {r.trip_id: r for r in feed_merge.read_store(spark, root).collect()}
-    assert rows["z"].store_month == "2024-07" and rows["a"].store_month == "2024-05"
-    assert rows["b"].store_month is None and rows["a"].source == "feed"
+    rows = [("a", "export"), ("z", "export"), ("new", "export")]
+    export = spark.createDataFrame(rows, "trip_id string, source string")
+    for field in feed_merge.store_schema().fields[2:]:
+        export = export.withColumn(field.name, F.lit(None).cast(field.dataType))
+    first = feed_merge.merge_into_store(spark, root, records, export.where("trip_id != 'new'"))
+    files = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
+    again = feed_merge.merge_into_store(spark, root, records, export)
+    assert all(os.path.getmtime(f) == t for f, t in files.items())
+    assert {r.trip_id: r.source for r in first.collect()} == {"a": "feed", "b": "feed", "z": "export"}
+    assert {r.trip_id: r.source for r in again.collect()} == {"a": "feed", "b": "feed", "z": "export", "new": "export"}
+
+
+def test_body_must_be_one_object(spark):
+    # Bodies made up for the test: text after the object, two objects, white space around one.
+    bodies = ['{"trip_id": "x"} y', '{"trip_id": "x"}{"trip_id": "y"}', '{"trip_id": "x"}, {}', '\n\t {"trip_id": "ok"} \n', "[]", "3", "", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r.trip_id for r in parse_json_records(df).collect()] == ["ok"]
 
 
 def test_generic_json_records_with_own_schema(spark):

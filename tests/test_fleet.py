@@ -36,11 +36,9 @@ def _pandas_trips(trips):
     return df.sort_values(["taxi_id", "trip_start_timestamp", "trip_id"])
 
 
-import pytest
 
 
-@pytest.mark.parametrize("hot_rows", [100_000, 1])
-def test_shifts_match_plain_version(spark, hot_rows):
+def test_shifts_match_plain_version(spark):
     trips = distinct_trips(raw_frame(spark, ROWS))
     df = _pandas_trips(trips)
     want = []
@@ -55,13 +53,12 @@ def test_shifts_match_plain_version(spark, hot_rows):
             shift[3] += 1
             shift[4] += 0.0 if pd.isna(r.trip_total) else r.trip_total
             prev_finish = r.finish
-    got = fleet.taxi_shifts(trips, hot_rows=hot_rows).collect()
+    got = fleet.taxi_shifts(trips).collect()
     norm = lambda rows: sorted((r[0], pd.Timestamp(r[1]), pd.Timestamp(r[2]), r[3], round(r[4], 6)) for r in rows)
     assert norm(got) == norm(want)
 
 
-@pytest.mark.parametrize("hot_rows", [100_000, 1])
-def test_deadhead_matches_plain_version(spark, hot_rows):
+def test_deadhead_matches_plain_version(spark):
     trips = distinct_trips(raw_frame(spark, ROWS))
     df = _pandas_trips(trips)
     moves = {}
@@ -72,18 +69,17 @@ def test_deadhead_matches_plain_version(spark, hot_rows):
             if pd.notna(prev.dropoff_community_area) and pd.notna(nxt.pickup_community_area) and 0 <= gap <= 7200:
                 key = (int(prev.dropoff_community_area), int(nxt.pickup_community_area))
                 moves.setdefault(key, []).append(gap / 60)
-    got = {(r.from_area, r.to_area): (r.moves, r.avg_gap_minutes) for r in fleet.deadhead_flows(trips, hot_rows=hot_rows).collect()}
+    got = {(r.from_area, r.to_area): (r.moves, r.avg_gap_minutes) for r in fleet.deadhead_flows(trips).collect()}
     want = {k: (len(v), sum(v) / len(v)) for k, v in moves.items()}
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9
 
 
-@pytest.mark.parametrize("hot_rows", [100_000, 1])
-def test_previous_trip_crosses_empty_days(spark, hot_rows):
+def test_previous_trip_crosses_empty_days(spark):
     trips = distinct_trips(raw_frame(spark, ROWS)).filter("taxi_id = 'T1'")
     base = trips.select("taxi_id", "trip_id", "trip_start_timestamp", fleet.finish_time().alias("finish"))
-    rows = fleet.with_previous(base, "taxi_id", ["finish"], hot_rows=hot_rows).collect()
+    rows = fleet.with_previous(base, "taxi_id", ["finish"]).collect()
     prev = {r.trip_id: (r.prev.finish if r.prev else None) for r in rows}
     assert prev["a1"] is None
     assert prev["a3"] == dt.datetime(2024, 1, 2, 0, 0)  # from the previous day's last trip

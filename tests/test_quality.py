@@ -83,7 +83,7 @@ def test_rules_on_crafted_rows(spark):
     assert got["x"] == {"tract_area_mismatch"}
     assert got["y"] == {"tract_area_mismatch"}
     assert got["z"] == {"tract_area_mismatch"}
-    valid = quality.quarantine_trips(checked, spark.conf.get("spark.checkpoint.dir") + "/q-test")
+    failing, valid = quality.quarantine_trips(checked, spark.conf.get("spark.checkpoint.dir") + "/q-test")
     assert [r.trip_id for r in valid.collect()] == ["ok"]
 
 

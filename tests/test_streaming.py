@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -95,3 +97,26 @@ def test_latest_ignores_records_arriving_out_of_order(spark, feed):
     }
     got = {r.trip_id: (r.feed_seq, r.versions) for r in fs.read_latest(spark, table).collect()}
     assert got == want
+
+
+def deliveries(spark, folder, page, rows):
+    """Land made-up records (feed_seq, trip, start, fetched, area) as one page."""
+    data = [(n, dt.datetime.fromisoformat(got), 0, json.dumps({"trip_id": t, "trip_start_timestamp": start, "pickup_community_area": str(a)})) for n, t, start, got, a in rows]
+    df = spark.createDataFrame(data, "feed_seq long, fetched_at timestamp, page_offset long, body string")
+    df.coalesce(1).write.parquet(os.path.join(folder, f"page={page:08d}"))
+
+
+def test_future_start_makes_no_other_trip_late_and_least_sequence_wins(spark):
+    land, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    table, ckpt = os.path.join(out, "t"), os.path.join(out, "c")
+    deliveries(spark, land, 1, [(1, "future", "2025-06-01T10:00:00", "2024-05-01T12:00:00", 1)])
+    deliveries(spark, land, 2, [(3, "b", "2024-05-01T10:15:00", "2024-05-01T13:00:00", 32), (2, "b", "2024-05-01T10:15:00", "2024-05-01T13:00:00", 8), (4, "c", "2024-05-01T10:30:00", "2024-05-01T13:00:00", 8)])
+    deliveries(spark, land, 3, [(5, "b", "2024-05-01T10:15:00", "2024-05-02T13:00:00", 9)])
+    fs.start_hourly_area_pickups(fs.feed_stream(spark, _glob(land), 1), table, ckpt).awaitTermination()
+    got = {(str(r.window_start), r.pickup_community_area): r.trips for r in fs.read_hourly_area_pickups(spark, table).collect()}
+    assert got == {("2025-06-01 10:00:00", 1): 1, ("2024-05-01 10:00:00", 8): 2}
+
+
+def test_reading_before_any_batch_gives_no_rows(spark):
+    nowhere = os.path.join(tempfile.mkdtemp(prefix="out-"), "none")
+    assert fs.read_hourly_area_pickups(spark, nowhere).count() == fs.read_latest(spark, nowhere).count() == 0

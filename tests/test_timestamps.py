@@ -51,7 +51,16 @@ def test_parse_ignores_session_time_zone(spark):
     assert row.h == 2
 
 
-def test_format_round_trip(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago"])
+def test_format_round_trip(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        check_round_trip(spark)
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+
+
+def check_round_trip(spark):
     texts = [s for s, want in CASES if want is not None and "/" in s]
     df = spark.createDataFrame([(s,) for s in texts], "s string")
     back = df.select(format_trip_time(parse_trip_time("s")).alias("f")).collect()
