@@ -130,7 +130,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     """
     docs = docs.drop("lang_pred", "score")
     names = [*prototypes]
-    table = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), -1)
+    table = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
     schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

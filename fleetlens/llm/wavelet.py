@@ -24,7 +24,7 @@ from fleetlens.llm.words import ranges, text_chunks
 
 MAGIC = b"FLWM0001"
 BLOCK_WORDS = 8
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 20
 
 
 class WaveletMatrix:
@@ -41,9 +41,9 @@ class WaveletMatrix:
         words = (n // (64 * BLOCK_WORDS) + 1) * BLOCK_WORDS
         planes = np.zeros((bits, words), np.uint64)
         for level in range(bits):
-            bit = (values >> (bits - 1 - level) & 1).astype(bool)
+            bit = (values & values.dtype.type(1 << (bits - 1 - level))) != 0
             planes[level].view(np.uint8)[: (n + 7) // 8] = np.packbits(bit, bitorder="little")
-            values = np.concatenate([values[~bit], values[bit]])
+            values = np.concatenate([values.take(np.flatnonzero(~bit)), values.take(np.flatnonzero(bit))])
         counts = np.bitwise_count(planes).reshape(bits, -1, BLOCK_WORDS).sum(2, dtype=np.uint64)
         return cls(n, planes, np.concatenate([np.zeros((bits, 1), np.uint64), np.cumsum(counts, 1, np.uint64)], 1))
 
