@@ -31,7 +31,7 @@ from fleetlens.session import reliable_checkpoint
 
 WIDTH = 5
 SMALL = 16  # sets below this size have a part for each shingle
-COMMON_PARTS = 1 << 20
+COMMON_PARTS = 1 << 18
 WINDOW_KEYS = 4_000_000
 BLOCK = 1024
 LARGE = 64  # members of a part from which the nearest are compared before all
@@ -192,11 +192,12 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     parts = texts.select("text").mapInArrow(kept_parts, "key long, node long, band int")
     ordered = parts.repartition(F.col("key")).sortWithinPartitions("key", "node")
     members = reliable_checkpoint(ordered.mapInArrow(shared, "key long, node long, band int"))
+    common.destroy()  # nothing is computed from it again
     large = members.groupBy("key").count().where(F.col("count") > LARGE).select("key")
     in_large = reliable_checkpoint(members.join(large, "key", "left_semi"))
     links = verified(close_pairs(pivot_pairs(members), known), texts, known)
     groups = connect(links)
-    for found_in, nearest in ((in_large, True), (in_large, True), (in_large, True), (members, False)):
+    for found_in, nearest in ((in_large, True), (in_large, True), (members, False)):
         pairs = across_groups(open_members(found_in, groups), known, nearest)
         links = links.union(verified(pairs, texts, known))
         groups = connect(links)
@@ -341,5 +342,6 @@ def verified(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
 
     found = texts.mapInArrow(possible, texts.schema).join(owners, "id").select("node", "text").mapInArrow(check_node, "node long, text string").dropDuplicates(["node"])
     found = reliable_checkpoint(found)
+    bits.destroy()  # nothing is computed from it again
     laid = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
     return reliable_checkpoint(laid.mapInArrow(measure, "a long, b long"))
