@@ -157,3 +157,31 @@ def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0) -> DataFrame:
     return moves.groupBy("from_area", "to_area").agg(
         F.count(F.lit(1)).alias("moves"), (F.avg("gap") / 60.0).alias("avg_gap_minutes")
     )
+
+
+def overlapping_taxi_trips(trips: DataFrame, slack_seconds: int = 900) -> DataFrame:
+    """Trips that ran at the same time as other trips of their cab for more than ``slack_seconds``.
+
+    No pairs are formed. Of the cab's trips that start before this one ends, all
+    conflict with it but those that had ended when it started (both ends taken
+    ``slack_seconds`` early), so two running counts give each trip's conflicts.
+    The counts run within a cab's clock hours and are carried from hour to hour.
+    """
+    timed = trips.where(F.col("taxi_id").isNotNull() & F.col(START).isNotNull() & (F.col("trip_seconds") > slack_seconds))
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(START))
+    kept = timed.select("trip_id", "taxi_id", START, "trip_seconds", second.alias("from"))
+    ends = F.col("from") + F.col("trip_seconds") - slack_seconds
+    points = F.explode(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("starts")), F.struct(ends.alias("at"), F.lit(0).alias("starts"))))
+    # Read twice: for the totals of the hours, and for the trips.
+    events = reliable_checkpoint(kept.select("*", points.alias("p")).select("trip_id", "taxi_id", START, "trip_seconds", "p.*"))
+    events = events.withColumn("hour", F.floor(F.col("at") / 3600))
+    earlier = Window.partitionBy("taxi_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy("taxi_id", "hour").agg(F.sum("starts").alias("s"), F.sum(1 - F.col("starts")).alias("e"))
+    hours = hours.select("taxi_id", "hour", F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("s"), F.coalesce(F.sum("e").over(earlier), F.lit(0)).alias("e"))
+    within = Window.partitionBy("taxi_id", "hour").orderBy("at")
+    started = F.coalesce(F.sum("starts").over(within.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ended = F.sum(1 - F.col("starts")).over(within.rangeBetween(Window.unboundedPreceding, 0))
+    counted = events.withColumns({"started": started, "ended": ended}).join(hours, ["taxi_id", "hour"])
+    part = F.when(F.col("starts") == 0, F.col("s") + F.col("started")).otherwise(-F.col("e") - F.col("ended"))
+    found = counted.groupBy("trip_id", "taxi_id", START, "trip_seconds").agg((F.sum(part) - 1).alias("conflicts"))
+    return found.where("conflicts > 0")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import feed_merge, warehouse
+from fleetlens.operators import feed_merge, paged_loads, versions, warehouse
 from fleetlens.operators.ordering import sort_small
 from fleetlens.operators.cleaning import distinct_trips
 from fleetlens.plans.context import raw_trips, storage_root
@@ -120,3 +120,17 @@ def build_warehouse_from_api(spark: SparkSession, root: str) -> DataFrame:
     records = parse_feed_records(_feed(spark, root))
     return feed_merge.build_warehouse_from_api(spark, records, _out(spark, root, "warehouse", table="trip_feed"))
 
+
+def load_paged_api(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per trip from the complete loads among the recorded API responses.
+
+    Failed responses and incomplete loads are stored beside the trips.
+    """
+    folder = _out(spark, root, "paged_loads", table="api_pages")
+    return paged_loads.load_pages(spark, read_table(spark, root, "api_pages"), folder).trips
+
+
+def trip_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return every version of each trip in the feed, with the columns each correction changed."""
+    history = versions.trip_version_history(parse_feed_records(_feed(spark, root)))
+    return spark.read.parquet(write_version(history, _out(spark, root, "trip_versions", table="trip_feed")))

@@ -404,3 +404,8 @@ def format_trip_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return format_timestamps(facts(spark, root)).select(
         "trip_start_timestamp", "trip_end_timestamp", "formatted_timestamp", "formatted_end_timestamp"
     )
+
+
+def overlapping_taxi_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that their cab cannot have driven, being on another trip for over 15 minutes of them."""
+    return fleet.overlapping_taxi_trips(trips(spark, root, ["taxi_id", "trip_start_timestamp", "trip_seconds"]))

@@ -45,10 +45,10 @@ def _is_object(body: Column, elements: Column) -> Column:
     return F.coalesce(body.rlike(r"^\s*\{") & elements.isNotNull() & alone, F.lit(False))
 
 
-def _field(name: str, dtype: T.DataType) -> Column:
+def _field(name: str, dtype: T.DataType, record: str = "_v", at: str = "$[0]") -> Column:
     if name in TIME_COLUMNS:
-        return parse_trip_time(F.try_variant_get(F.col("_v"), f"$[0].{name}", "string"))
-    return F.try_variant_get(F.col("_v"), f"$[0].{name}", dtype.simpleString())
+        return parse_trip_time(F.try_variant_get(F.col(record), f"{at}.{name}", "string"))
+    return F.try_variant_get(F.col(record), f"{at}.{name}", dtype.simpleString())
 
 
 # Typed trip fields an API record carries, by key name.
@@ -100,6 +100,20 @@ def typed_or_rejected(feed: DataFrame) -> DataFrame:
     return parsed.select("feed_seq", "fetched_at", *typed, "page_offset", body, "rejected")
 
 
+def page_records(response: Column) -> Column:
+    """The records of a response that is one JSON array of objects alone; null for any other text."""
+    elements = _elements(response)
+    records = F.try_variant_get(elements, "$[0]", "array<variant>")
+    alone = F.try_variant_get(elements, "$[1]", "variant").isNull()
+    objects = F.forall(records, lambda r: F.coalesce(F.schema_of_variant(r).startswith("OBJECT"), F.lit(False)))
+    return F.when(response.rlike(r"^\s*\[") & alone & objects, records)
+
+
+def typed_fields(record: str) -> list[Column]:
+    """The typed trip columns of one record held in a VARIANT column."""
+    return [_field(f.name, f.dataType, record, "$").alias(f.name) for f in API_RECORD_SCHEMA.fields]
+
+
 def latest_versions(records: DataFrame, key: str = "trip_id") -> DataFrame:
     """The latest record per trip (greatest fetched_at, then greatest feed_seq) and its version count.
 

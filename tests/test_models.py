@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import models, network
 from fleetlens.plans import learning
 from fleetlens.plans.context import facts, trips
+from tests.conftest import data_dir
 
 
 def _band(m):
@@ -75,3 +77,19 @@ def test_hotspots_cover_all_pickups(spark, sf001):
     hs = learning.pickup_hotspot_clusters(spark, sf001).collect()
     assert len(hs) == 20
     assert abs(sum(r.pickup_share for r in hs) - 1.0) < 1e-9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_expected_pickups_match_demand(spark, scale):
+    """Their sum is close to the month's trips, and cells beat the mean of the last eight weeks."""
+    root = data_dir(scale)
+    got = learning.expected_pickups_area_hour(spark, root).toPandas()
+    assert len(got) == 77 * 744 and (got.expected_trips >= 0).all()
+    total = got.actual_trips.sum()
+    assert abs(got.expected_trips.sum() - total) <= 0.1 * total + 3 * total**0.5
+    past = facts(spark, root).where("trip_start_timestamp >= '2024-10-06' and trip_start_timestamp < '2024-12-01'")
+    means = past.groupBy("pickup_community_area", F.dayofweek("trip_start_timestamp").alias("d"), F.hour("trip_start_timestamp").alias("h")).count().toPandas()
+    got["d"], got["h"] = (got.hour_start.dt.dayofweek + 1) % 7 + 1, got.hour_start.dt.hour
+    both = got.merge(means, "left", ["pickup_community_area", "d", "h"]).fillna({"count": 0})
+    error = ((both.expected_trips - both.actual_trips) ** 2).mean()
+    assert error <= 0.95 * ((both["count"] / 8 - both.actual_trips) ** 2).mean()
