@@ -111,9 +111,8 @@ def common_parts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def connect(links: DataFrame) -> DataFrame:
     """``node`` and ``group`` (its smallest node) for the groups that ``links`` (a, b) join."""
     both = reliable_checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
-    groups = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("group"))
+    groups = reliable_checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("group")))
     while True:
-        groups = reliable_checkpoint(groups)
         near = both.join(groups.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("group").alias("near"))
         lower = groups.join(near, "node").select("node", "group", F.least("group", "near").alias("new"))
         # A group's own smallest node may have moved on by now: follow it.
@@ -195,12 +194,13 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     common.destroy()  # nothing is computed from it again
     large = members.groupBy("key").count().where(F.col("count") > LARGE).select("key")
     in_large = reliable_checkpoint(members.join(large, "key", "left_semi"))
-    links = verified(close_pairs(pivot_pairs(members), known), texts, known)
-    groups = connect(links)
+    groups = connect(verified(reliable_checkpoint(close_pairs(pivot_pairs(members), known)), texts, known))
     for found_in, nearest in ((in_large, True), (in_large, True), (members, False)):
-        pairs = across_groups(open_members(found_in, groups), known, nearest)
-        links = links.union(verified(pairs, texts, known))
-        groups = connect(links)
+        pairs = reliable_checkpoint(across_groups(open_members(found_in, groups), known, nearest))
+        if not pairs.isEmpty():
+            links = verified(pairs, texts, known)
+            if not links.isEmpty():
+                groups = connect(links.union(groups.where("node != group").toDF("a", "b")))
     named = known.select("id", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = named.where("node is not null").groupBy("group").agg(F.min("id").alias("component_id"))
     out = named.join(least, "group", "left").withColumn("component_id", F.coalesce("component_id", "id"))
@@ -307,8 +307,7 @@ def across_groups(members: DataFrame, known: DataFrame, nearest: bool) -> DataFr
 
 
 def verified(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose shingle sets really have a similarity of 3/4 or more."""
-    pairs = reliable_checkpoint(pairs)
+    """The pairs (a, b) of nodes whose shingle sets really have a similarity of 3/4 or more; ``pairs`` is read three times."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     owners = reliable_checkpoint(known.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id")))
     bits = texts.sparkSession.sparkContext.broadcast(bit_filter(owners, "id"))
