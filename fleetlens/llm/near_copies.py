@@ -17,17 +17,18 @@ that, all nodes are compared that share a part and are still in different groups
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.filters import bit_filter, may_hold
 from fleetlens.llm.words import Powers, find_words, mix, text_chunks, window_hashes
-from fleetlens.session import reliable_checkpoint
+from fleetlens.session import new_folder, reliable_checkpoint
 
 WIDTH = 5
 SMALL = 16  # sets below this size have a part for each shingle
@@ -108,6 +109,12 @@ def common_parts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], n[order]
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now: it does so once their plans are collected."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``node`` and ``group`` (its smallest node) for the groups that ``links`` (a, b) join."""
     both = reliable_checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
@@ -192,13 +199,16 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ordered = parts.repartition(F.col("key")).sortWithinPartitions("key", "node")
     members = reliable_checkpoint(ordered.mapInArrow(shared, "key long, node long, band int"))
     common.destroy()  # nothing is computed from it again
+    free_shuffles(spark)
     large = members.groupBy("key").count().where(F.col("count") > LARGE).select("key")
     in_large = reliable_checkpoint(members.join(large, "key", "left_semi"))
     groups = connect(verified(reliable_checkpoint(close_pairs(pivot_pairs(members), known)), texts, known))
+    free_shuffles(spark)
     for found_in, nearest in ((in_large, True), (in_large, True), (members, False)):
         pairs = reliable_checkpoint(across_groups(open_members(found_in, groups), known, nearest))
         if not pairs.isEmpty():
             links = verified(pairs, texts, known)
+            free_shuffles(spark)
             if not links.isEmpty():
                 groups = connect(links.union(groups.where("node != group").toDF("a", "b")))
     named = known.select("id", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -340,7 +350,9 @@ def verified(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
                 yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     found = texts.mapInArrow(possible, texts.schema).join(owners, "id").select("node", "text").mapInArrow(check_node, "node long, text string").dropDuplicates(["node"])
-    found = reliable_checkpoint(found)
+    path = new_folder(texts.sparkSession, "near-copy-texts")
+    found.write.option("compression", "zstd").parquet(path)  # checkpoints would hold the texts uncompressed
+    found = texts.sparkSession.read.schema("node long, text string").parquet(path)
     bits.destroy()  # nothing is computed from it again
     laid = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
     return reliable_checkpoint(laid.mapInArrow(measure, "a long, b long"))
