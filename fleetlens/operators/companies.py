@@ -85,16 +85,17 @@ def top_earning_taxis_per_company(trips: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-earning cabs of each company key (ties by taxi_id).
 
     The ranking window runs over one row per (company, cab), so a company's
-    partition holds its cabs, not its trips.
+    partition holds its cabs, not its trips. Money is summed as decimals, so equal
+    revenues tie whatever the order of the trips.
     """
     per_taxi = (
         trips.filter(F.col("company").isNotNull() & F.col("taxi_id").isNotNull())
         .groupBy("company", "taxi_id")
-        .agg(F.sum("trip_total").alias("rev"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(F.col("trip_total").try_cast("decimal(20,6)")).alias("rev"), F.count(F.lit(1)).alias("n"))
         .withColumn("company_key", company_key("company"))
         .groupBy("company_key", "taxi_id")
         .agg(
-            F.coalesce(F.sum("rev"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(F.sum("rev"), F.lit(0)).alias("revenue"),
             F.sum("n").cast("bigint").alias("trips"),
         )
     )
@@ -102,5 +103,5 @@ def top_earning_taxis_per_company(trips: DataFrame, k: int = 5) -> DataFrame:
     return (
         per_taxi.withColumn("taxi_rank", F.row_number().over(w))
         .filter(F.col("taxi_rank") <= k)
-        .select("company_key", "taxi_rank", "taxi_id", "revenue", "trips")
+        .select("company_key", "taxi_rank", "taxi_id", F.col("revenue").cast("double").alias("revenue"), "trips")
     )
