@@ -42,15 +42,15 @@ STORE_COLUMNS = (
 )
 
 
-def load_api_feed(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def load_api_feed(feed: DataFrame, path: str, source: str) -> tuple[DataFrame, DataFrame]:
     """Type every record once and store it; return the typed records and the quarantined bodies.
 
-    Every ``feed_seq`` lands in exactly one of the two. A feed that is already
-    stored under ``path`` is not loaded again.
+    Every ``feed_seq`` lands in exactly one of the two. A feed whose state
+    ``source`` is already stored under ``path`` is not loaded again.
     """
     spark = feed.sparkSession
     typed = typed_or_rejected(feed)
-    stored = complete_versions(spark, path) or [write_version(typed, path, ("rejected",))]
+    stored = complete_versions(spark, path, source) or [write_version(typed, path, ("rejected",), source)]
     found = spark.read.schema(typed.schema).parquet(stored[-1])
     return found.where("not rejected").select(*TYPED_COLUMNS), found.where("rejected").select("feed_seq", "page_offset", "body")
 

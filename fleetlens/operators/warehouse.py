@@ -135,6 +135,7 @@ def write_warehouse(
     root: str,
     register: bool = True,
     partition_fact_by_month: bool = False,
+    source: str = "",
 ) -> Warehouse:
     """Build the three tables from the raw export, write them under ``root`` and register them.
 
@@ -142,7 +143,7 @@ def write_warehouse(
     pushed into it), so nothing is cached and a lost executor only costs the
     tasks it held. The three writes are submitted as concurrent Spark jobs,
     which share the executors instead of running one after another. The fact
-    is a map-only job.
+    is a map-only job. ``source`` names the state of the export.
     """
     paths = {name: os.path.join(root, name) for name in TABLE_NAMES}
     fact = trip_fact(raw)
@@ -156,14 +157,17 @@ def write_warehouse(
         ("trip_fact", fact, partition_by),
     ]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        for done in [pool.submit(write_version, df, paths[name], parts) for name, df, parts in jobs]:
+        for done in [pool.submit(write_version, df, paths[name], parts, source) for name, df, parts in jobs]:
             done.result()
-    return stored_warehouse(spark, root, register)
+    return stored_warehouse(spark, root, register, source)
 
 
-def stored_warehouse(spark: SparkSession, root: str, register: bool = True) -> Warehouse | None:
-    """The newest version of the three tables stored under ``root``; None if one is missing."""
-    found = {name: complete_versions(spark, os.path.join(root, name)) for name in TABLE_NAMES}
+def stored_warehouse(spark: SparkSession, root: str, register: bool = True, source: str = "") -> Warehouse | None:
+    """The newest version of the three tables stored under ``root``; None if one is missing.
+
+    With ``source``, only versions made from that state of the export count.
+    """
+    found = {name: complete_versions(spark, os.path.join(root, name), source) for name in TABLE_NAMES}
     if not all(found.values()):
         return None
     if register:
@@ -189,7 +193,7 @@ def unresolved_keys(wh: Warehouse) -> DataFrame:
     return missing_company.unionByName(missing_txn)
 
 
-def build_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None, verify: bool = True) -> DataFrame:
+def build_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None, verify: bool = True, source: str = "") -> DataFrame:
     """Whole batch load: write and register the warehouse, return the fact resolved to natural values.
 
     Without ``root`` nothing is written: the fact trips are returned in the
@@ -197,7 +201,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = None
     """
     if root is None:
         return fill_unknown_areas(parse_timestamps(raw.filter(has_fact_keys()))).select(*RESOLVED_COLUMNS)
-    wh = write_warehouse(spark, raw, root)
+    wh = write_warehouse(spark, raw, root, source=source)
     if verify:
         bad = unresolved_keys(wh).limit(1).collect()
         if bad:

@@ -14,42 +14,50 @@ from fleetlens.operators import feed_merge, paged_loads, versions, warehouse
 from fleetlens.operators.ordering import sort_small
 from fleetlens.operators.cleaning import distinct_trips
 from fleetlens.plans.context import raw_trips, storage_root
-from fleetlens.sources.catalog import register_table, scan_table, write_version
+from fleetlens.sources.catalog import input_state, register_table, scan_table, write_version
 from fleetlens.sources.feed import parse_feed_records
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, table_path
 
 
 def _out(spark: SparkSession, root: str, *parts: str, table: str = "taxi_trips") -> str:
     return storage_root(spark, root, table, *parts)
 
 
+def _state(spark: SparkSession, root: str, table: str = "taxi_trips") -> str:
+    return input_state(spark, table_path(root, table))
+
+
 def build_company_dim(spark: SparkSession, root: str) -> DataFrame:
     """Write and register the company dimension; return it read back."""
-    folder = write_version(warehouse.company_dim(raw_trips(spark, root)), _out(spark, root, "warehouse", "company_dim"))
+    state = _state(spark, root)
+    folder = write_version(warehouse.company_dim(raw_trips(spark, root)), _out(spark, root, "warehouse", "company_dim"), source=state)
     return register_table(spark, "company_dim", folder)
 
 
 def build_transaction_dim(spark: SparkSession, root: str) -> DataFrame:
     """Write and register the payment-profile dimension; return it read back."""
-    folder = write_version(warehouse.transaction_dim(raw_trips(spark, root)), _out(spark, root, "warehouse", "transaction_dim"))
+    state = _state(spark, root)
+    folder = write_version(warehouse.transaction_dim(raw_trips(spark, root)), _out(spark, root, "warehouse", "transaction_dim"), source=state)
     return register_table(spark, "transaction_dim", folder)
 
 
 def build_trip_fact(spark: SparkSession, root: str) -> DataFrame:
     """Write and register the trip fact, with the dimensions that resolve its keys."""
-    warehouse.build_warehouse(spark, raw_trips(spark, root), _out(spark, root, "warehouse"))
+    build_trip_warehouse(spark, root)
     return scan_table(spark, "trip_fact")
 
 
 def build_trip_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Whole batch load of the export into the star warehouse; the fact resolved to natural values."""
-    return warehouse.build_warehouse(spark, raw_trips(spark, root), _out(spark, root, "warehouse"))
+    state = _state(spark, root)
+    return warehouse.build_warehouse(spark, raw_trips(spark, root), _out(spark, root, "warehouse"), source=state)
 
 
 def _stored(spark: SparkSession, root: str) -> warehouse.Warehouse:
-    """The stored warehouse of the export, built first if there is none."""
-    folder = _out(spark, root, "warehouse")
-    return warehouse.stored_warehouse(spark, folder) or warehouse.write_warehouse(spark, raw_trips(spark, root), folder)
+    """The stored warehouse of the export, built first if there is none of all its present files."""
+    state, folder = _state(spark, root), _out(spark, root, "warehouse")
+    stored = warehouse.stored_warehouse(spark, folder, source=state)
+    return stored or warehouse.write_warehouse(spark, raw_trips(spark, root), folder, source=state)
 
 
 def trip_details(spark: SparkSession, root: str) -> DataFrame:
@@ -93,15 +101,21 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trip_feed")
 
 
+def _records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Typed and rejected records of all present files of the feed."""
+    state = _state(spark, root, "trip_feed")
+    return feed_merge.load_api_feed(_feed(spark, root), _out(spark, root, "records", table="trip_feed"), state)
+
+
 def ingest_api_trips(spark: SparkSession, root: str) -> DataFrame:
     """Type every valid feed record and store it; invalid bodies go to quarantine."""
-    typed, _ = feed_merge.load_api_feed(_feed(spark, root), _out(spark, root, "records", table="trip_feed"))
+    typed, _ = _records(spark, root)
     return typed
 
 
 def api_record_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Feed records whose body is not a JSON object (the quarantine of the API load)."""
-    _, rejects = feed_merge.load_api_feed(_feed(spark, root), _out(spark, root, "records", table="trip_feed"))
+    _, rejects = _records(spark, root)
     return rejects
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,21 @@ def test_reads_of_stored_tables_write_nothing(spark, sf0001):
     assert complete_versions(spark, folder) == before
 
 
+def test_files_added_later_are_part_of_stored_tables(spark, sf0001, tmp_path):
+    reports_of = {"trip_feed": (loads.ingest_api_trips, loads.api_record_rejects), "taxi_trips": (loads.trip_details, lambda *a: loads.preview_trip_fact(*a, n=10**6))}
+    for table, both in reports_of.items():
+        rows = pq.read_table(f"{sf0001}/{table}.parquet")
+        if table == "trip_feed":  # the first body is broken on purpose, made up for this test
+            bodies = ["{cut off", *rows["body"].to_pylist()[1:]]
+            rows = rows.set_column(rows.schema.get_field_index("body"), "body", [bodies])
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir()
+        pq.write_table(rows, folder / "page-1.parquet")
+        before = [report(spark, str(tmp_path)).count() for report in both]
+        pq.write_table(rows, folder / "page-2.parquet")
+        assert [report(spark, str(tmp_path)).count() for report in both] == [2 * n for n in before] and all(before)
+
+
 def test_failed_write_leaves_the_current_version(spark, sf0001, monkeypatch):
     folder = storage_root(spark, sf0001, "taxi_trips", "collision")
     write_version(spark.range(3), folder)
