@@ -6,6 +6,10 @@ originals therefore never get the same surrogate, and one original gets the same
 surrogate in every document, without any table of the values seen. The
 permutation has no fixed point, so no value stands for itself. Given names move
 within the names of their script and gender.
+
+A personal name is recognised where it stands in full: by a common given name, a
+form of address, a phrase that introduces a person, or an e-mail address made of
+it. All its words are then replaced wherever they stand in the document.
 """
 
 from __future__ import annotations
@@ -22,15 +26,64 @@ from pyspark.sql import types as T
 
 #: Common given names by script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): "Maria Anna Sophie Emma Laura Julia Sarah Elena Carmen Isabel Lucia Claire Camille Charlotte Emily Olivia Hannah Katharina Monika Patricia Jennifer Elizabeth Susan Margaret".split(),
-    ("latin", "male"): "Peter Thomas Michael David Daniel Carlos Miguel Antonio Javier Pierre Nicolas Antoine Julien James Robert William Richard Joseph Stefan Andreas Matthias Wolfgang Christopher Benjamin".split(),
-    ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Екатерина Светлана Юлия".split(),
-    ("cyrillic", "male"): "Иван Алексей Дмитрий Сергей Андрей Михаил Николай Владимир Павел Виктор".split(),
-    ("greek", "female"): "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική Γεωργία Δήμητρα".split(),
-    ("greek", "male"): "Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Βασίλης Χρήστος Αθανάσιος".split(),
+    ("latin", "female"): (
+        "Maria Anna Sophie Emma Laura Julia Sarah Elena Carmen Isabel Lucia Claire Camille Charlotte Emily Olivia Hannah Katharina Monika Patricia Jennifer "
+        "Elizabeth Susan Margaret Mary Linda Barbara Jessica Karen Nancy Lisa Betty Sandra Ashley Kimberly Donna Michelle Carol Amanda Melissa Deborah "
+        "Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha Katherine Catherine Christine Helen Debra Rachel Carolyn "
+        "Janet Heather Diane Julie Joyce Kelly Christina Joan Evelyn Judith Megan Alice Jane Lucy Ellen Ann Anne Marie Martha Teresa Theresa Sara Ana Marta "
+        "Paula Pilar Rosario Dolores Teresita Inés Lucía María Sofía Raquel Beatriz Silvia Cristina Alejandra Gabriela Daniela Valentina Natalia Verónica "
+        "Ángela Mónica Rocío Nuria Sabine Petra Susanne Claudia Heike Birgit Andrea Ursula Renate Ingrid Helga Gisela Brigitte Karin Kerstin Martina Silke Anja "
+        "Katja Tanja Ulrike Angelika Gabriele Johanna Lena Lea Mia Hanna Greta Frieda Heidi Nathalie Isabelle Sylvie Françoise Monique Valérie Sandrine "
+        "Véronique Céline Aurélie Élodie Chloé Manon Léa Inès Amélie Hélène Juliette Margaux Pauline Mathilde Giulia Chiara Francesca Federica Alessandra "
+        "Giovanna Agnieszka Katarzyna Małgorzata Ewa Fatima Aisha Priya Yuki Olga Svetlana Tatiana Irina"
+    ).split(),
+    ("latin", "male"): (
+        "Peter Thomas Michael David Daniel Carlos Miguel Antonio Javier Pierre Nicolas Antoine Julien James Robert William Richard Joseph Stefan Andreas "
+        "Matthias Wolfgang Christopher Benjamin John Charles Matthew Anthony Mark Donald Steven Stephen Andrew Paul Joshua Kenneth Kevin Brian George Timothy "
+        "Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Larry Justin Scott Brandon Frank Gregory Samuel Raymond Patrick Alexander Jack "
+        "Dennis Jerry Tyler Aaron Henry Adam Nathan Douglas Zachary Kyle Walter Ethan Jeremy Harold Keith Roger Arthur Albert Simon Philip Oliver Harry Tom Tim "
+        "Jim Bob Joe Mike Steve Fred José Juan Luis Francisco Manuel Pedro Jesús Alejandro Fernando Pablo Sergio Jorge Alberto Rafael Diego Raúl Enrique Ramón "
+        "Vicente Andrés Álvaro Óscar Eduardo Roberto Ricardo Javi Hans Klaus Jürgen Günter Günther Dieter Manfred Uwe Bernd Horst Heinz Karl Otto Helmut "
+        "Gerhard Werner Ralf Jörg Jens Sven Markus Christian Martin Tobias Florian Sebastian Felix Lukas Jonas Leon Maximilian Fritz Heinrich Friedrich Ludwig "
+        "Johannes Johann Jean Jacques Philippe Alain Bernard François Gérard Laurent Christophe Frédéric Stéphane Sébastien Guillaume Mathieu Alexandre Olivier "
+        "Éric Étienne Louis Hugo Lucas Théo Marcel Marco Giuseppe Giovanni Luca Matteo Francesco Alessandro Lorenzo Paolo Stefano Piotr Krzysztof Tomasz Paweł "
+        "Mohammed Muhammad Ahmed Ali Omar Hassan Ibrahim Raj Hiroshi Ivan Sergei Dmitri Vladimir"
+    ).split(),
+    ("cyrillic", "female"): (
+        "Анна Мария Елена Ольга Наталья Татьяна Ирина Екатерина Светлана Юлия Дарья Ксения Анастасия Виктория Полина Людмила Галина Валентина Нина Марина Вера "
+        "Надежда София Алина Евгения"
+    ).split(),
+    ("cyrillic", "male"): (
+        "Иван Алексей Дмитрий Сергей Андрей Михаил Николай Владимир Павел Виктор Александр Максим Евгений Юрий Олег Игорь Антон Никита Роман Борис Григорий "
+        "Константин Василий Кирилл Пётр Илья Артём Денис"
+    ).split(),
+    ("greek", "female"): (
+        "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική Γεωργία Δήμητρα Άννα Ιωάννα Χριστίνα Ειρήνη Παναγιώτα Δέσποινα Ευαγγελία Αναστασία"
+    ).split(),
+    ("greek", "male"): (
+        "Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Βασίλης Χρήστος Αθανάσιος Γιάννης Ιωάννης Γεώργιος Κωνσταντίνος Νικόλαος Σπύρος Αλέξανδρος Ανδρέας Μιχάλης "
+        "Πέτρος"
+    ).split(),
 }
 #: Forms of address, after which a capitalised word is a family name.
-TITLES = set("Mr Mrs Ms Miss Dr Prof Herr Frau Señor Señora Monsieur Madame Господин Госпожа Κύριος Κυρία".split())
+TITLES = set(
+    "Mr Mrs Ms Miss Dr Prof Professor Doctor Sir Herr Frau Doktor Señor Señora Sr Sra Don Doña Monsieur Madame Mme Mlle Docteur "
+    "Господин Госпожа Κύριος Κυρία".split()
+)
+#: What a person's name follows.
+INTRODUCTIONS = (
+    "my name is", "written by", "regards,", "sincerely,", "mein name ist", "ich heiße", "grüßen", "me llamo", "mi nombre es",
+    "je m'appelle", "je m’appelle", "mon nom est", "меня зовут", "με λένε",
+)
+#: What may stand between two words of a name.
+JOINTS = {" ", "\u00a0", "-", *(f" {p} " for p in ("van", "von", "van der", "van den", "von der", "de", "de la", "de los", "del", "della", "di", "da", "dos", "du", "zu", "ten", "ter", "bin", "y"))}
+#: Words that are capitalised in headings and at the start of sentences, but never names.
+FUNCTION_WORDS = set(
+    "the and of in on at to for from by with is are was were has had have will would can he she it we they you his her this that who all as or but not if when "
+    "der die das und von mit ist war hat er sie es wir ihr im am zu für auf aus ein eine nicht aber oder wenn "
+    "el los las y en con es fue ha un una por para que no pero se su le les et dans avec est a il elle nous vous au aux pour par une qui ne mais son sa "
+    "и в на с из он она они мы это но не что как ο η το οι τα και με σε για από που δεν".split()
+)
 #: Characters that may stand for each other.
 CLASSES = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -53,8 +106,57 @@ DIGITS = re.compile("[0-9]+")
 ASSIGNED = re.compile(r"(?:token|secret|passw(?:or)?d|api[_-]?key)[\"']? ?[=:] ?[\"']?([\w+/.-]{8,})", re.IGNORECASE | re.ASCII)
 DOMAIN = re.compile(r"@(?=[A-Za-z0-9])([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
 LOCAL = re.compile(r"[A-Za-z0-9._%+'-]*[A-Za-z0-9_%+-]$|[A-Za-z0-9]$")
-NAMES = re.compile(r"(?<!\w)[A-ZÀ-ÞА-ЯΑ-Ω][^\W\d_]+\.?(?: [A-ZÀ-ÞА-ЯΑ-Ω][^\W\d_]+)+")
-SCRIPT_NAMES = {name: (group, i) for group in GIVEN_NAMES.values() for i, name in enumerate(group)}
+CAPITALS = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+CAPITALISED = re.compile(rf"(?<!\w)(?:(?:[{CAPITALS}]['’])?[{CAPITALS}][^\W\d_]+|[{CAPITALS}](?=\.))(?![\d_])")
+SCRIPT_NAMES = {name.lower(): (group, i) for group in GIVEN_NAMES.values() for i, name in enumerate(group)}
+
+
+def name_places(text: str, mailboxes: set[str]) -> list[tuple[int, int, str]]:
+    """Start, end and kind of each word of a personal name; ``mailboxes`` are the letters of the addresses' local parts."""
+    runs: list[list[re.Match]] = []
+    end, before = -1, ""
+    for m in CAPITALISED.finditer(text):
+        gap = text[end : m.start()] if 0 <= m.start() - end < 10 else ""
+        if end >= 0 and (gap in JOINTS or gap == ". " and (before in TITLES or len(before) == 1)):
+            runs[-1].append(m)
+        else:
+            runs.append([m])
+        end, before = m.end(), m[0]
+
+    names: set[str] = set()
+    plain: set[str] | None = None
+    for run in runs:
+        start = run[0].start()
+        # So many words are surely names; those after them only if the text does not use them as common words.
+        sure = 2 if text[max(0, start - 24) : start].rstrip(" :\n").lower().endswith(INTRODUCTIONS) else 0
+        named = sure > 0
+        if len(run) == 1 and not named:
+            continue
+        words = [m[0].lower() for m in run]
+        for i, (m, word) in enumerate(zip(run, words)):
+            if mailboxes and i + 1 < len(run) and not mailboxes.isdisjoint((word + words[i + 1], word[0] + words[i + 1], words[i + 1] + word)):
+                named, sure = True, 2
+            if word in SCRIPT_NAMES:
+                names.add(word)
+                named, sure = True, max(1, sure - 1)
+            elif m[0] in TITLES:
+                named, sure = True, 2
+            elif len(word) > 1 and named:
+                if plain is None and sure < 1:
+                    plain = {w.strip(".,;:!?()\"'") for w in text.split()}
+                named = word not in FUNCTION_WORDS and (sure > 0 or word not in plain)
+                if named:
+                    names.add(word)
+                    sure -= 1
+
+    found = []
+    for m in (m for run in runs for m in run) if names else ():
+        word, end = m[0].lower(), m.end()
+        if word not in names and word[-1] == "s" and word[:-1] in names:  # a genitive
+            word, end = word[:-1], end - 1
+        if word in names:
+            found.append((m.start(), end, "given name" if word in SCRIPT_NAMES else "family name"))
+    return found
 
 
 class Replacer:
@@ -128,9 +230,10 @@ class Replacer:
             cased = ["".join(c.upper() if o.isupper() else c for o, c in zip(*pair)) for pair in zip((local, rest), parts)]
             return f"{cased[0]}@{cased[1]}.{top}"
         if kind == "given name":
-            group, i = SCRIPT_NAMES[text]
+            group, i = SCRIPT_NAMES[text.lower()]
             order = sorted(range(len(group)), key=lambda j: hashlib.blake2b(group[j].encode(), key=self.key).digest())
-            return group[order[(order.index(i) + 1) % len(group)]]
+            new = group[order[(order.index(i) + 1) % len(group)]]
+            return new.upper() if text.isupper() else new
         return self.characters(text, "family name")
 
     def entities(self, text: str) -> list[tuple[int, int, str]]:
@@ -145,23 +248,13 @@ class Replacer:
                 found.append((m.start(), m.end(), m.lastgroup))
             at = m.end() if m else digits.end()
         found += [(*m.span(1), "secret") for m in ASSIGNED.finditer(text)] if "=" in text or ":" in text else []
+        mailboxes = set()
         for m in DOMAIN.finditer(text) if "@" in text else ():
             local = LOCAL.search(text, max(0, m.start() - 64), m.start())
             if local:
                 found.append((local.start(), m.end(), "email"))
-        for m in NAMES.finditer(text):
-            at, named = m.start(), False
-            for word in m[0].split(" "):
-                bare = word.rstrip(".")
-                if bare in SCRIPT_NAMES:
-                    found.append((at, at + len(bare), "given name"))
-                    named = True
-                elif named and bare not in TITLES:
-                    found.append((at, at + len(bare), "family name"))
-                    named = False
-                else:
-                    named = bare in TITLES
-                at += len(word) + 1
+                mailboxes.add("".join(c for c in local[0].lower() if c.isalpha()))
+        found += name_places(text, mailboxes)
         found.sort(key=lambda e: (e[0], -e[1]))
         out: list[tuple[int, int, str]] = []
         for entity in found:
@@ -175,7 +268,8 @@ class Replacer:
         for start, end, kind in found:
             value = text[start:end]
             new = self.surrogate(kind, value)
-            if seen.setdefault((kind, new), value) != value:
+            value = value.lower() if kind == "given name" else value
+            if seen.setdefault((kind, new.lower() if kind == "given name" else new), value) != value:
                 raise ValueError("two entities of a document have the same surrogate")
             parts += [text[at:start], new]
             at = end
@@ -218,7 +312,7 @@ def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replacer = Replacer(key.encode())
         for batch in batches:
-            pairs = {(kind, t[a:b].lower() if kind == "email" else t[a:b]) for t in batch.column(0).to_pylist() if t for a, b, kind in replacer.entities(t)}
+            pairs = {(kind, t[a:b].lower() if kind in ("email", "given name") else t[a:b]) for t in batch.column(0).to_pylist() if t for a, b, kind in replacer.entities(t)}
             rows = [(kind, value, replacer.surrogate(kind, value)) for kind, value in sorted(pairs)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(3)], ["kind", "value", "surrogate"])
 

@@ -159,6 +159,33 @@ def test_surrogates_keep_type_and_identity(spark):
     assert surrogates.surrogate_collisions(df, "key").count() == 0
 
 
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("We met John Smith. Later Smith left, and John's car with him.", "John Smith"),
+        ("Anna Berger came. Berger sang; Anna danced to Bergers song, said BERGER and AnnA.", "Anna Berger BERGER AnnA"),
+        ("Maria Garcia Lopez and Carlos de la Cruz-Ortega wrote. Lopez and Ortega agree.", "Maria Garcia Lopez Carlos Cruz Ortega"),
+        ("My name is Xanthe Quill. Quill is rare.", "Xanthe Quill"),
+        ("Ask Zebulon Marsh (z.marsh@mail.example.com). Marsh knows.", "Zebulon Marsh"),
+        ("Yesterday Dr. Marsh met Prof. J. Quill.", "Marsh Quill"),
+        ("The Board met. Paul Marsh Chairs The Board, and he chairs it well.", "Paul Marsh"),
+    ],
+)
+def test_every_mention_of_a_name_gets_its_surrogate(text, names):
+    """All persons are made up for this test."""
+    replacer = surrogates.Replacer(b"key")
+    got, want = re.sub(r"\S+@\S+", "", replacer(text)[0]), re.sub(r"\S+@\S+", "", text)
+    for name in names.split():
+        new = replacer.surrogate("given name" if name.lower() in surrogates.SCRIPT_NAMES else "family name", name)
+        want = re.sub(rf"\b{name}(?=s?\b)", f"<{new}>", want)
+    assert got == re.sub("[<>]", "", want)
+
+
+def test_given_names_are_listed_once():
+    names = [n.lower() for group in surrogates.GIVEN_NAMES.values() for n in group]
+    assert len(names) == len(set(names))
+
+
 def test_permutation_has_no_collisions_or_fixed_points():
     replacer = surrogates.Replacer(b"k")
     seen = {(a, b, c): tuple(replacer.shuffle([a, b, c], [10, 5, 4], "t")) for a in range(10) for b in range(5) for c in range(4)}
