@@ -173,7 +173,7 @@ def inputs(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     for j, page in enumerate(pages):
         mask[: len(page), j] = 1
         for i, block in enumerate(page):
-            row, words = out[i, j], WORD.findall(block.text[:200])
+            row, words = out[i, j], WORD.findall(block.text)
             row[PATHS[block.path]] = 1
             counts = np.bincount([WORDS[word] for word in words], minlength=WORD_BUCKETS)
             row[PATH_BUCKETS:-NUMBERS] = counts / max(1, len(words))

@@ -143,6 +143,11 @@ def test_main_text_of_pages(spark):
     assert got == {i: want.format(i) for i in range(60)} | {90: "", 91: "", 92: ""}
 
 
+def test_all_words_of_a_block_count():
+    one, other = (blocks.inputs([[blocks.Block("same " * 60 + end, frozenset({"p"}), 0)]])[0] for end in ("apple", "grape"))
+    assert (one != other).any()
+
+
 def test_surrogates_keep_type_and_identity(spark):
     person = "Dr. Anna Berger, a.berger@mail.example.com, +1 (212) 555-0123, 10.1.2.3, card 4111 1111 1111 1111."
     rows = [(1, f"{person} Again: A.Berger@mail.example.com"), (2, "Nothing here: v1.2, 2024-01-02."), (3, None), (4, f"x {person}")]
