@@ -312,10 +312,10 @@ def training_pages(pages: list[list[Block]], seed: int = 1) -> list[tuple[list[B
 
 
 def learn_labeller(pages: DataFrame, html: str = "html", max_pages: int = 300) -> BlockLabeller:
-    """Train on about ``max_pages`` pages, picked by a hash of the page; with none, the network stays untrained."""
-    usable = pages.where(F.length(html) > 0).select(F.col(html).alias("html"))
-    share = min(1.0, max_pages / max(1, usable.count()))
-    picked = usable.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000).where(F.length("html") < 50_000)
+    """Train on the ``max_pages`` different pages with the smallest hashes; with none, the network stays untrained."""
+    usable = pages.where(F.length(html) > 0).select(F.col(html).alias("html"), F.xxhash64(html).alias("hash"))
+    hashes = [r.hash for r in usable.select("hash").distinct().orderBy("hash").limit(max_pages).collect()]
+    picked = usable.where(F.col("hash") <= max(hashes, default=0)).select("html").distinct()
     labeller = BlockLabeller()
     labeller.fit(training_pages([page_blocks(h) for h in sorted(r.html for r in picked.collect())]))
     return labeller

@@ -143,6 +143,16 @@ def test_main_text_of_pages(spark):
     assert got == {i: want.format(i) for i in range(60)} | {90: "", 91: "", 92: ""}
 
 
+def test_long_and_repeated_pages_train_the_labeller(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(blocks, "training_pages", lambda pages: seen.append(len(pages)) or [])
+    monkeypatch.setattr(blocks.BlockLabeller, "fit", lambda self, pages: None)
+    long = [(PAGE.format(i) + " " * 50_000,) for i in range(9)]
+    blocks.learn_labeller(spark.createDataFrame(long + long[:1] * 30, "html string"), max_pages=5)
+    blocks.learn_labeller(spark.createDataFrame(long + long[:1] * 30, "html string"), max_pages=50)
+    assert seen == [5, 9]
+
+
 def test_all_words_of_a_block_count():
     one, other = (blocks.inputs([[blocks.Block("same " * 60 + end, frozenset({"p"}), 0)]])[0] for end in ("apple", "grape"))
     assert (one != other).any()
