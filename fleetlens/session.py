@@ -41,3 +41,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared root and return it as read from there.
+
+    Like ``reliable_checkpoint``, but compressed, and readers take only the columns they need.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
