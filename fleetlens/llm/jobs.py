@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import blocks, bpe, contamination, language, near_copies, rules, substrings, surrogates, warc, wavelet
+from fleetlens.llm import blocks, bpe, contamination, exact_copies, language, manifest, near_copies, rules, substrings, surrogates, warc, wavelet, whitening
 from fleetlens.session import new_folder, reliable_checkpoint
 from fleetlens.sources.tables import read_table
 
@@ -97,3 +98,53 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest id."""
     return near_copies.group_near_copies(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """All embeddings on the axes of greatest variance, with mean 0 and variance 1 on each.
+
+    Entries are rounded down to 1/1024. One row per vector and axis, with the share of
+    all variance that the axis explains and a check of the whole result.
+    """
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, components=components, scale=1024, offset=100_000)
+    error = whitening.identity_error(vectors, model) if model else 0.0
+    shares = (model.variances / model.total_variance).tolist() if model and model.total_variance else []
+    each = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(shares).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are exact copies, white space apart, and which of each group stays."""
+    return exact_copies.group_exact_copies(read_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest all documents into one root, and test every document's proof against it.
+
+    To show that the proofs notice changes, about a fifth of the documents are tested with
+    their capital letters made small.
+    """
+    docs = read_table(spark, folder, "documents")
+    parts = [manifest.field(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.digest(*parts, manifest.field(small)))
+    leaves = docs.select("doc_id", "source", manifest.digest(*parts, manifest.field(F.col("text"))).alias("digest"), changed.alias("changed"))
+    tree = manifest.build_manifest(leaves, "source", ["doc_id"])
+    proven = manifest.prove(tree, "source").select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        F.lit(tree.root).cast("string").alias("root"),
+        manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        manifest.folded(F.coalesce("changed", "digest"), F.col("path")).alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
