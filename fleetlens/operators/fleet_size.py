@@ -59,6 +59,7 @@ class Handovers:
         self.first = np.empty((len(ends), len(drives)), np.int64)
         for area, (low, high) in enumerate(zip(bounds, bounds[1:])):
             self.first[:, area] = low + np.searchsorted(starts[low:high, 1], ends[:, 1] + drives[ends[:, 0], area])
+        self.times = starts[:, 1]
         self.cabs, self.waiting = ends[:, 2].tolist(), starts[:, 2].tolist()
         self.bounds = bounds
         self.latest = bounds[1:] - 1  # the last start of each area that still waits for a cab
@@ -76,14 +77,12 @@ class Handovers:
             self.served[start][end] = self.served[start].get(end, 0) + n
         self.cabs[source] -= n
         self.waiting[target] -= n
-        area = int(np.searchsorted(self.bounds, target, "right")) - 1
-        while self.latest[area] >= self.bounds[area] and not self.waiting[self.latest[area]]:
-            self.latest[area] -= 1
+        self.skip_served(int(np.searchsorted(self.bounds, target, "right")) - 1)
 
     def find_path(self, source: int, seen: np.ndarray, tried: set[int]) -> list[tuple[int, int]] | None:
         """A way to serve one more start from ``source``, if need be by changing who serves others.
 
-        ``seen`` and ``tried`` mark what earlier searches of a round looked at in vain.
+        ``seen`` and ``tried`` mark what earlier searches looked at in vain.
         """
         came, queue = {source: None}, [source]
         tried.add(source)
@@ -104,15 +103,39 @@ class Handovers:
                 seen[area] = self.first[end, area]
         return None
 
+    def serve_in_time_order(self) -> None:
+        """Give each start, earliest first, the cabs that got free last: those free for longer can still go anywhere."""
+        cabs, areas = np.array(self.cabs), np.repeat(np.arange(len(self.latest)), np.diff(self.bounds))
+        for start in np.argsort(self.times, kind="stable").tolist():
+            for end in np.flatnonzero((self.first[:, areas[start]] <= start) & (cabs > 0)).tolist():
+                n = min(self.cabs[end], self.waiting[start])
+                self.served[start][end] = n
+                self.cabs[end] -= n
+                self.waiting[start] -= n
+                cabs[end] -= n
+                if not self.waiting[start]:
+                    break
+        for area in range(len(self.latest)):
+            self.skip_served(area)
+
+    def skip_served(self, area: int) -> None:
+        while self.latest[area] >= self.bounds[area] and not self.waiting[self.latest[area]]:
+            self.latest[area] -= 1
+
     def most(self) -> int:
         """The greatest number of trips that a cab can take over from another trip."""
-        total, found = sum(self.waiting), True
-        while found:
-            found, seen, tried = False, self.bounds[1:].copy(), set()
-            for source in range(len(self.cabs)):
-                while self.cabs[source] and (path := self.find_path(source, seen, tried)):
-                    self.serve(path)
-                    found = True
+        total = sum(self.waiting)
+        self.serve_in_time_order()
+        seen, tried = self.bounds[1:].copy(), set()
+        for source in range(len(self.cabs)):
+            while self.cabs[source]:
+                looked_at, visited = seen.copy(), set(tried)
+                path = self.find_path(source, looked_at, visited)
+                if not path:
+                    # Nothing reached from here leads on, whatever is served later.
+                    seen, tried = looked_at, visited
+                    break
+                self.serve(path)
         return total - sum(self.waiting)
 
 
