@@ -32,11 +32,17 @@ def trips(spark: SparkSession, root: str, cols=None) -> DataFrame:
 def storage_root(spark: SparkSession, root: str, table: str, *parts: str) -> str:
     """Where a report keeps what it derives from ``table`` in the folder ``root``.
 
-    The place is the same in every session that names the same shared folder. It
-    belongs to the first file of the table: files added later join it, while a
-    replaced table starts anew.
+    The place is the same in every session that names the same shared folder. It is
+    named after one file of the table and kept as long as that file is there, so
+    files can be added in any order, while a replaced table starts anew.
     """
-    fs, path = hadoop_path(spark, table_path(root, table))
+    location = table_path(root, table)
+    fs, path = hadoop_path(spark, location)
     files = sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path) if not s.getPath().getName().startswith("_"))
-    tag = hashlib.sha1(repr(files[:1]).encode()).hexdigest()[:12]
-    return "/".join([shared_root(spark), "fleetlens", tag, *parts])
+    tags = [hashlib.sha1(repr(f).encode()).hexdigest()[:12] for f in files] or ["empty"]
+    base = f"{shared_root(spark)}/fleetlens/tables/{hashlib.sha1(location.encode()).hexdigest()[:12]}"
+    fs, path = hadoop_path(spark, base)
+    known = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    tag = next((t for t in tags if t in known), tags[0])
+    fs.mkdirs(hadoop_path(spark, f"{base}/{tag}")[1])
+    return "/".join([base, tag, *parts])

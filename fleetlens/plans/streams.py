@@ -1,4 +1,4 @@
-"""Streaming reports over the trip feed table.
+"""Streaming reports over the trip feed and the pages of the trip API.
 
 Each report runs its streaming job until the feed folder holds no unread
 file (an ``availableNow`` trigger), then returns the job's stored result read
@@ -10,14 +10,18 @@ resumes from its checkpoint: already consumed records are not read twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.plans.context import storage_root
+from fleetlens.plans.context import storage_root, trips
+from fleetlens.sources.feed import parse_feed_records
 from fleetlens.sources.tables import table_path
 from fleetlens.streaming import feed_stream as fs
+from fleetlens.streaming import page_stream as ps
+from fleetlens.streaming import trip_reports
 
 
-def _where(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
-    base = storage_root(spark, root, "trip_feed", "streams", job)
+def _where(spark: SparkSession, root: str, job: str, table: str = "trip_feed") -> tuple[str, str]:
+    base = storage_root(spark, root, table, "streams", job)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -44,8 +48,9 @@ def stream_feed_latest(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_area_pickups(spark: SparkSession, root: str) -> DataFrame:
     """Distinct trips per pickup area and start-hour window, up to seven days late."""
     table, ckpt = _where(spark, root, "hourly_pickups")
-    fs.start_hourly_area_pickups(_stream(spark, root), table, ckpt).awaitTermination()
-    return fs.read_hourly_area_pickups(spark, table)
+    records = parse_feed_records(_stream(spark, root)).withColumn("trip_id", F.coalesce("trip_id", F.lit("")))  # those without an id are one trip
+    trip_reports.start_hourly_pickups(records, ["feed_seq"], table, ckpt).awaitTermination()
+    return trip_reports.read_hourly_pickups(spark, table)
 
 
 def stream_late_records(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +58,38 @@ def stream_late_records(spark: SparkSession, root: str) -> DataFrame:
     table, ckpt = _where(spark, root, "late_records")
     fs.start_late_records(_stream(spark, root), table, ckpt).awaitTermination()
     return spark.read.parquet(table)
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return ps.page_stream(spark, table_path(root, "api_pages").replace(".parquet", "*.parquet"))
+
+
+def stream_hourly_area_pickups_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per start hour and pickup area from streamed API pages; the first on-time record of a trip counts."""
+    table, ckpt = _where(spark, root, "exact_pickups", "api_pages")
+    records = ps.typed_records(_pages(spark, root))
+    trip_reports.start_hourly_pickups(records, ps.RECORD_ORDER, table, ckpt).awaitTermination()
+    return trip_reports.read_hourly_pickups(spark, table)
+
+
+def stream_route_congestion(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean seconds per mile of each route, kept current as streamed API pages correct trips."""
+    table, ckpt = _where(spark, root, "route_congestion", "api_pages")
+    records = ps.typed_records(_pages(spark, root))
+    trip_reports.start_route_congestion(records, ps.RECORD_ORDER, table, ckpt).awaitTermination()
+    return trip_reports.read_route_congestion(spark, table)
+
+
+def stream_paged_api(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of every page that the API answered, typed, each page once."""
+    table, ckpt = _where(spark, root, "pages", "api_pages")
+    ps.start_page_ingest(_pages(spark, root), table, ckpt).awaitTermination()
+    return ps.read_pages(spark, table)
+
+
+def stream_congestion_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which the streamed trips of an area were more than 1.5 times as slow per mile as past trips."""
+    table, ckpt = _where(spark, root, "area_pace")
+    trip_reports.start_area_pace(parse_feed_records(_stream(spark, root)), ["feed_seq"], table, ckpt).awaitTermination()
+    past = trips(spark, root, ["trip_start_timestamp", "trip_seconds", "trip_miles", "pickup_community_area"])
+    return trip_reports.slow_hours(spark, table, trip_reports.usual_pace(past))

@@ -116,6 +116,19 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+# Schema of one response of the paged trip API.
+PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_seq", T.LongType(), True),
+        T.StructField("load_id", T.LongType(), True),
+        T.StructField("fetched_at", T.TimestampNTZType(), True),
+        T.StructField("page_offset", T.LongType(), True),
+        T.StructField("page_limit", T.LongType(), True),
+        T.StructField("status", T.IntegerType(), True),
+        T.StructField("response", T.StringType(), True),
+    ]
+)
+
 # Typed columns an API record yields (location objects are not carried).
 API_TRIP_COLUMNS = tuple(
     c for c in RAW_COLUMNS if c not in ("pickup_centroid_location", "dropoff_centroid_location")

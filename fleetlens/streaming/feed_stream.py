@@ -6,22 +6,19 @@ so after a stop (or a lost driver) it resumes where it left off, and every
 sink is idempotent per micro-batch id, so a batch that is replayed after a
 failure overwrites its own earlier output instead of adding to it.
 
-Tables written by ``foreachBatch`` sinks are kept as a log of per-batch
-folders (``<table>/batch_id=<n>``): appending a batch costs only that batch,
-and readers fold the log (``read_*`` functions). That is merge-on-read: an
-upsert never rewrites the whole table.
+Tables written by ``foreachBatch`` sinks are kept in parts (see ``parts``), which
+the ``read_*`` functions fold: an upsert never rewrites the whole table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schema import FEED_SCHEMA
 from fleetlens.sources.feed import feed_rejects, parse_feed_records
+from fleetlens.streaming.parts import read_parts, run_stream, write_part
 
 # Columns of the streamed trip table.
 STREAM_TRIP_COLUMNS = (
@@ -74,25 +71,6 @@ def _lateness_micros() -> Column:
     return F.timestamp_diff("MICROSECOND", F.col("trip_start_timestamp"), F.col("fetched_at"))
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
-
-
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _read_log(spark: SparkSession, table: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    return spark.read.parquet(table)
-
-
 # --- typed ingest ---------------------------------------------------------------
 
 
@@ -109,22 +87,26 @@ def start_feed_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(parse_feed_records(batch).select(*STREAM_TRIP_COLUMNS), trips_table, batch_id)
-            _write_batch(feed_rejects(batch), rejects_table, batch_id)
+            write_part(parse_feed_records(batch).select(*STREAM_TRIP_COLUMNS), trips_table, batch_id)
+            write_part(feed_rejects(batch), rejects_table, batch_id)
         finally:
             batch.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, trips_table: str) -> DataFrame:
     """The streamed trip table (all batches so far)."""
-    log = _read_log(spark, trips_table)
-    if log is None:
-        return spark.createDataFrame([], parse_feed_records(spark.createDataFrame([], FEED_SCHEMA)).schema).select(
-            *STREAM_TRIP_COLUMNS
-        )
-    return log.select(*STREAM_TRIP_COLUMNS)
+    return read_parts(spark, trips_table, parse_feed_records(_no_feed(spark)).select(*STREAM_TRIP_COLUMNS).schema)
+
+
+def read_rejects(spark: SparkSession, rejects_table: str) -> DataFrame:
+    """The records whose body was not a JSON object, as they came."""
+    return read_parts(spark, rejects_table, feed_rejects(_no_feed(spark)).schema)
+
+
+def _no_feed(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], FEED_SCHEMA)
 
 
 # --- latest version per trip ---------------------------------------------------
@@ -138,64 +120,26 @@ def latest_in_batch(records: DataFrame) -> DataFrame:
     ).select("trip_id", "r.feed_seq", "r.fetched_at", "versions", *[f"r.{c}" for c in LATEST_COLUMNS[2:]])
 
 
-def start_feed_latest(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Log each micro-batch's latest record and count per trip; the stream itself keeps no state."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(latest_in_batch(parse_feed_records(batch)), table, batch_id)
-
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
-
-
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """Current row per trip, folded from the batches; order of arrival does not matter."""
-    log = _read_log(spark, table)
-    if log is None:
-        log = latest_in_batch(parse_feed_records(spark.createDataFrame([], FEED_SCHEMA)))
-    cols = ["feed_seq", "fetched_at", *LATEST_COLUMNS[2:]]
-    latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "feed_seq")).alias("r")
-    return log.groupBy("trip_id").agg(latest, F.sum("versions").alias("versions")).select(
+def fold_latest(rows: DataFrame) -> DataFrame:
+    """One row per trip from those of several batches; order of arrival does not matter."""
+    latest = F.max_by(F.struct("feed_seq", *LATEST_COLUMNS[1:]), F.struct("fetched_at", "feed_seq")).alias("r")
+    return rows.groupBy("trip_id").agg(latest, F.sum("versions").alias("versions")).select(
         "trip_id", "r.feed_seq", "r.fetched_at", "versions", *[f"r.{c}" for c in LATEST_COLUMNS[2:]]
     )
 
 
-# --- hourly pickups with late data -------------------------------------------------
-
-
-def first_on_time(records: DataFrame) -> DataFrame:
-    """The on-time record with the least ``feed_seq`` of each trip: its start and pickup area.
-
-    A record is on time up to seven days after the trip's start.
-    """
-    on_time = records.filter(F.col("trip_start_timestamp").isNotNull() & (_lateness_micros() <= LATENESS_MICROS))
-    first = F.min_by(F.struct("feed_seq", "trip_start_timestamp", "pickup_community_area"), "feed_seq")
-    return on_time.groupBy("trip_id").agg(first.alias("r")).select("trip_id", "r.*")
-
-
-def start_hourly_area_pickups(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Log each micro-batch's first on-time record per trip.
-
-    The stream keeps no state, so no watermark can drop a record: a start in
-    the future makes nothing else late, and batch limits change nothing.
-    """
+def start_feed_latest(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store each micro-batch's latest record and count per trip; the stream itself keeps no state."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(first_on_time(parse_feed_records(batch)), table, batch_id)
+        write_part(latest_in_batch(parse_feed_records(batch)), table, batch_id, fold_latest)
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def read_hourly_area_pickups(spark: SparkSession, table: str) -> DataFrame:
-    """Distinct trips per (start hour, pickup area), folded from the batches."""
-    log = _read_log(spark, table)
-    if log is None:
-        log = first_on_time(parse_feed_records(spark.createDataFrame([], FEED_SCHEMA)))
-    first = F.min_by(F.struct("trip_start_timestamp", "pickup_community_area"), "feed_seq").alias("r")
-    hour = F.date_trunc("hour", "r.trip_start_timestamp").cast("timestamp_ntz").alias("window_start")
-    cells = log.groupBy("trip_id").agg(first).groupBy(hour, F.col("r.pickup_community_area").alias("pickup_community_area"))
-    return cells.agg(F.count(F.lit(1)).alias("trips"))
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """Current row per trip, folded from the batches."""
+    return fold_latest(read_parts(spark, table, latest_in_batch(parse_feed_records(_no_feed(spark))).schema))
 
 
 # --- late records ------------------------------------------------------------------
@@ -217,4 +161,4 @@ def late_records_stream(stream: DataFrame) -> DataFrame:
 def start_late_records(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append late records to their own Parquet table (file sink: exactly-once via its commit log)."""
     query = late_records_stream(stream).writeStream.format("parquet").option("path", table)
-    return _run(query, checkpoint, available_now)
+    return run_stream(query, checkpoint, available_now)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.sources.feed import parse_feed_records
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import feed_stream as fs
+from fleetlens.streaming import trip_reports
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,10 @@ def _pages(feed, folder, lo, hi):
         part.filter(F.col("page_offset") == off).coalesce(1).write.parquet(os.path.join(folder, f"page={off:08d}"))
 
 
+def hourly_pickups(stream, table, checkpoint):
+    return trip_reports.start_hourly_pickups(parse_feed_records(stream), ["feed_seq"], table, checkpoint)
+
+
 def _glob(folder):
     return os.path.join(folder, "page=*", "*.parquet")
 
@@ -45,7 +50,7 @@ def test_ingest_survives_restarts(spark, feed):
     want = parse_feed_records(feed).select(*fs.STREAM_TRIP_COLUMNS)
     assert got.count() == want.count() == got.select("feed_seq").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert spark.read.parquet(rejects).count() + got.count() == feed.count()
+    assert fs.read_rejects(spark, rejects).count() + got.count() == feed.count()
 
 
 def test_latest_and_hourly_and_late_after_restart(spark, feed):
@@ -53,7 +58,7 @@ def test_latest_and_hourly_and_late_after_restart(spark, feed):
     top = feed.agg(F.max("page_offset")).first()[0]
     jobs = {
         "latest": fs.start_feed_latest,
-        "hourly": fs.start_hourly_area_pickups,
+        "hourly": hourly_pickups,
         "late": fs.start_late_records,
     }
     for lo, hi in ((0, top // 2), (top // 2, top + 1)):
@@ -72,7 +77,7 @@ def test_latest_and_hourly_and_late_after_restart(spark, feed):
     on_time = typed.filter(F.col("trip_start_timestamp").isNotNull() & (lateness <= 7 * 86400 * 10**6))
     first = on_time.groupBy("trip_id").agg(F.min_by(F.struct("trip_start_timestamp", "pickup_community_area"), "feed_seq").alias("r"))
     want = first.groupBy(F.date_trunc("hour", "r.trip_start_timestamp").alias("window_start"), F.col("r.pickup_community_area").alias("pickup_community_area")).agg(F.count(F.lit(1)).alias("trips"))
-    got = fs.read_hourly_area_pickups(spark, os.path.join(out, "hourly"))
+    got = trip_reports.read_hourly_pickups(spark, os.path.join(out, "hourly"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
     late = spark.read.parquet(os.path.join(out, "late"))
@@ -112,11 +117,11 @@ def test_future_start_makes_no_other_trip_late_and_least_sequence_wins(spark):
     deliveries(spark, land, 1, [(1, "future", "2025-06-01T10:00:00", "2024-05-01T12:00:00", 1)])
     deliveries(spark, land, 2, [(3, "b", "2024-05-01T10:15:00", "2024-05-01T13:00:00", 32), (2, "b", "2024-05-01T10:15:00", "2024-05-01T13:00:00", 8), (4, "c", "2024-05-01T10:30:00", "2024-05-01T13:00:00", 8)])
     deliveries(spark, land, 3, [(5, "b", "2024-05-01T10:15:00", "2024-05-02T13:00:00", 9)])
-    fs.start_hourly_area_pickups(fs.feed_stream(spark, _glob(land), 1), table, ckpt).awaitTermination()
-    got = {(str(r.window_start), r.pickup_community_area): r.trips for r in fs.read_hourly_area_pickups(spark, table).collect()}
+    hourly_pickups(fs.feed_stream(spark, _glob(land), 1), table, ckpt).awaitTermination()
+    got = {(str(r.window_start), r.pickup_community_area): r.trips for r in trip_reports.read_hourly_pickups(spark, table).collect()}
     assert got == {("2025-06-01 10:00:00", 1): 1, ("2024-05-01 10:00:00", 8): 2}
 
 
 def test_reading_before_any_batch_gives_no_rows(spark):
     nowhere = os.path.join(tempfile.mkdtemp(prefix="out-"), "none")
-    assert fs.read_hourly_area_pickups(spark, nowhere).count() == fs.read_latest(spark, nowhere).count() == 0
+    assert trip_reports.read_hourly_pickups(spark, nowhere).count() == fs.read_latest(spark, nowhere).count() == 0
