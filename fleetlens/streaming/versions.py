@@ -1,10 +1,13 @@
 """Streams in which one version of each trip counts, whatever the batches hold.
 
 The API delivers a trip many times. ``version_changes`` keeps the version that counts
-in the state of its trip and gives out signed changes: the new version with sign 1
+in the stream's state and gives out signed changes: the new version with sign 1
 and, if it replaces another, that one with sign -1. Sums and counts over signed
 changes equal those over the versions that count now, so reports need no second look
 at old records.
+
+Calling Python for every single trip would cost milliseconds each, so trips share
+their state in buckets, whose versions are compared all at once.
 """
 
 from __future__ import annotations
@@ -12,7 +15,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +34,38 @@ def clock_micros(time: Column) -> Column:
     return ((days * 24 + F.hour(time)) * 60 + F.minute(time)) * 60_000_000 + seconds
 
 
+KEY = ["key_1", "key_2"]  # 128 bits of hash stand for a key
+HOUR_MS = 3_600_000
+
+
+def pack(versions: pd.DataFrame) -> bytes:
+    """A table of versions as bytes, for the state store."""
+    sink = pa.BufferOutputStream()
+    table = pa.Table.from_pandas(versions, preserve_index=False)
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(data: bytes, types: dict[str, str]) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_pandas().astype(types)
+
+
+def counted(tables: list[pd.DataFrame], order: list[str], latest: bool) -> pd.DataFrame:
+    """The version of each key that is first by ``order``, or last; of equal ones, that of the first table."""
+    every = pd.concat(tables, ignore_index=True)
+    return every.sort_values(order, ascending=not latest, kind="stable").drop_duplicates(KEY)
+
+
 def version_changes(
-    records: DataFrame, key: str, order: list[str], values: list[str], latest: bool = False, until: str | None = None, delay: str = "1 day"
+    records: DataFrame,
+    key: str,
+    order: list[str],
+    values: list[str],
+    latest: bool = False,
+    until: str | None = None,
+    delay: str = "1 day",
+    buckets: int = 128,
 ) -> DataFrame:
     """``values`` and ``sign`` of each version that starts or ceases to count.
 
@@ -40,36 +75,51 @@ def version_changes(
 
     ``until`` names a column with the microsecond up to which other records of the key
     can matter. Once the stream's ``fetched_at`` has passed it by ``delay``, a timer
-    drops the state of the key. Records that arrive later than ``delay`` out of
+    drops the version from the state. Records that arrive later than ``delay`` out of
     order are ignored.
+
+    A bucket's state is written anew when it changes. Take more buckets, before the
+    first start, if many millions of keys are kept.
     """
-    columns = [*order, *values, *([until] if until else [])]
-    types = {f.name: f.dataType for f in records.schema.fields}
-    kinds = [float if isinstance(types[c], (T.DoubleType, T.FloatType)) else int for c in columns]
-    fields = [T.StructField(c, T.DoubleType() if kind is float else T.LongType()) for c, kind in zip(columns, kinds)]
-    changes = T.StructType([*fields[len(order) : len(order) + len(values)], T.StructField("sign", T.IntegerType())])
+    columns = [*KEY, *order, *values, *([until] if until else [])]
+    doubles = {f.name for f in records.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    types = {c: "Float64" if c in doubles else "Int64" for c in columns}
+    fields = [T.StructField(c, T.DoubleType() if c in doubles else T.LongType()) for c in values]
+    changes = T.StructType([*fields, T.StructField("sign", T.IntegerType())])
 
     def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        before = best = tuple(state.get) if state.exists else None
-        for frame in frames:
-            row = frame.sort_values(order, ascending=not latest, kind="stable")[columns].iloc[:1]
-            found = tuple(None if pd.isna(v) else kind(v) for v, kind in zip(next(row.itertuples(index=False, name=None)), kinds))
-            places = found[: len(order)], best and best[: len(order)]
-            if best is None or (places[0] > places[1] if latest else places[0] < places[1]):
-                best = found
-        if best != before:
-            state.update(best)
+        old = unpack(state.get[0], types) if state.exists else pd.DataFrame({c: pd.Series(dtype=t) for c, t in types.items()})
+        old["row"] = np.arange(len(old))
+        best, waiting, rows = old, [], 0
+        for frame in () if state.hasTimedOut else frames:
+            waiting.append(frame[columns].astype(types).assign(row=-1))
+            rows += len(frame)
+            if rows > max(len(best), 100_000):
+                best, waiting, rows = counted([best, *waiting], order, latest), [], 0
+        if waiting:
+            best = counted([best, *waiting], order, latest)
+        gone, new = old[~np.isin(old["row"], best["row"])], best[best["row"] < 0]
+        kept = best
         if until:
-            state.setTimeoutTimestamp(max(best[-1] // 1000, state.getCurrentWatermarkMs()) + 1)
-        counted = [(before, -1), (best, 1)] if best != before else []
-        rows = [(*row[len(order) : len(order) + len(values)], sign) for row, sign in counted if row]
-        yield pd.DataFrame(rows, columns=changes.names)
+            kept = best[best[until] // 1000 >= state.getCurrentWatermarkMs()]
+        if not len(kept):
+            if state.exists:
+                state.remove()
+        else:
+            if len(new) or len(kept) < len(old):
+                state.update((pack(kept[columns]),))
+            if until:
+                state.setTimeoutTimestamp(int(kept[until].min()) // 1000 + HOUR_MS)
+        yield pd.concat([gone.assign(sign=-1), new.assign(sign=1)])[changes.names]
 
-    keyed = records.where(F.col(key).isNotNull())
+    hashes = {"key_1": F.xxhash64(key), "key_2": F.xxhash64(F.lit(1), key)}
+    keyed = records.where(F.col(key).isNotNull()).withColumns(hashes).withColumn("bucket", F.pmod("key_1", F.lit(buckets)))
+    timers = GroupStateTimeout.NoTimeout
     if until:
-        keyed = keyed.withColumn("fetched_at", F.timestamp_micros(clock_micros(F.col("fetched_at")))).withWatermark("fetched_at", delay)
-    timers = GroupStateTimeout.EventTimeTimeout if until else GroupStateTimeout.NoTimeout
-    return keyed.groupBy(key).applyInPandasWithState(update, changes, T.StructType(fields), "append", timers)
+        clock = F.timestamp_micros(clock_micros(F.col("fetched_at")))
+        keyed = keyed.withColumn("fetched_at", clock).withWatermark("fetched_at", delay)
+        columns_in, timers = [*columns, "fetched_at"], GroupStateTimeout.EventTimeTimeout
+    else:
+        columns_in = columns
+    stored = T.StructType([T.StructField("versions", T.BinaryType())])
+    return keyed.select("bucket", *columns_in).groupBy("bucket").applyInPandasWithState(update, changes, stored, "append", timers)
