@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.schema import API_TRIP_COLUMNS
 from fleetlens.sources.catalog import write_version
-from fleetlens.sources.feed import page_records, typed_fields
+from fleetlens.sources.feed import allow_repeated_keys, page_records, typed_fields
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no copy of the package
 
@@ -53,7 +53,7 @@ def follow_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def load_pages(spark: SparkSession, pages: DataFrame, folder: str) -> PagedLoad:
     """Store the trips of all complete loads under ``folder``, and apart from them what could not be used."""
-    answers = pages.withColumn("records", F.when(F.col("status") == 200, page_records(F.col("response"))))
+    answers = allow_repeated_keys(pages).withColumn("records", F.when(F.col("status") == 200, page_records(F.col("response"))))
     answers = answers.withColumns({"n_records": F.array_size("records").cast("long"), "rejected": F.col("records").isNull()}).drop("records")
     stored = spark.read.schema(answers.schema).parquet(write_version(answers, f"{folder}/responses", ("rejected",)))
 

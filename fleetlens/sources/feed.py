@@ -17,7 +17,6 @@ from __future__ import annotations
 import sys
 
 import json
-import math
 import os
 import urllib.parse
 import urllib.request
@@ -25,7 +24,7 @@ import urllib.request
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from fleetlens.functions.timestamps import parse_trip_time
 from fleetlens.schema import API_TRIP_COLUMNS, RAW_SCHEMA, TIME_COLUMNS
@@ -34,6 +33,15 @@ from fleetlens.schema import API_TRIP_COLUMNS, RAW_SCHEMA, TIME_COLUMNS
 TYPED_COLUMNS = ("feed_seq", "fetched_at", *API_TRIP_COLUMNS)
 
 
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to read JSON objects in which a key is repeated; the last value counts.
+
+    Such objects are valid JSON. Without the setting, Spark's variants reject them.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def _elements(body: Column) -> Column:
     """The text as the elements of a JSON array, so that anything after the first value shows."""
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
@@ -65,7 +73,7 @@ def parse_json_records(df: DataFrame, col: str = "body", schema: T.StructType =
     numbers both convert; unknown keys are ignored; trip-time fields are
     parsed as wall-clock time. ``keep`` lists input columns to carry along.
     """
-    parsed = df.withColumn("_v", _elements(F.col(col)))
+    parsed = allow_repeated_keys(df).withColumn("_v", _elements(F.col(col)))
     parsed = parsed.filter(_is_object(F.col(col), F.col("_v")))
     return parsed.select(*keep, *[_field(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
@@ -85,7 +93,7 @@ def parse_feed_records(feed: DataFrame) -> DataFrame:
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """Feed records whose body is not a JSON object, with the raw text unchanged."""
     return (
-        feed.withColumn("_v", _elements(F.col("body")))
+        allow_repeated_keys(feed).withColumn("_v", _elements(F.col("body")))
         .filter(~_is_object(F.col("body"), F.col("_v")))
         .select("feed_seq", "page_offset", "body")
     )
@@ -93,7 +101,7 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
 
 def typed_or_rejected(feed: DataFrame) -> DataFrame:
     """Every feed record once: typed, or with its raw text where ``rejected`` is true."""
-    parsed = feed.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")).withColumn("_v", _elements(F.col("body")))
+    parsed = allow_repeated_keys(feed).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")).withColumn("_v", _elements(F.col("body")))
     parsed = parsed.withColumn("rejected", ~_is_object(F.col("body"), F.col("_v")))
     typed = [F.when(~F.col("rejected"), _field(f.name, f.dataType)).alias(f.name) for f in API_RECORD_SCHEMA.fields]
     body = F.when(F.col("rejected"), F.col("body")).alias("body")
@@ -137,6 +145,10 @@ class PageFetcher:
     def fetch(self, limit: int, offset: int, where: str | None = None) -> list:
         raise NotImplementedError
 
+    def count(self, where: str | None = None) -> int:
+        """How many records there are at present."""
+        raise NotImplementedError
+
 
 class HttpPageFetcher(PageFetcher):
     """Pages from an endpoint that takes ``$limit``, ``$offset``, ``$order`` and ``$where``."""
@@ -144,16 +156,20 @@ class HttpPageFetcher(PageFetcher):
     def __init__(self, url: str, order: str = ":id", timeout: float = 300.0):
         self.url, self.order, self.timeout = url, order, timeout
 
-    def fetch(self, limit, offset, where=None):
-        params = {"$limit": limit, "$offset": offset, "$order": self.order}
+    def _get(self, params: dict, where: str | None) -> list:
         if where:
             params["$where"] = where
-        query = urllib.parse.urlencode(params)
-        with urllib.request.urlopen(f"{self.url}?{query}", timeout=self.timeout) as resp:
+        with urllib.request.urlopen(f"{self.url}?{urllib.parse.urlencode(params)}", timeout=self.timeout) as resp:
             if resp.status != 200:
-                raise IOError(f"page at offset {offset}: HTTP {resp.status}")
+                raise IOError(f"{self.url} with {params}: HTTP {resp.status}")
             return json.loads(resp.read().decode("utf-8"))
 
+    def fetch(self, limit, offset, where=None):
+        return self._get({"$limit": limit, "$offset": offset, "$order": self.order}, where)
+
+    def count(self, where=None):
+        return int(next(iter(self._get({"$select": "count(*)"}, where)[0].values())))
+
 
 class FilePageFetcher(PageFetcher):
     """Pages stored as ``page-<offset>.json`` files (a recorded API, for replay and tests)."""
@@ -161,12 +177,24 @@ class FilePageFetcher(PageFetcher):
     def __init__(self, folder: str):
         self.folder = folder
 
+    def _page(self, offset: int) -> list:
+        with open(os.path.join(self.folder, f"page-{offset}.json"), encoding="utf-8") as fh:
+            return json.load(fh)
+
+    def _offsets(self) -> list[int]:
+        return sorted(int(n[5:-5]) for n in os.listdir(self.folder) if n.startswith("page-") and n.endswith(".json"))
+
     def fetch(self, limit, offset, where=None):
-        path = os.path.join(self.folder, f"page-{offset}.json")
-        if not os.path.exists(path):
-            return []
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)[:limit]
+        end, found = offset + limit, []
+        starts = self._offsets()
+        for start, following in zip(starts, [*starts[1:], end]):
+            if start < end and following > offset:
+                found += self._page(start)[max(offset - start, 0) : end - start]
+        return found
+
+    def count(self, where=None):
+        last = self._offsets()[-1:]
+        return last[0] + len(self._page(last[0])) if last else 0
 
 
 def make_fetcher(options: dict) -> PageFetcher:
@@ -191,21 +219,43 @@ class _PagedReader(DataSourceReader):
         self.page_size = int(options.get("page_size", 50_000))
 
     def partitions(self):
-        n = math.ceil(self.limit / self.page_size)
-        return [
-            _Page(self.start + i * self.page_size, min(self.page_size, self.limit - i * self.page_size))
-            for i in range(n)
-        ]
+        return _pages(self.start, self.start + self.limit, self.page_size)
 
     def read(self, partition):
-        fetcher = make_fetcher(self.options)
-        records = fetcher.fetch(partition.limit, partition.offset, self.options.get("where"))
-        for i, rec in enumerate(records[: partition.limit]):
-            yield (partition.offset, i, rec if isinstance(rec, str) else json.dumps(rec))
+        return _read_page(self.options, partition)
+
+
+class _PagedStreamReader(DataSourceStreamReader):
+    """Follows an API to which records are added at the end; an offset is a number of records."""
+
+    def __init__(self, options: dict):
+        self.options = options
+
+    def initialOffset(self):
+        return {"offset": int(self.options.get("offset", 0))}
+
+    def latestOffset(self):
+        return {"offset": make_fetcher(self.options).count(self.options.get("where"))}
+
+    def partitions(self, start, end):
+        return _pages(start["offset"], end["offset"], int(self.options.get("page_size", 50_000)))
+
+    def read(self, partition):
+        return _read_page(self.options, partition)
+
+
+def _pages(start: int, end: int, page_size: int) -> list[_Page]:
+    return [_Page(at, min(page_size, end - at)) for at in range(start, end, page_size)]
+
+
+def _read_page(options: dict, page: _Page):
+    records = make_fetcher(options).fetch(page.limit, page.offset, options.get("where"))
+    for i, record in enumerate(records[: page.limit]):
+        yield (page.offset, i, record if isinstance(record, str) else json.dumps(record))
 
 
 class PagedJsonDataSource(DataSource):
-    """``spark.read.format("paged_json")``: options url | pages_folder, limit, offset, page_size, where, order."""
+    """Format ``paged_json``, to read or stream: options url | pages_folder, limit, offset, page_size, where, order."""
 
     @classmethod
     def name(cls):
@@ -217,6 +267,9 @@ class PagedJsonDataSource(DataSource):
     def reader(self, schema):
         return _PagedReader(dict(self.options))
 
+    def streamReader(self, schema):
+        return _PagedStreamReader(dict(self.options))
+
 
 def read_paged_json(
     spark,
@@ -245,6 +298,17 @@ def read_paged_json(
     return reader.load()
 
 
+def stream_paged_json(spark, url: str | None = None, page_size: int = 50_000, where: str | None = None, pages_folder: str | None = None) -> DataFrame:
+    """Stream all records of a paged API, then those that are added to it, in rows like those of ``read_paged_json``.
+
+    Each batch fetches what came since the last one, one task per page. The stream's
+    checkpoint holds how many records were read, so a restart reads none twice.
+    """
+    spark.dataSource.register(PagedJsonDataSource)
+    options = {"url": url, "where": where, "pages_folder": pages_folder, "page_size": page_size}
+    return spark.readStream.format("paged_json").options(**{k: v for k, v in options.items() if v is not None}).load()
+
+
 def _ship_with_job() -> None:
     """Pickle this module's task-side functions by value.
 

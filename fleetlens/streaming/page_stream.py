@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schema import API_TRIP_COLUMNS, PAGE_SCHEMA
-from fleetlens.sources.feed import page_records, typed_fields
+from fleetlens.sources.feed import allow_repeated_keys, page_records, typed_fields
 from fleetlens.streaming.parts import read_parts, run_stream, write_part
 
 #: Which of two records came first.
@@ -34,7 +34,7 @@ def good_records() -> Column:
 
 def typed_records(pages: DataFrame) -> DataFrame:
     """One typed row per record of a good response, with its place in the page from 1."""
-    each = pages.select("load_id", "page_offset", "page_seq", "fetched_at", F.posexplode(good_records()).alias("place", "record"))
+    each = allow_repeated_keys(pages).select("load_id", "page_offset", "page_seq", "fetched_at", F.posexplode(good_records()).alias("place", "record"))
     numbered = each.withColumn("record_no", F.col("place") + 1)
     return numbered.select(*PAGE_COLUMNS, *typed_fields("record")).select(*PAGE_COLUMNS, *API_TRIP_COLUMNS)
 
@@ -47,7 +47,7 @@ def start_page_ingest(pages: DataFrame, folder: str, checkpoint: str, available_
     spark = pages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good = batch.withColumn("good", good_records().isNotNull())
+        good = allow_repeated_keys(batch).withColumn("good", good_records().isNotNull())
         first = good.where("good").groupBy("load_id", "page_offset").agg(F.min("page_seq").alias("page_seq"))
         known = read_parts(spark, f"{folder}/pages", first.schema, batch_id)
         same_page = [F.col(f"f.{c}").eqNullSafe(F.col(f"k.{c}")) for c in ("load_id", "page_offset")]

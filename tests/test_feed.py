@@ -14,7 +14,7 @@ from fleetlens.operators import feed_merge
 from fleetlens.schema import FEED_SCHEMA
 from pyspark.sql import types as T
 
-from fleetlens.sources.feed import feed_rejects, latest_versions, parse_feed_records, parse_json_records, read_paged_json
+from fleetlens.sources.feed import feed_rejects, latest_versions, parse_feed_records, parse_json_records, read_paged_json, stream_paged_json
 
 T0 = dt.datetime(2024, 5, 1, 10, 0)
 
@@ -73,6 +73,27 @@ def test_paged_reader_reads_each_page_once_and_short_last_page(spark):
     assert df.rdd.getNumPartitions() == 3
 
 
+def test_streamed_api_is_read_once_across_restarts(spark, tmp_path):
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    for upto in (25, 25, 38):  # the API grows while the stream is stopped; the second run finds nothing new
+        for off in range(0, upto, 10):
+            (pages / f"page-{off}.json").write_text(json.dumps([{"trip_id": f"t{i}"} for i in range(off, min(off + 10, upto))]))
+        query = stream_paged_json(spark, pages_folder=str(pages), page_size=7).writeStream.format("parquet")
+        query = query.option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ckpt")).start()
+        query.processAllAvailable()
+        query.stop()
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(json.loads(r.body)["trip_id"] for r in rows) == sorted(f"t{i}" for i in range(38))
+    assert sorted(r.page_offset + r.record_index for r in rows) == list(range(38))
+
+
+def test_repeated_keys_are_valid_and_the_last_one_counts(spark):
+    # A body made up for the test.
+    feed = spark.createDataFrame([(1, T0, 0, '{"trip_id": "a", "fare": "1", "fare": "2"}')], FEED_SCHEMA)
+    assert feed_rejects(feed).count() == 0 and parse_feed_records(feed).first().fare == 2.0
+
+
 def test_merge_is_idempotent_and_ignores_older_records(spark, feed):
     records = parse_feed_records(feed)
     root = tempfile.mkdtemp(prefix="store-")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlens.operators import quality
 from fleetlens.plans import reports
+from fleetlens.plans.context import trips
+from fleetlens.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
@@ -62,6 +65,7 @@ def test_month_filter_prunes_partitions(spark, sf0001):
 
 
 def test_small_lookup_files_are_broadcast(spark, sf001):
-    plan = _plan(reports.validate_raw_trips(spark, sf001))
+    lookups = [read_table(spark, sf001, t) for t in ("community_areas", "census_tracts")]
+    plan = _plan(quality.rule_checks(trips(spark, sf001), *lookups))
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
