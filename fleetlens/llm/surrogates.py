@@ -210,10 +210,11 @@ class Replacer:
         if kind == "ip":
             return ".".join(map(str, self.shuffle([int(x) for x in text.split(".")], [256] * 4, kind)))
         if kind == "secret":
-            if len(text) < 32 or any(c not in HEX for c in text):
+            if len(text) < 32 or any(c not in HEX for c in text.lower()):
                 return self.characters(text, kind)
-            lower = self.characters(text.lower(), kind, HEX)
-            return lower.upper() if text.isupper() else lower
+            # All spellings of a hexadecimal secret have one surrogate, each letter in the case of its place.
+            new = self.characters(text.lower(), kind, HEX)
+            return new.upper() if text.isupper() else "".join(c.upper() if o.isupper() else c for o, c in zip(text, new))
         if kind == "phone":
             country = re.match(r"\+\d+(?=[ .(-])|", text)[0]
             return country + self.characters(text[len(country) :], kind)
@@ -266,16 +267,24 @@ class Replacer:
         """The text with surrogates, and the number of entities."""
         found, parts, at, seen = self.entities(text), [], 0, {}
         for start, end, kind in found:
-            value = text[start:end]
-            new = self.surrogate(kind, value)
-            value = value.lower() if kind == "given name" else value
-            if seen.setdefault((kind, new.lower() if kind == "given name" else new), value) != value:
-                raise ValueError("two entities of a document have the same surrogate")
+            new, entity = self.surrogate(kind, text[start:end]), identity(kind, text[start:end])
+            for _ in range(100):
+                if seen.setdefault((kind, identity(kind, new)), entity) == entity:
+                    break
+                new = self.surrogate(kind, new)  # taken by another entity of the text: draw again
             parts += [text[at:start], new]
             at = end
         return "".join([*parts, text[at:]]), len(found)
 
 
+def identity(kind: str, text: str) -> str:
+    """The same for all spellings of one entity."""
+    if kind == "ip":
+        return ".".join(str(int(x)) for x in text.split("."))
+    one_case = kind in ("email", "given name") or kind == "secret" and len(text) >= 32 and all(c in HEX for c in text.lower())
+    return text.lower() if one_case else text
+
+
 def check_digit(body: str) -> int:
     """The last digit that makes a payment card number valid."""
     digits = [int(c) for c in reversed(body) if c.isdigit()]
@@ -312,7 +321,7 @@ def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replacer = Replacer(key.encode())
         for batch in batches:
-            pairs = {(kind, t[a:b].lower() if kind in ("email", "given name") else t[a:b]) for t in batch.column(0).to_pylist() if t for a, b, kind in replacer.entities(t)}
+            pairs = {(kind, identity(kind, t[a:b])) for t in batch.column(0).to_pylist() if t for a, b, kind in replacer.entities(t)}
             rows = [(kind, value, replacer.surrogate(kind, value)) for kind, value in sorted(pairs)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(3)], ["kind", "value", "surrogate"])
 

@@ -11,6 +11,8 @@ import hashlib
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -143,6 +145,26 @@ def test_main_text_of_pages(spark):
     assert got == {i: want.format(i) for i in range(60)} | {90: "", 91: "", 92: ""}
 
 
+def test_quotes_and_unclosed_tags_lose_no_text():
+    texts = lambda html: [b.text for b in blocks.page_blocks(html)]
+    assert texts("<p title=it's>Text one.</p><p>Can't stop</p>") == ["Text one.", "Can't stop"]
+    assert texts("<p title='a > b' class = \"x>y\">In</p><p it's>Out</p>") == ["In", "Out"]
+    assert texts("<p>if a <b and more") == ["if a <b and more"]
+    assert texts('<p title="open>Text</p>') == ["Text"]
+    start = time.perf_counter()
+    for part in ("<a ", "<!", "<a x='", "<div>t", "</b>", "<p><i>"):
+        blocks.page_blocks(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 60
+
+
+def test_a_page_of_many_blocks_needs_little_memory():
+    page = blocks.page_blocks("<p>one two" * 20_000)
+    tracemalloc.start()
+    (main,) = blocks.BlockLabeller()([page])
+    assert len(main) == 20_000 and tracemalloc.get_traced_memory()[1] < 30_000_000
+    tracemalloc.stop()
+
+
 def test_long_and_repeated_pages_train_the_labeller(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(blocks, "training_pages", lambda pages: seen.append(len(pages)) or [])
@@ -196,6 +218,21 @@ def test_every_mention_of_a_name_gets_its_surrogate(text, names):
     assert got == re.sub("[<>]", "", want)
 
 
+def test_one_secret_in_two_spellings_is_one_entity():
+    """The secret is made up for this test."""
+    secret = "aB3dE6f7A1b2C3d4e5F6a7B8c9D0e1F2"
+    replacer = surrogates.Replacer(b"key")
+    new = replacer(f"token={secret} token={secret.lower()} token={secret.upper()}, hosts 10.1.2.3 and 10.1.2.4")[0]
+    found = re.findall(r"token=(\w+)", new)
+    assert len({f.lower() for f in found}) == 1 and secret.lower() not in new.lower()
+
+
+def test_a_taken_surrogate_is_drawn_again(monkeypatch):
+    replacer = surrogates.Replacer(b"key")
+    monkeypatch.setattr(replacer, "surrogate", lambda kind, text: {"10.1.2.3": "9.9.9.9", "10.1.2.4": "9.9.9.9"}.get(text, "8.8.8.8"))
+    assert replacer("10.1.2.3 10.1.2.4 10.1.2.3")[0] == "9.9.9.9 8.8.8.8 9.9.9.9"
+
+
 def test_given_names_are_listed_once():
     names = [n.lower() for group in surrogates.GIVEN_NAMES.values() for n in group]
     assert len(names) == len(set(names))
