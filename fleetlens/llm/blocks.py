@@ -40,8 +40,11 @@ MAIN_PATHS = ["article p", "article h1", "article h2", "article ul li", "article
 
 PATH_BUCKETS, WORD_BUCKETS, NUMBERS = 512, 32, 4
 INPUTS, HIDDEN = PATH_BUCKETS + WORD_BUCKETS + NUMBERS, 12
-#: A comment or declaration, or a tag with its name and attributes; quotes may hold any character.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.DOTALL)
+#: A comment or declaration, or a tag with its name and attributes. A quote after an equals sign may hold any
+#: character; other quotes are letters like any. What is never closed reaches to the end of the page.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.DOTALL)
+#: No page needs more open elements; browsers have the same limit.
+DEEPEST = 512
 ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 RAW_TAGS = {tag: re.compile(f"</{tag}(?![a-z])", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
 WORD = re.compile(r"\w+")
@@ -125,6 +128,7 @@ class BlockParser:
                 if self.open[i][0] in CONTAINERS:
                     break
         if tag not in EMPTY_TAGS:
+            self.close_from(DEEPEST - 1)
             self.open.append((tag, NAMES[tag, attributes]))
             self.hidden += tag in HIDDEN_TAGS
             self.links += tag == "a"
@@ -141,6 +145,8 @@ class BlockParser:
         at = 0
         while True:
             m = MARKUP.search(html, at)
+            if m and m[2] and m[0][-1] != ">":
+                m = None  # a tag that is never closed is text
             data = html[at : m.start() if m else len(html)]
             if data and not self.hidden:
                 data = unescape(data)
@@ -166,14 +172,15 @@ def page_blocks(html: str | None) -> list[Block]:
     return BlockParser().read(html or "")
 
 
-def inputs(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of the blocks (place, page, input), and which places hold a block."""
-    out = np.zeros((max(map(len, pages)), len(pages), INPUTS), np.float32)
+def inputs(pages: list[list[Block]], low: int = 0, high: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the blocks (place, page, input) at places from ``low`` to ``high``, and which places hold a block."""
+    high = min(max(map(len, pages)), high or 1 << 60)
+    out = np.zeros((high - low, len(pages), INPUTS), np.float32)
     mask = np.zeros(out.shape[:2] + (1,), np.float32)
     for j, page in enumerate(pages):
-        mask[: len(page), j] = 1
-        for i, block in enumerate(page):
-            row, words = out[i, j], WORD.findall(block.text)
+        mask[: max(len(page) - low, 0), j] = 1
+        for i, block in enumerate(page[low:high], low):
+            row, words = out[i - low, j], WORD.findall(block.text)
             row[PATHS[block.path]] = 1
             counts = np.bincount([WORDS[word] for word in words], minlength=WORD_BUCKETS)
             row[PATH_BUCKETS:-NUMBERS] = counts / max(1, len(words))
@@ -185,12 +192,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """States after each place; the state stands still where the mask is 0."""
-    h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
-    out = np.zeros((*x.shape[:2], HIDDEN), np.float32)
-    driven = x @ w + b
-    for t in range(len(x)):
+def lstm(driven: np.ndarray, mask: np.ndarray, u: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """States after each place, given what its input adds to the gates; the state stands still where the mask is 0."""
+    h = c = np.zeros((driven.shape[1], HIDDEN), np.float32)
+    out = np.zeros((*driven.shape[:2], HIDDEN), np.float32)
+    for t in range(len(driven)):
         gates = driven[t] + h @ u
         i, f, o = (sigmoid(gates[:, k * HIDDEN : (k + 1) * HIDDEN]) for k in range(3))
         g = np.tanh(gates[:, 3 * HIDDEN :])
@@ -228,10 +234,15 @@ class BlockLabeller:
         one = lambda: [scale(INPUTS, 4 * HIDDEN), scale(HIDDEN, 4 * HIDDEN), np.repeat(np.float32([0, 1, 0, 0]), HIDDEN)]
         self.weights = [*one(), *one(), scale(2 * HIDDEN, 1), np.zeros(1, np.float32)]
 
-    def states(self, x: np.ndarray, mask: np.ndarray, traces: tuple[list, list] | None = None) -> np.ndarray:
-        there, back = traces or (None, None)
+    def drive(self, x: np.ndarray) -> np.ndarray:
+        """What inputs add to the gates of both directions."""
         w = self.weights
-        return np.concatenate([lstm(x, mask, *w[:3], there), lstm(x[::-1], mask[::-1], *w[3:6], back)[::-1]], 2)
+        return np.concatenate([x @ w[0] + w[2], x @ w[3] + w[5]], 2)
+
+    def states(self, driven: np.ndarray, mask: np.ndarray, traces: tuple[list, list] | None = None) -> np.ndarray:
+        there, back = traces or (None, None)
+        on, off = driven[:, :, : 4 * HIDDEN], driven[::-1, :, 4 * HIDDEN :]
+        return np.concatenate([lstm(on, mask, self.weights[1], there), lstm(off, mask[::-1], self.weights[4], back)[::-1]], 2)
 
     def __call__(self, pages: list[list[Block]]) -> list[np.ndarray]:
         """For each page, which of its blocks are main text."""
@@ -240,8 +251,10 @@ class BlockLabeller:
         while order:  # pages of like length together
             size = max(1, min(64, 20_000 // len(pages[order[-1]])))
             group, order = order[-size:], order[:-size]
-            x, mask = inputs([pages[i] for i in group])
-            main = (self.states(x, mask) @ self.weights[6] + self.weights[7])[:, :, 0] > 0
+            # Inputs are wide, so a long page gets them piece by piece.
+            pieces = (inputs([pages[i] for i in group], low, low + 2000) for low in range(0, len(pages[group[-1]]), 2000))
+            driven, mask = (np.concatenate(parts) for parts in zip(*((self.drive(x), m) for x, m in pieces)))
+            main = (self.states(driven, mask) @ self.weights[6] + self.weights[7])[:, :, 0] > 0
             for j, i in enumerate(group):
                 out[i] = main[: len(pages[i]), j]
         return out
@@ -263,7 +276,7 @@ class BlockLabeller:
             for g in random.permutation(len(groups)):
                 x, mask, truth = groups[g]
                 traces: tuple[list, list] = ([], [])
-                states = self.states(x, mask, traces)
+                states = self.states(self.drive(x), mask, traces)
                 error = (sigmoid(states @ self.weights[6] + self.weights[7]) - truth) * mask / mask.sum()
                 d_states = error @ self.weights[6].T
                 gradients = lstm_gradients(x, mask, self.weights[1], traces[0], d_states[:, :, :HIDDEN])
