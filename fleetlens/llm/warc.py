@@ -153,6 +153,8 @@ def http_payload(block: bytes) -> tuple[bytes, int]:
 
 
 RECORDS = "name string, page_id long, record_type string, refers_to long, payload_digest string, segment int, total long, block binary"
+#: Archives are read by so many tasks at most.
+MOST_TASKS = 10_000
 PAGES = "page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -200,7 +202,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 sizes.append(size)
             yield pa.RecordBatch.from_arrays([page_ids, kinds, refers, digests, pa.array(sizes, pa.int64()), pa.array(payloads, pa.binary())], ["page_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"])
 
-    records = archives.select("archive").repartition(F.col("archive")).mapInArrow(parse, RECORDS)
+    # A given number of partitions is kept; of its own accord Spark would merge the short list into one task.
+    records = archives.select("archive").repartition(min(max(archives.count(), 1), MOST_TASKS)).mapInArrow(parse, RECORDS)
     segment = F.struct("segment", "block")
     columns = ["page_id", "record_type", "refers_to", "payload_digest", "total"]
     single = records.where("segment is null").select(*columns, F.array(segment).alias("parts"))

@@ -9,8 +9,11 @@ width of the ids only.
 
 from __future__ import annotations
 
+import json
+import os
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,9 @@ from fleetlens.llm.words import ranges, text_chunks
 MAGIC = b"FLWM0001"
 BLOCK_WORDS = 8
 SHARD_TOKENS = 1 << 20
+SHARDS = "task int, task_start long, n_tokens long, image binary"
+#: A task remembers the ids of about so many words.
+KNOWN_WORDS = 500_000
 
 
 class WaveletMatrix:
@@ -102,15 +108,60 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, read from the last plane upwards."""
-        out = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if self.bits <= 16 else np.uint32
+        out = np.zeros(self.length, kind)
         for level in range(self.bits - 1, -1, -1):
-            bit = np.unpackbits(self.planes[level].view(np.uint8), count=self.length, bitorder="little").astype(bool)
-            parted, out = out, np.empty(self.length, np.uint32)
-            out[~bit] = parted[: self.zeros[level]]
-            out[bit] = parted[self.zeros[level] :] | np.uint32(1 << (self.bits - 1 - level))
+            bit = np.unpackbits(self.planes[level].view(np.uint8), count=self.length, bitorder="little").view(bool)
+            parted, out = out, np.empty(self.length, kind)
+            out[np.flatnonzero(~bit)] = parted[: self.zeros[level]]
+            out[np.flatnonzero(bit)] = parted[self.zeros[level] :] | kind(1 << (self.bits - 1 - level))
         return out
 
 
+class LibraryWords:
+    """Ids of words as the tokenizers library gives them.
+
+    A call of the library costs more than a short word does. So plain words, with or
+    without punctuation after them, are encoded many at a time, if the vocabulary marks
+    the tokens that end a run of letters or of punctuation.
+    """
+
+    together = 500
+
+    def __init__(self, description: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
+        self.library = Tokenizer.from_str(description)
+        suffix = json.loads(description)["model"].get("end_of_word_suffix")
+        names = self.library.get_vocab()
+        self.ends = np.zeros(max(names.values(), default=0) + 1, bool)
+        self.ends[[number for name, number in names.items() if suffix and name.endswith(suffix)]] = True
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in turn, and the end of each text in them."""
+        found = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int64), np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in turn, and the number of ids of each word."""
+        starts, lengths = np.zeros(len(words), np.int64), np.full(len(words), -1)
+        bare = [w.rstrip(b".,;:!?") for w in words]
+        plain = np.flatnonzero(np.fromiter(map(bytes.isalpha, bare), bool, len(words)) & self.ends.any())
+        pieces = 1 + (np.fromiter(map(len, words), np.int64, len(words)) > np.fromiter(map(len, bare), np.int64, len(words)))
+        groups = [plain[i : i + self.together] for i in range(0, len(plain), self.together)]
+        ids, ends = self.encode([b" ".join([words[i] for i in group.tolist()]).decode() for group in groups])
+        for group, low, high in zip(groups, [0, *ends], ends):
+            cuts, last = np.flatnonzero(self.ends[ids[low:high]]) + 1, np.cumsum(pieces[group]) - 1
+            if len(cuts) == last[-1] + 1 and cuts[-1] == high - low:
+                cuts = cuts[last]
+                starts[group] = low + np.append(0, cuts[:-1])
+                lengths[group] = np.diff(cuts, prepend=0)
+        rest = np.flatnonzero(lengths < 0)
+        others, ends = self.encode([words[i].decode() for i in rest.tolist()])
+        lengths[rest] = np.diff(ends, prepend=0)
+        starts[rest] = len(ids) + ends - lengths[rest]
+        return np.concatenate([ids, others])[ranges(starts, lengths)], lengths
+
+
 def pack_shard(ids: np.ndarray, lengths: np.ndarray, doc_ids: np.ndarray, known: np.ndarray, bits: int) -> bytes:
     """File image of a shard: header, document table, rank counts and bit-planes, compressed."""
     matrix = WaveletMatrix.build(ids, bits)
@@ -145,22 +196,16 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
         description = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_str(description.value)
-        bits = max(int(end_id), library.get_vocab_size() - 1).bit_length()
-
-        def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for ids in found for i in ids), np.int64, lengths.sum()), lengths
-
-        encoder, partition, number = TextEncoder(encode_words), TaskContext.get().partitionId(), 0
+        words = LibraryWords(description.value)
+        bits = max(int(end_id), len(words.ends) - 1).bit_length()
+        encoder, task, start = TextEncoder(words, KNOWN_WORDS), TaskContext.get().partitionId(), 0
         kept: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
 
         def shard() -> pa.RecordBatch:
             ids, lengths, doc_ids, known = map(np.concatenate, zip(*kept))
             kept.clear()
-            row = {"shard": [(partition << 32) + number], "n_tokens": [len(ids)], "image": [pack_shard(ids, lengths, doc_ids, known, bits)]}
-            return pa.RecordBatch.from_pydict(row, pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("image", pa.binary())]))
+            row = [pa.array([v], t) for v, t in ((task, pa.int32()), (start, pa.int64()), (len(ids), pa.int64()), (pack_shard(ids, lengths, doc_ids, known, bits), pa.binary()))]
+            return pa.RecordBatch.from_arrays(row, ["task", "task_start", "n_tokens", "image"])
 
         for batch in batches:
             known = ~np.asarray(batch.column(0).is_null())
@@ -172,14 +217,15 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                 out[ranges(np.cumsum(lengths) - lengths, lengths - 1)] = ids
                 kept.append((out, lengths, doc_ids[i:j], known[i:j]))
                 if sum(len(k[0]) for k in kept) >= shard_tokens:
-                    yield shard()
-                    number += 1
+                    packed = shard()
+                    start += packed.column(2)[0].as_py()
+                    yield packed
         if kept:
             yield shard()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, "shard long, n_tokens long, image binary").write.option("compression", "none").parquet(folder)
+    ordered.mapInArrow(run, SHARDS).write.option("compression", "none").parquet(folder)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,19 +234,20 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, image in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for task, task_start, image in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 matrix, doc_ids, known, lengths = open_shard(image.as_py())
                 ids, ends = matrix.values().astype("<u4"), np.cumsum(lengths)
                 for i in range(0, len(lengths), 1000):
                     part = slice(i, i + 1000)
                     rows = [ids[b - n : b].tobytes() for b, n in zip(ends[part], lengths[part])]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), shard)), pa.array(doc_ids[part], mask=~known[part]), pa.array(ends[part] - lengths[part]), pa.array(rows, pa.binary())],
-                        ["shard", "doc_id", "start", "token_ids"],
+                        [pa.array(np.full(len(rows), task, np.int32)), pa.array(doc_ids[part], mask=~known[part]), pa.array(task_start + ends[part] - lengths[part]), pa.array(rows, pa.binary())],
+                        ["task", "doc_id", "start", "token_ids"],
                     )
 
-    shards = spark.read.schema("shard long, n_tokens long, image binary").parquet(folder)
-    before = F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = shards.select("shard", F.coalesce(before, F.lit(0)).alias("tokens_before"))  # a row for each shard
-    found = shards.select("shard", "image").mapInArrow(run, "shard long, doc_id long, start long, token_ids binary")
-    return found.join(F.broadcast(offsets), "shard").select("doc_id", (F.col("start") + F.col("tokens_before")).alias("start"), "token_ids")
+    shards = spark.read.schema(SHARDS).parquet(folder)
+    tasks = shards.groupBy("task").agg(F.sum("n_tokens").alias("n_tokens"))  # a row for each task that wrote
+    before = F.sum("n_tokens").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = tasks.select("task", F.coalesce(before, F.lit(0)).alias("tokens_before"))
+    found = shards.select("task", "task_start", "image").mapInArrow(run, "task int, doc_id long, start long, token_ids binary")
+    return found.join(F.broadcast(offsets), "task").select("doc_id", (F.col("start") + F.col("tokens_before")).alias("start"), "token_ids")

@@ -259,6 +259,15 @@ def test_archives_round_trip_with_segments(spark):
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if origin == i else ("revisit", origin))
         assert bytes(got[i].payload) == (payload if origin == i else b"")
     assert archives.count() > 1
+    assert warc.read_archives(archives).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_words_are_encoded_together_like_alone(library):
+    words = [w.encode() for t in made_up_texts(6, 30) if t for w in t.split()] + [b"a", b"It's", "É".encode(), b"<|endoftext|>", b"x<|endoftext|>y"]
+    encoder = wavelet.LibraryWords(library.to_str())
+    encoder.together = 7
+    ids, lengths = encoder(words)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [library.encode(w.decode(), add_special_tokens=False).ids for w in words]
 
 
 def test_repeated_passages_equal_plain_version(docs, texts):
