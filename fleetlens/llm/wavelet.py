@@ -126,7 +126,7 @@ class LibraryWords:
     the tokens that end a run of letters or of punctuation.
     """
 
-    together = 500
+    together = 100
 
     def __init__(self, description: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
@@ -144,11 +144,12 @@ class LibraryWords:
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in turn, and the number of ids of each word."""
         starts, lengths = np.zeros(len(words), np.int64), np.full(len(words), -1)
-        bare = [w.rstrip(b".,;:!?") for w in words]
-        plain = np.flatnonzero(np.fromiter(map(bytes.isalpha, bare), bool, len(words)) & self.ends.any())
-        pieces = 1 + (np.fromiter(map(len, words), np.int64, len(words)) > np.fromiter(map(len, bare), np.int64, len(words)))
+        texts = [w.decode() for w in words]
+        bare = [t.rstrip(".,;:!?") for t in texts]
+        plain = np.flatnonzero(np.fromiter(map(str.isalpha, bare), bool, len(words)) & self.ends.any())
+        pieces = 1 + (np.fromiter(map(len, texts), np.int64, len(words)) > np.fromiter(map(len, bare), np.int64, len(words)))
         groups = [plain[i : i + self.together] for i in range(0, len(plain), self.together)]
-        ids, ends = self.encode([b" ".join([words[i] for i in group.tolist()]).decode() for group in groups])
+        ids, ends = self.encode([" ".join([texts[i] for i in group.tolist()]) for group in groups])
         for group, low, high in zip(groups, [0, *ends], ends):
             cuts, last = np.flatnonzero(self.ends[ids[low:high]]) + 1, np.cumsum(pieces[group]) - 1
             if len(cuts) == last[-1] + 1 and cuts[-1] == high - low:
@@ -156,7 +157,7 @@ class LibraryWords:
                 starts[group] = low + np.append(0, cuts[:-1])
                 lengths[group] = np.diff(cuts, prepend=0)
         rest = np.flatnonzero(lengths < 0)
-        others, ends = self.encode([words[i].decode() for i in rest.tolist()])
+        others, ends = self.encode([texts[i] for i in rest.tolist()])
         lengths[rest] = np.diff(ends, prepend=0)
         starts[rest] = len(ids) + ends - lengths[rest]
         return np.concatenate([ids, others])[ranges(starts, lengths)], lengths
