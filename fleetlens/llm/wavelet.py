@@ -118,6 +118,15 @@ class WaveletMatrix:
         return out
 
 
+def word_ends(description: str) -> np.ndarray:
+    """For each token id, whether the vocabulary marks it as the end of a run of letters or of punctuation."""
+    suffix = json.loads(description)["model"].get("end_of_word_suffix")
+    names = Tokenizer.from_str(description).get_vocab()
+    ends = np.zeros(max(names.values(), default=0) + 1, bool)
+    ends[[number for name, number in names.items() if suffix and name.endswith(suffix)]] = True
+    return ends
+
+
 class LibraryWords:
     """Ids of words as the tokenizers library gives them.
 
@@ -128,13 +137,9 @@ class LibraryWords:
 
     together = 100
 
-    def __init__(self, description: str) -> None:
+    def __init__(self, description: str, ends: np.ndarray) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
-        self.library = Tokenizer.from_str(description)
-        suffix = json.loads(description)["model"].get("end_of_word_suffix")
-        names = self.library.get_vocab()
-        self.ends = np.zeros(max(names.values(), default=0) + 1, bool)
-        self.ends[[number for name, number in names.items() if suffix and name.endswith(suffix)]] = True
+        self.library, self.ends = Tokenizer.from_str(description), ends
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, and the end of each text in them."""
@@ -194,10 +199,11 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     one attempt of each task, on any file system.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        description = docs.sparkSession.sparkContext.broadcast(file.read())
+        description = file.read()
+    shared = docs.sparkSession.sparkContext.broadcast((description, word_ends(description)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = LibraryWords(description.value)
+        words = LibraryWords(*shared.value)
         bits = max(int(end_id), len(words.ends) - 1).bit_length()
         encoder, task, start = TextEncoder(words, KNOWN_WORDS), TaskContext.get().partitionId(), 0
         kept: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []

@@ -263,8 +263,8 @@ def test_archives_round_trip_with_segments(spark):
 
 
 def test_words_are_encoded_together_like_alone(library):
-    words = [w.encode() for t in made_up_texts(6, 30) if t for w in t.split()] + [b"a", b"It's", "É".encode(), b"<|endoftext|>", b"x<|endoftext|>y"]
-    encoder = wavelet.LibraryWords(library.to_str())
+    words = [w.encode() for t in made_up_texts(6, 30) if t for w in t.split()] + [b"a", b"a,", b"b,.;", b"...", "İx.".encode(), "İ.".encode(), "x́!".encode(), b"It's", "É".encode(), b"<|endoftext|>", b"x<|endoftext|>y"]
+    encoder = wavelet.LibraryWords(library.to_str(), wavelet.word_ends(library.to_str()))
     encoder.together = 7
     ids, lengths = encoder(words)
     assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [library.encode(w.decode(), add_special_tokens=False).ids for w in words]
