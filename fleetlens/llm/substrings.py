@@ -71,22 +71,23 @@ def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", tex
         raise ValueError("a window needs two words at least")
     last = F.lit(2**63 - 1)
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), last).alias("id"), F.col(text).cast("string").alias("text"))
+    rows = rows.withColumn("key", F.xxhash64("id", "text"))  # rows with equal ids can have different texts
 
     def half_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, keys = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for i, j, data, offsets in text_chunks(batch.column(1)):
                 words = find_words(data, offsets, powers)
                 at, hashes = chosen_windows(words, width, powers)
                 row = words.rows[at]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[i:j][row]), pa.array((at - words.first[row]).astype(np.int32))], ["hash", "id", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[i:j][row]), pa.array(keys[i:j][row]), pa.array((at - words.first[row]).astype(np.int32))], ["hash", "id", "key", "at"])
 
     def full_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            places = batch.column(2)
+            ids, keys = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            places = batch.column(3)
             for i, j, data, offsets in text_chunks(batch.column(1)):
                 words = find_words(data, offsets, powers)
                 at, hashes = window_hashes(words, width, powers)
@@ -95,7 +96,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", tex
                 near = covered(np.maximum(half - (width - width // 2), 0), width - width // 2 + 1, len(words.hashes))[at]
                 at, hashes = at[near], hashes[near]
                 row = words.rows[at]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[i:j][row]), pa.array((at - words.first[row]).astype(np.int32))], ["hash", "id", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[i:j][row]), pa.array(keys[i:j][row]), pa.array((at - words.first[row]).astype(np.int32))], ["hash", "id", "key", "at"])
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of rows ordered by hash and id: those whose hash began with a smaller id."""
@@ -108,14 +109,14 @@ def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", tex
             group = np.cumsum(new)
             least = np.concatenate([[before[1] if before[1] is not None else 0], ids[new]])[group]
             before = (hashes[-1], least[-1])
-            yield batch.select([1, 2]).filter(pa.array(ids > least))
+            yield batch.select([2, 3]).filter(pa.array(ids > least))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 200):
                 part = batch.slice(i, 200)
                 counts, removed, kept = [], [], []
-                for text_, starts in zip(part.column(1), part.column(2)):
+                for text_, starts in zip(part.column(1), part.column(3)):
                     words = (text_.as_py() or "").encode().split()
                     gone = np.zeros(len(words), bool)
                     if starts.is_valid:
@@ -126,13 +127,13 @@ def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", tex
                     kept.append(b" ".join(words))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    windows = "hash long, id long, at int"
+    windows = "hash long, id long, key long, at int"
     halves = rows.mapInArrow(half_windows, windows)
     repeated = halves.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    places = reliable_checkpoint(halves.join(repeated, "hash", "left_semi").groupBy("id").agg(F.collect_list("at").alias("places")))
+    places = reliable_checkpoint(halves.join(repeated, "hash", "left_semi").groupBy("key").agg(F.collect_list("at").alias("places")))
     full = with_places(rows, places).where("places is not null").mapInArrow(full_windows, windows)
     ordered = full.repartition(F.col("hash")).sortWithinPartitions("hash", "id")
-    starts = reliable_checkpoint(ordered.mapInArrow(later, "id long, at int").groupBy("id").agg(F.collect_list("at").alias("places")))
+    starts = reliable_checkpoint(ordered.mapInArrow(later, "key long, at int").groupBy("key").agg(F.collect_list("at").alias("places")))
     result = "id long, n_words long, n_removed long, kept string"
     touched = with_places(rows, starts).mapInArrow(keep, result)
     rest = with_places(rows, starts, False).mapInArrow(keep, result)
@@ -140,14 +141,14 @@ def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", tex
 
 
 def with_places(rows: DataFrame, places: DataFrame, matching: bool = True) -> DataFrame:
-    """Rows with the ``places`` of their id; or, if not ``matching``, the rows that surely have none."""
-    bits = rows.sparkSession.sparkContext.broadcast(bit_filter(places, "id"))
+    """Rows with the ``places`` of their key; or, if not ``matching``, the rows that surely have none."""
+    bits = rows.sparkSession.sparkContext.broadcast(bit_filter(places, "key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(bits.value, batch.column(0).to_numpy()) == matching))
+            yield batch.filter(pa.array(may_hold(bits.value, batch.column(2).to_numpy()) == matching))
 
     passed = rows.mapInArrow(run, rows.schema)
     if matching:
-        return passed.join(places, "id", "left")
+        return passed.join(places, "key", "left").select("id", "text", "key", "places")
     return passed.withColumn("places", F.lit(None).cast("array<int>"))

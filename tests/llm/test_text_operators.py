@@ -288,6 +288,14 @@ def test_repeated_passages_equal_plain_version(docs, texts):
     assert total > 1000
 
 
+def test_rows_with_equal_ids_keep_their_own_words(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words[:60])), (5, " ".join(["x", *words])), (5, "short"), (5, " ".join(f"v{i}" for i in range(201))), (None, " ".join(words[10:60])), (None, "other"), (5, "short")]
+    got = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, 60, 0, rows[0][1]), (5, 201, 60, " ".join(["x", *words[60:]])), (5, 1, 0, "short"), (5, 201, 0, rows[3][1]), (None, 50, 50, ""), (None, 1, 0, "other"), (5, 1, 0, "short")]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+
+
 def test_text_counts_equal_plain_version(docs, texts):
     for r in rules.text_counts(docs).collect():
         text = texts[r.doc_id]
