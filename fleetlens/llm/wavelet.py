@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,14 +25,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm.bpe import TextEncoder
-from fleetlens.llm.words import ranges, text_chunks
+from fleetlens.llm.words import LOWER, ranges, text_chunks
 
 MAGIC = b"FLWM0001"
 BLOCK_WORDS = 8
 SHARD_TOKENS = 1 << 20
 SHARDS = "task int, task_start long, n_tokens long, image binary"
-#: A task remembers the ids of about so many words.
+#: A worker process remembers the ids of about so many words.
 KNOWN_WORDS = 500_000
+#: Marks that may follow a word directly; an apostrophe can be a part of one.
+MARKS = string.punctuation.replace("'", "")
+IS_MARK, IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
+IS_MARK[list(MARKS.encode())] = IS_LETTER[list(string.ascii_letters.encode())] = True
 
 
 class WaveletMatrix:
@@ -130,16 +136,41 @@ def word_ends(description: str) -> np.ndarray:
 class LibraryWords:
     """Ids of words as the tokenizers library gives them.
 
-    A call of the library costs more than a short word does. So plain words, with or
-    without punctuation after them, are encoded many at a time, if the vocabulary marks
-    the tokens that end a run of letters or of punctuation.
+    A call of the library costs more than a short word does. So words of letters alone
+    are encoded many at a time, if the vocabulary marks the tokens that end such a run.
     """
 
     together = 100
 
-    def __init__(self, description: str, ends: np.ndarray) -> None:
+    def __init__(self, description: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
-        self.library, self.ends = Tokenizer.from_str(description), ends
+        self.library, self.ends = Tokenizer.from_str(description), word_ends(description)
+        self.special = [t["content"].lower().encode() for t in json.loads(description).get("added_tokens", [])]
+        # Whether capitals, and a space between a letter and a mark after it, leave the ids as they are.
+        self.folds = self.same(string.ascii_uppercase, string.ascii_lowercase)
+        self.parts = all(self.same(f"a{mark}b", f"a {mark}b") for mark in MARKS)
+
+    def same(self, a: str, b: str) -> bool:
+        return self.library.encode(a, add_special_tokens=False).ids == self.library.encode(b, add_special_tokens=False).ids
+
+    def simplify(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same rows with fewer distinct words and the same ids: small letters, and marks apart from letters.
+
+        A capital before a character outside ASCII stays, as the two may be one accented letter.
+        Rows among which a special token may stand are left alone.
+        """
+        small = LOWER[data]
+        text = small.tobytes()
+        if any(token in text for token in self.special):
+            return data, offsets
+        if self.folds:
+            accented = np.flatnonzero(data[1:] >= 128)
+            small[accented] = data[accented]
+            data = small
+        if self.parts:
+            at = np.flatnonzero(IS_MARK[data[1:]] & IS_LETTER[data[:-1]]) + 1
+            data, offsets = np.insert(data, at, 32), offsets + np.searchsorted(at, offsets)
+        return data, offsets
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, and the end of each text in them."""
@@ -149,16 +180,13 @@ class LibraryWords:
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in turn, and the number of ids of each word."""
         starts, lengths = np.zeros(len(words), np.int64), np.full(len(words), -1)
-        texts = [w.decode() for w in words]
-        bare = [t.rstrip(".,;:!?") for t in texts]
-        plain = np.flatnonzero(np.fromiter(map(str.isalpha, bare), bool, len(words)) & self.ends.any())
-        pieces = 1 + (np.fromiter(map(len, texts), np.int64, len(words)) > np.fromiter(map(len, bare), np.int64, len(words)))
+        texts = b" ".join(words).decode().split(" ")
+        plain = np.flatnonzero(np.fromiter(map(str.isalpha, texts), bool, len(words)) & self.ends.any())
         groups = [plain[i : i + self.together] for i in range(0, len(plain), self.together)]
         ids, ends = self.encode([" ".join([texts[i] for i in group.tolist()]) for group in groups])
         for group, low, high in zip(groups, [0, *ends], ends):
-            cuts, last = np.flatnonzero(self.ends[ids[low:high]]) + 1, np.cumsum(pieces[group]) - 1
-            if len(cuts) == last[-1] + 1 and cuts[-1] == high - low:
-                cuts = cuts[last]
+            cuts = np.flatnonzero(self.ends[ids[low:high]]) + 1
+            if len(cuts) == len(group) and cuts[-1] == high - low:
                 starts[group] = low + np.append(0, cuts[:-1])
                 lengths[group] = np.diff(cuts, prepend=0)
         rest = np.flatnonzero(lengths < 0)
@@ -168,6 +196,13 @@ class LibraryWords:
         return np.concatenate([ids, others])[ranges(starts, lengths)], lengths
 
 
+@lru_cache(1)
+def word_encoder(description: str) -> tuple[LibraryWords, TextEncoder]:
+    """The encoder of a worker process, which keeps the words it knows from task to task."""
+    words = LibraryWords(description)
+    return words, TextEncoder(words, KNOWN_WORDS)
+
+
 def pack_shard(ids: np.ndarray, lengths: np.ndarray, doc_ids: np.ndarray, known: np.ndarray, bits: int) -> bytes:
     """File image of a shard: header, document table, rank counts and bit-planes, compressed."""
     matrix = WaveletMatrix.build(ids, bits)
@@ -200,12 +235,12 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         description = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast((description, word_ends(description)))
+    shared = docs.sparkSession.sparkContext.broadcast(description)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = LibraryWords(*shared.value)
+        words, encoder = word_encoder(shared.value)
         bits = max(int(end_id), len(words.ends) - 1).bit_length()
-        encoder, task, start = TextEncoder(words, KNOWN_WORDS), TaskContext.get().partitionId(), 0
+        task, start = TaskContext.get().partitionId(), 0
         kept: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
 
         def shard() -> pa.RecordBatch:
@@ -218,7 +253,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
             known = ~np.asarray(batch.column(0).is_null())
             doc_ids = np.asarray(batch.column(0).fill_null(0), np.int64)
             for i, j, data, offsets in text_chunks(batch.column(1)):
-                ids, ends = encoder(data, offsets)
+                ids, ends = encoder(*words.simplify(data, offsets))
                 lengths = np.diff(ends) + 1
                 out = np.full(lengths.sum(), end_id, np.uint16 if bits <= 16 else np.uint32)
                 out[ranges(np.cumsum(lengths) - lengths, lengths - 1)] = ids

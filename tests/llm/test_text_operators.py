@@ -16,11 +16,13 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import blocks, bpe, contamination, jobs, language, near_copies, rules, substrings, surrogates, warc, wavelet
+from fleetlens.llm.words import text_chunks
 from fleetlens.session import new_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -264,12 +266,24 @@ def test_archives_round_trip_with_segments(spark):
 
 def test_words_are_encoded_together_like_alone(library):
     words = [w.encode() for t in made_up_texts(6, 30) if t for w in t.split()] + [b"a", b"a,", b"b,.;", b"...", "İx.".encode(), "İ.".encode(), "x́!".encode(), b"It's", "É".encode(), b"<|endoftext|>", b"x<|endoftext|>y"]
-    encoder = wavelet.LibraryWords(library.to_str(), wavelet.word_ends(library.to_str()))
+    encoder = wavelet.LibraryWords(library.to_str())
     encoder.together = 7
     ids, lengths = encoder(words)
     assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [library.encode(w.decode(), add_special_tokens=False).ids for w in words]
 
 
+def test_simpler_words_have_the_same_ids(library):
+    """Capitals, marks and accents in random order, with and without special tokens."""
+    encoder = wavelet.LibraryWords(library.to_str())
+    assert encoder.folds and encoder.parts
+    signs, draw = [*"abHEKT'’.,;<>|=-_ \n019éÉßσΣİ中", "\u0331", "\u0301", "\u0338", "'s", "'RE", "\x85"], random.Random(3)
+    for special in ([], ["<|endoftext|>", "<|EndOfText|>"]):
+        texts = ["", *("".join(draw.choices(signs + special, k=draw.randrange(25))) for _ in range(3000))]
+        for _, _, data, offsets in text_chunks(pa.array(texts)):
+            ids, ends = bpe.TextEncoder(encoder)(*encoder.simplify(data, offsets))
+            assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_repeated_passages_equal_plain_version(docs, texts):
     words = {i: WORD.findall(t) for i, t in texts.items()}
     owner = {}
