@@ -14,7 +14,6 @@ import os
 import string
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -196,11 +195,16 @@ class LibraryWords:
         return np.concatenate([ids, others])[ranges(starts, lengths)], lengths
 
 
-@lru_cache(1)
-def word_encoder(description: str) -> tuple[LibraryWords, TextEncoder]:
-    """The encoder of a worker process, which keeps the words it knows from task to task."""
-    words = LibraryWords(description)
-    return words, TextEncoder(words, KNOWN_WORDS)
+def word_encoder(kept: dict) -> tuple[LibraryWords, TextEncoder]:
+    """The encoder that ``kept`` holds, made from its description at first use.
+
+    ``kept`` is a broadcast value. Each worker process has one copy of it for all its
+    tasks, so words known from one task are known in the next.
+    """
+    if "encoder" not in kept:
+        words = LibraryWords(kept["description"])
+        kept["encoder"] = words, TextEncoder(words, KNOWN_WORDS)
+    return kept["encoder"]
 
 
 def pack_shard(ids: np.ndarray, lengths: np.ndarray, doc_ids: np.ndarray, known: np.ndarray, bits: int) -> bytes:
@@ -235,7 +239,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         description = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast(description)
+    shared = docs.sparkSession.sparkContext.broadcast({"description": description})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, encoder = word_encoder(shared.value)
