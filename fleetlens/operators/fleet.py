@@ -3,17 +3,9 @@
 Shifts and repositioning moves need each trip's predecessor in the same cab's
 ordered trip sequence. Ordering a cab's whole history in one window would put
 a hot cab (or a placeholder id shared by many rows) into a single task, so
-the sequence is cut into pieces instead:
-
-1. within each (cab, piece), ``lag`` gives the predecessor of every trip but
-   the first;
-2. each piece's first row carries a summary of the piece (its last trip); a
-   window over these summaries (one row per cab and active piece, bounded by
-   the calendar) hands each piece the last trip of the cab's previous piece;
-3. that row fills in the predecessor of each piece's first trip.
-
-A piece is one clock hour of one cab, so the trips of a placeholder id that many
-cabs share spread over as many tasks as there are hours.
+the sequence is cut into pieces instead: one day of one cab each. Within a piece
+a window does the work. What passes from piece to piece is carried by a few rows
+of each, which are bounded by the calendar, so every trip is shuffled once.
 """
 
 from __future__ import annotations
@@ -42,41 +34,18 @@ def with_previous(
     The output keeps the piece column ``_piece`` and a ``_first`` flag marking
     each piece's first row.
     """
-    ts = order[0]
-    order_key = F.struct(*order)
-    d = df.withColumn("_piece", F.date_trunc("hour", ts)).withColumn("_self", F.struct(*carry))
     within = Window.partitionBy(entity, "_piece").orderBy(*order)
-    whole_piece = Window.partitionBy(entity, "_piece")
-    d = (
-        d.withColumn("_lag", F.lag("_self").over(within))
-        .withColumn("_first", F.row_number().over(within) == 1)
-        .withColumn("_piece_last", F.max_by("_self", order_key).over(whole_piece))
-    )
-    return (
-        carry_across_pieces(d, entity, "_piece_last", "_carry", "previous")
-        .withColumn(prev, F.coalesce(F.col("_lag"), F.col("_carry")))
-        .drop("_lag", "_carry", "_self", "_piece_last")
+    before = F.lag(F.struct(*carry))
+    d = df.withColumn("_piece", F.date_trunc("day", order[0])).withColumns(
+        {
+            prev: before.over(within),
+            "_first": F.row_number().over(within) == 1,
+            "_last": F.lead(F.lit(1)).over(within).isNull(),
+        }
     )
-
-
-def carry_across_pieces(d: DataFrame, entity: str, piece_value: str, name: str, how: str) -> DataFrame:
-    """Join to each row ``name``: ``piece_value`` of the entity's previous active piece
-    (``how="previous"``) or its maximum over all earlier pieces (``how="max"``).
-
-    ``piece_value`` is constant within an (entity, piece) and is read from the
-    piece's first row (``_first``), so no aggregate is needed. The per-piece
-    table has one row per entity and active piece, its window is bounded by
-    the calendar, and it is joined back on the (entity, piece) key.
-    """
-    pieces = Window.partitionBy(entity).orderBy("_piece")
-    if how == "previous":
-        value = F.lag(piece_value).over(pieces)
-    elif how == "max":
-        value = F.max(piece_value).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
-    else:
-        raise ValueError(how)
-    per_piece = d.filter(F.col("_first")).select(entity, "_piece", value.alias(name))
-    return d.join(per_piece, [entity, "_piece"], "left")
+    # Among the first and last rows of all pieces, a first row follows the last one of the piece before.
+    edges = d.where("_first or _last").withColumn(prev, before.over(Window.partitionBy(entity).orderBy(*order)))
+    return d.where("not _first").union(edges.where("_first")).drop("_last")
 
 
 def taxi_daily_utilization(trips: DataFrame) -> DataFrame:
@@ -106,31 +75,39 @@ def taxi_shifts(trips: DataFrame, max_break_hours: float = 4.0) -> DataFrame:
     """Split each cab's trips into shifts separated by breaks over ``max_break_hours``.
 
     A trip opens a shift if it is the cab's first or starts more than the
-    break after the previous trip's finish. Each trip's shift is named by the
-    start of the latest opening trip at or before it: a running maximum within
-    the cab's piece, else carried from the cab's earlier pieces.
+    break after the previous trip's finish. The trips of a cab's day are summed up
+    in runs without such a break; a day's first run goes on with the shift of the
+    day before unless there is a break between them.
     """
-    brk = int(max_break_hours * 3600)
+    brk = F.lit(int(max_break_hours * 3600))
     base = trips.filter(F.col("taxi_id").isNotNull() & F.col(START).isNotNull()).select(
-        "taxi_id", "trip_id", START, "trip_total", finish_time().alias("finish")
+        "taxi_id", "trip_id", START, "trip_total", finish_time().alias("finish"), F.to_date(START).alias("day")
     )
-    # The sequence is read by several branches; a reliable checkpoint (in the
-    # cluster's checkpoint folder) computes the de-duplicated trips once.
-    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish"])
-    opens = F.col("prev").isNull() | (F.col(START) > F.timestamp_add("SECOND", F.lit(brk), F.col("prev.finish")))
-    seq = seq.withColumn("_open", F.when(opens, F.col(START)))
-    running = Window.partitionBy("taxi_id", "_piece").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    whole_piece = Window.partitionBy("taxi_id", "_piece")
-    seq = seq.withColumn("_open_so_far", F.max("_open").over(running)).withColumn(
-        "_piece_open", F.max("_open").over(whole_piece)
+    within = Window.partitionBy("taxi_id", "day").orderBy(*ORDER)
+    opens = F.col(START) > F.timestamp_add("SECOND", brk, F.lag("finish").over(within))
+    day_end = F.when(F.lead("finish").over(within).isNull(), F.col("finish"))
+    marked = base.withColumns({"opens": F.coalesce(opens.cast("int"), F.lit(0)), "day_end": day_end})
+    runs = (
+        marked.withColumn("run", F.sum("opens").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("taxi_id", "day", "run")
+        .agg(
+            F.min(START).alias("start"),
+            F.max("finish").alias("finish"),
+            F.max("day_end").alias("day_end"),
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("trip_total").alias("revenue"),
+        )
     )
-    named = carry_across_pieces(seq, "taxi_id", "_piece_open", "_carry_open", "max").withColumn(
-        "shift_start", F.coalesce(F.col("_open_so_far"), F.col("_carry_open"))
+    in_order = Window.partitionBy("taxi_id").orderBy("day", "run")
+    before = F.lag("day_end").over(in_order)
+    opens = (F.col("run") > 0) | before.isNull() | (F.col("start") > F.timestamp_add("SECOND", brk, before))
+    named = runs.withColumn("opened", F.when(opens, F.col("start"))).withColumn(
+        "shift_start", F.max("opened").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     return named.groupBy("taxi_id", "shift_start").agg(
         F.max("finish").alias("shift_end"),
-        F.count(F.lit(1)).alias("trips"),
-        F.coalesce(F.sum("trip_total"), F.lit(0.0)).alias("revenue"),
+        F.sum("trips").alias("trips"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
     )
 
 
@@ -143,7 +120,7 @@ def deadhead_flows(trips: DataFrame, max_gap_hours: float = 2.0) -> DataFrame:
     base = trips.filter(F.col("taxi_id").isNotNull() & F.col(START).isNotNull()).select(
         "taxi_id", "trip_id", START, "pickup_community_area", "dropoff_community_area", finish_time().alias("finish")
     )
-    seq = with_previous(reliable_checkpoint(base), "taxi_id", ["finish", "dropoff_community_area"])
+    seq = with_previous(base, "taxi_id", ["finish", "dropoff_community_area"])
     gap = F.timestamp_diff("SECOND", F.col("prev.finish"), F.col(START))
     moves = seq.select(
         F.col("prev.dropoff_community_area").alias("from_area"),

@@ -85,3 +85,21 @@ def test_previous_trip_crosses_empty_days(spark):
     assert prev["a3"] == dt.datetime(2024, 1, 2, 0, 0)  # from the previous day's last trip
     assert prev["a6"] == dt.datetime(2024, 1, 2, 9, 30)  # three days earlier
     assert prev["a7"] == dt.datetime(2024, 1, 5, 9, 20)  # same start, earlier trip id
+
+
+def _steps(df) -> str:
+    return df._jdf.queryExecution().toString()
+
+
+def test_shifts_and_moves_store_no_copy_of_the_trips(spark):
+    trips = distinct_trips(raw_frame(spark, ROWS))
+    for report in (fleet.taxi_shifts(trips), fleet.deadhead_flows(trips)):
+        assert "trip_end_timestamp" in _steps(report)  # the plan goes back to the export
+
+
+def test_shift_goes_on_over_days_without_a_break(spark):
+    day = "01/{:02d}/2024 {} AM".format
+    rows = [trip(f"x{d}{h}", day(d, f"{h:02d}:00:00"), 3 * 3600 + 1800, 1.0, 8, 8, 1.0, "Cash", "A", taxi="X") for d in (1, 2) for h in (1, 5, 9)]
+    rows += [trip(f"y{d}", f"01/{d:02d}/2024 01:00:00 PM", 8 * 3600, 1.0, 8, 8, 1.0, "Cash", "A", taxi="X") for d in (1, 2)]
+    shifts = fleet.taxi_shifts(distinct_trips(raw_frame(spark, rows))).collect()
+    assert [(r.shift_start, r.shift_end, r.trips) for r in shifts] == [(dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 2, 21), 8)]
