@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.demand import START, hour_of
-from fleetlens.session import reliable_checkpoint
 
 ORDER = [START, "trip_id"]
 
@@ -142,23 +141,28 @@ def overlapping_taxi_trips(trips: DataFrame, slack_seconds: int = 900) -> DataFr
     No pairs are formed. Of the cab's trips that start before this one ends, all
     conflict with it but those that had ended when it started (both ends taken
     ``slack_seconds`` early), so two running counts give each trip's conflicts.
-    The counts run within a cab's clock hours and are carried from hour to hour.
+    The counts run within a cab's days and are carried from day to day. A trip goes
+    to the days of its start and its end, mostly one, and is counted up there.
     """
     timed = trips.where(F.col("taxi_id").isNotNull() & F.col(START).isNotNull() & (F.col("trip_seconds") > slack_seconds))
     second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(START))
-    kept = timed.select("trip_id", "taxi_id", START, "trip_seconds", second.alias("from"))
-    ends = F.col("from") + F.col("trip_seconds") - slack_seconds
-    points = F.explode(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("starts")), F.struct(ends.alias("at"), F.lit(0).alias("starts"))))
-    # Read twice: for the totals of the hours, and for the trips.
-    events = reliable_checkpoint(kept.select("*", points.alias("p")).select("trip_id", "taxi_id", START, "trip_seconds", "p.*"))
-    events = events.withColumn("hour", F.floor(F.col("at") / 3600))
-    earlier = Window.partitionBy("taxi_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = events.groupBy("taxi_id", "hour").agg(F.sum("starts").alias("s"), F.sum(1 - F.col("starts")).alias("e"))
-    hours = hours.select("taxi_id", "hour", F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("s"), F.coalesce(F.sum("e").over(earlier), F.lit(0)).alias("e"))
-    within = Window.partitionBy("taxi_id", "hour").orderBy("at")
+    names = ["trip_id", "taxi_id", START, "trip_seconds"]
+    kept = timed.select(*names, second.alias("from"), (second + F.col("trip_seconds") - slack_seconds).alias("to"))
+    day = lambda at: F.floor(at / 86400)
+    points = F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("starts")), F.struct(F.col("to").alias("at"), F.lit(0).alias("starts")))
+
+    earlier = Window.partitionBy("taxi_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = kept.select("taxi_id", F.explode(points).alias("p")).groupBy("taxi_id", day(F.col("p.at")).alias("day"))
+    totals = totals.agg(F.sum("p.starts").alias("s"), F.sum(1 - F.col("p.starts")).alias("e"))
+    days = totals.select("taxi_id", "day", F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("s"), F.coalesce(F.sum("e").over(earlier), F.lit(0)).alias("e"))
+
+    laid = kept.withColumn("day", F.explode(F.array_distinct(F.array(day(F.col("from")), day(F.col("to")))))).repartition("taxi_id", "day")
+    events = laid.select(*names, "day", F.explode(F.filter(points, lambda p: day(p["at"]) == F.col("day"))).alias("p")).select(*names, "day", "p.*")
+    within = Window.partitionBy("taxi_id", "day").orderBy("at")
     started = F.coalesce(F.sum("starts").over(within.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ended = F.sum(1 - F.col("starts")).over(within.rangeBetween(Window.unboundedPreceding, 0))
-    counted = events.withColumns({"started": started, "ended": ended}).join(hours, ["taxi_id", "hour"])
+    counted = events.withColumns({"started": started, "ended": ended}).join(days, ["taxi_id", "day"])
     part = F.when(F.col("starts") == 0, F.col("s") + F.col("started")).otherwise(-F.col("e") - F.col("ended"))
-    found = counted.groupBy("trip_id", "taxi_id", START, "trip_seconds").agg((F.sum(part) - 1).alias("conflicts"))
-    return found.where("conflicts > 0")
+    # Most trips are complete within their day: those without a conflict go no further.
+    parts = counted.groupBy("day", *names).agg(F.sum(part).alias("part"), F.count(F.lit(1)).alias("ends")).where("ends = 1 or part > 1")
+    return parts.groupBy(*names).agg((F.sum("part") - 1).alias("conflicts")).where("conflicts > 0")

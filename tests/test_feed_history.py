@@ -133,3 +133,8 @@ def test_overlaps_of_one_busy_cab(spark, seed):
     made = [(str(i), "cab", NOON + dt.timedelta(minutes=15 * draw.randrange(60)), draw.choice([0, 900, 901, 1800, 4000, 90_000])) for i in range(300)]
     df = spark.createDataFrame(made, "trip_id string, taxi_id string, trip_start_timestamp timestamp_ntz, trip_seconds int")
     assert {r.trip_id: r.conflicts for r in overlapping_taxi_trips(df).collect()} == conflicts(df.collect())
+
+
+def test_overlaps_store_no_copy_of_the_trips(spark, sf001):
+    report = reports.overlapping_taxi_trips(spark, sf001)
+    assert "taxi_trips.parquet" in "".join(report.inputFiles())  # the plan goes back to the export
