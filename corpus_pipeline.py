@@ -27,14 +27,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     A cosine grows with the number of different words, so repeated words are left out
     and the length is part of the measure: length * (1 / cosine ** 2 - 1) is about the
-    same for short and long texts of a language. Its usual value comes from labelled
-    documents that the prototypes were not learned from.
+    same for short and long texts of a language. Its usual value comes from all parts
+    of labelled documents that the prototypes were not learned from.
     """
     words = docs.withColumn("words", F.array_join(F.array_distinct(F.split("text", r"\s+")), " "))
     prototypes = language.learn_prototypes(words.where(~language.held_out()), "words")
     length, square = F.least(F.length("words"), F.lit(SAMPLE_LENGTH)), F.col("score") * F.col("score")
 
-    samples = words.where(language.held_out()).select("lang", F.substring("words", 1, SAMPLE_LENGTH).alias("words"))
+    parts = F.regexp_extract_all("words", F.lit(f"(?s).{{1,{SAMPLE_LENGTH}}}"), F.lit(0))
+    samples = words.where(language.held_out()).select("lang", F.explode(parts).alias("words"))
     right = language.identify_language(samples, prototypes, "words").where("lang_pred = lang and score > 0")
     usual = right.groupBy("lang").agg(F.percentile_approx(length * (1 - square) / square, 0.5).alias("unlikeness")).collect()
 

@@ -27,6 +27,18 @@ def test_texts_in_unknown_languages_are_dropped(spark, sf001):
     assert len(kept) >= 0.995 * len(known) and sum(known[i] != lang for i, lang in kept.items()) <= 2
 
 
+def test_whole_texts_show_what_is_usual_for_a_language(spark):
+    """Documents that open in another language than they go on in still tell what their own is like."""
+    rng = random.Random(4)
+    text = lambda letters, words: " ".join("".join(rng.choices(letters, k=6)) for _ in range(words))  # made up for this test
+    rows = [(i, "first", text("tuvwxyz", 50) + " " + text("abcdefg", 300)) for i in range(60)]
+    rows += [(i, "second", text("tuvwxyz", 350)) for i in range(60, 120)]
+    rows.append((120, None, text("hijklmnop", 180) + " " + text("abcdefg", 20)))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert kept == {i: lang for i, lang, _ in rows[:-1]}
+
+
 def test_null_and_equal_ids_do_not_share_a_fate(spark, tmp_path):
     rng = random.Random(6)
     copied, leaked, *clean = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(6))  # made up for this test
