@@ -8,7 +8,8 @@ were read earlier stay valid, and a merge that failed leaves nothing half done.
 
 Each row carries the version it came from (``fetched_at``, ``feed_seq``), so an
 out-of-order record never replaces a later one, and the same feed adds nothing
-when it is merged again.
+when it is merged again. A part holds each trip once, so a store of one part is read
+as it is.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from fleetlens.sources.feed import TYPED_COLUMNS, latest_versions, typed_or_reje
 from fleetlens.schema import RAW_SCHEMA, RESOLVED_COLUMNS
 from fleetlens.session import reliable_checkpoint
 
+# Ends the names of parts that hold each trip once.
+ONCE = "once"
+
 # Columns of the current-trip store, after its key and provenance columns.
 STORE_COLUMNS = (
     "taxi_id",
@@ -76,12 +80,17 @@ def read_store(spark: SparkSession, root: str) -> DataFrame | None:
     if not parts:
         return None
     rows = spark.read.schema(store_schema()).parquet(*parts)
-    newest = F.max_by(F.struct(*store_schema().fieldNames()), F.struct("fetched_at", "feed_seq"))
-    return rows.groupBy(F.col("trip_id").alias("_id")).agg(newest.alias("r")).select("r.*")
+    return rows if len(parts) == 1 and complete_versions(spark, root, ONCE) else newest_rows(rows)
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The row of the latest version of each trip; export rows come before all versions."""
+    newest = F.max_by(F.struct(*rows.columns), F.struct("fetched_at", "feed_seq"))
+    return rows.repartition("trip_id").groupBy(F.col("trip_id").alias("_id")).agg(newest.alias("r")).select("r.*")
 
 
 def store_from_export(trips: DataFrame) -> DataFrame:
-    """Initial store rows from distinct export trips (provenance 'export', no version)."""
+    """Initial store rows from export trips (provenance 'export', no version); copies may repeat."""
     return trips.select(
         "trip_id",
         F.lit("export").alias("source"),
@@ -108,10 +117,11 @@ def merge_into_store(
         known = stored.join(offered, "trip_id").where(F.struct("fetched_at", "feed_seq") >= F.col("offered"))
         feed = feed.join(known.select("trip_id"), "trip_id", "left_anti")
         initial = None if initial is None else initial.join(stored.select("trip_id"), "trip_id", "left_anti")
-    new = feed if initial is None else initial.select(*columns).union(feed.select(*columns))
-    new = reliable_checkpoint(new.select(*columns))
+    new = feed.select(*columns) if initial is None else newest_rows(initial.select(*columns).union(feed.select(*columns)))
+    if parts:
+        new = reliable_checkpoint(new)
     if not parts or not new.isEmpty():
-        write_version(new, root)
+        write_version(new, root, source=ONCE)
     return read_store(spark, root)
 
 

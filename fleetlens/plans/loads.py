@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import feed_merge, paged_loads, versions, warehouse
 from fleetlens.operators.ordering import sort_small
-from fleetlens.operators.cleaning import distinct_trips
+from fleetlens.operators.cleaning import parse_timestamps
 from fleetlens.plans.context import raw_trips, storage_root
 from fleetlens.sources.catalog import input_state, register_table, scan_table, write_version
 from fleetlens.sources.feed import parse_feed_records
@@ -122,9 +122,7 @@ def api_record_rejects(spark: SparkSession, root: str) -> DataFrame:
 def merge_feed_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the feed into the trip store seeded from the export; one current row per trip."""
     records = parse_feed_records(_feed(spark, root))
-    seed = feed_merge.store_from_export(
-        distinct_trips(raw_trips(spark, root), ["taxi_id", *[c for c in feed_merge.STORE_COLUMNS if c != "taxi_id"]])
-    )
+    seed = feed_merge.store_from_export(parse_timestamps(raw_trips(spark, root)))
     store = feed_merge.merge_into_store(spark, _out(spark, root, "trip_store"), records, seed)
     return store.select("trip_id", "source", "feed_seq", *feed_merge.STORE_COLUMNS)
 

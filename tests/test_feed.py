@@ -132,6 +132,17 @@ def test_merge_keeps_stored_files_and_adds_new_export_trips(spark, feed):
     assert {r.trip_id: r.source for r in again.collect()} == {"a": "feed", "b": "feed", "z": "export", "new": "export"}
 
 
+def test_a_merge_stores_each_trip_once(spark, feed):
+    root = tempfile.mkdtemp(prefix="store-")
+    export = spark.createDataFrame([("a",), ("z",), ("z",)], "trip_id string")  # a is in the feed too, z has a copy
+    for name in feed_merge.STORE_COLUMNS:
+        export = export.withColumn(name, F.lit(None).cast(feed_merge.store_schema()[name].dataType))
+    merged = feed_merge.merge_into_store(spark, root, parse_feed_records(feed), feed_merge.store_from_export(export))
+    stored = spark.read.option("recursiveFileLookup", True).parquet(root)
+    expected = [("a", "feed"), ("b", "feed"), ("z", "export")]
+    assert sorted((r.trip_id, r.source) for r in stored.collect()) == sorted((r.trip_id, r.source) for r in merged.collect()) == expected
+
+
 def test_body_must_be_one_object(spark):
     # Bodies made up for the test: text after the object, two objects, white space around one.
     bodies = ['{"trip_id": "x"} y', '{"trip_id": "x"}{"trip_id": "y"}', '{"trip_id": "x"}, {}', '\n\t {"trip_id": "ok"} \n', "[]", "3", "", None]
