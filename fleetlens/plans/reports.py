@@ -357,7 +357,7 @@ def approx_heavy_routes(spark: SparkSession, root: str) -> DataFrame:
 def _checked(spark: SparkSession, root: str, columns) -> DataFrame:
     """Distinct trips with the names of the rules that they break."""
     return quality.rule_checks(
-        raw_trips(spark, root).select(*columns).distinct(),
+        cleaning.distinct_rows(raw_trips(spark, root).select(*columns)),
         read_table(spark, root, "community_areas"),
         read_table(spark, root, "census_tracts"),
     )

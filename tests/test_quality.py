@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import quality, ranks
-from fleetlens.operators.cleaning import distinct_trips
+from fleetlens.operators.cleaning import dedupe_raw_trips, distinct_trips
+from fleetlens.plans.context import raw_trips
 from tests.rows import raw_frame, raw_row
 
 
@@ -94,3 +95,10 @@ def test_summary_counts_each_rule_once_per_trip(spark, sf001):
     s = {r.rule: r for r in reports.quality_rule_summary(spark, sf001).collect()}
     per_rule = {r.rule: r.n for r in v.groupBy("rule").agg(F.countDistinct("trip_id").alias("n")).collect()}
     assert {k: r.violations for k, r in s.items()} == per_rule
+
+
+def test_copies_are_looked_for_after_they_were_brought_together(spark, sf0001):
+    """Otherwise each task would hold all trips of its file in memory."""
+    for df in (dedupe_raw_trips(raw_trips(spark, sf0001)), distinct_trips(raw_trips(spark, sf0001))):
+        below = df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+        assert "FileScan" in below and "Aggregate" not in below
