@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.filters import bit_filter, may_hold
 from fleetlens.llm.words import Powers, find_words, mix, text_chunks, window_hashes
-from fleetlens.session import new_folder, reliable_checkpoint
+from fleetlens.session import reliable_checkpoint
 
 WIDTH = 5
 SMALL = 16  # sets below this size have a part for each shingle
 COMMON_PARTS = 1 << 18
 WINDOW_KEYS = 4_000_000
 BLOCK = 1024
+RUN_BYTES = 1 << 19  # of texts worked on at once
 LARGE = 64  # members of a part from which the nearest are compared before all
 
 
@@ -87,20 +88,26 @@ def common_parts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys that many documents share, sorted, with rough counts: a hint of fixed size for the order of parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, kept = Powers(), []
+        powers, window, used = Powers(), np.empty(WINDOW_KEYS, np.uint64), 0
 
-        def count() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(kept), return_counts=True)
-            kept.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], ["key", "n"])
+        def count(keys: np.ndarray) -> pa.RecordBatch:
+            keys.sort()  # in place: a window is most of what a task holds
+            again = np.flatnonzero(keys[1:] == keys[:-1])
+            found, counts = np.unique(keys[again], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts + 1)], ["key", "n"])
 
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                kept += [part_keys(s, band) for s in shingle_sets(data, offsets, powers) if len(s) for band in bands(len(s))]
-                if sum(map(len, kept)) > WINDOW_KEYS:
-                    yield count()
-        if kept:
-            yield count()
+            for _, _, data, offsets in text_chunks(batch.column(0), RUN_BYTES):
+                for shingles in shingle_sets(data, offsets, powers):
+                    for band in bands(len(shingles)) if len(shingles) else ():
+                        keys = part_keys(shingles, band)
+                        if used + len(keys) > len(window):
+                            yield count(window[:used])
+                            used = 0
+                        if len(keys) <= len(window):  # else a text alone, whose keys differ
+                            window[used : used + len(keys)] = keys
+                            used += len(keys)
+        yield count(window[:used])
 
     counts = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "key").limit(COMMON_PARTS).toArrow()
@@ -146,7 +153,7 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            for i, j, data, offsets in text_chunks(batch.column(1)):
+            for i, j, data, offsets in text_chunks(batch.column(1), RUN_BYTES):
                 rows = []
                 for shingles in shingle_sets(data, offsets, powers):
                     own = bands(len(shingles))
@@ -160,7 +167,7 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def kept_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, (common_keys, counts) = Powers(), common.value
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
+            for _, _, data, offsets in text_chunks(batch.column(0), RUN_BYTES):
                 rows: list[tuple[np.ndarray, int, int]] = []
                 for shingles in shingle_sets(data, offsets, powers):
                     for band in bands(len(shingles)) if len(shingles) else ():
@@ -169,34 +176,35 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                             at = np.minimum(np.searchsorted(common_keys, keys), len(common_keys) - 1)
                             often = np.where(common_keys[at] == keys, counts[at], 0)
                             keys = keys[np.argsort(often, kind="stable")]
-                        rows.append((keys[: len(shingles) // 3 + 1], node_of(shingles), band))
+                        rows.append((keys[: len(shingles) // 3 + 1], node_of(shingles), len(shingles) << 4 | band))
                 if rows:
                     lengths = [len(k) for k, _, _ in rows]
-                    columns = [np.concatenate([k for k, _, _ in rows]).view(np.int64), np.repeat(np.array([n for _, n, _ in rows], np.int64), lengths), np.repeat(np.array([b for _, _, b in rows], np.int32), lengths)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "band"])
+                    columns = [np.concatenate([k for k, _, _ in rows]).view(np.int64), np.repeat(np.array([n for _, n, _ in rows], np.int64), lengths), np.repeat(np.array([b for _, _, b in rows], np.int64), lengths)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "band_size"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of rows ordered by key and node: each node once for keys with several nodes."""
-        key = first = before = None
-        told = False  # whether the first node of the last key was given out
+        """Of rows ordered by key, size and node: each node once for keys where another node's size allows a match.
+
+        If any does, that of a neighbour in this order does.
+        """
+        rows, kept = np.zeros((3, 0), np.int64), np.zeros(0, bool)  # the last node so far
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys, nodes, band = (c.to_numpy() for c in batch.columns)
-            new = np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]])
-            group = np.cumsum(new)
-            firsts = np.concatenate([[first if first is not None else 0], nodes[new]])[group]
-            again = np.concatenate([[not new[0] and nodes[0] == before], (nodes[1:] == nodes[:-1]) & ~new[1:]])
-            kept = np.flatnonzero((nodes != firsts) & ~again)
-            groups, at = np.unique(group[kept], return_index=True)
-            opened = kept[at][(groups > 0) | (not told)]
-            told = bool(len(groups) and groups[-1] == group[-1]) or (told and group[-1] == 0)
-            key, first, before = keys[-1], firsts[-1], nodes[-1]
-            columns = [np.concatenate([keys[kept], keys[opened]]), np.concatenate([nodes[kept], firsts[opened]]), np.concatenate([band[kept], band[opened]])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "band"])
-
-    parts = texts.select("text").mapInArrow(kept_parts, "key long, node long, band int")
-    ordered = parts.repartition(F.col("key")).sortWithinPartitions("key", "node")
+            rows = np.concatenate([rows, np.stack([c.to_numpy() for c in batch.columns])], 1)
+            rows = rows[:, np.flatnonzero(np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(0)))] if rows.size else rows
+            (keys, _, band_size), before = rows, kept
+            sizes = band_size >> 4
+            near = (keys[1:] == keys[:-1]) & (4 * sizes[:-1] >= 3 * sizes[1:])
+            kept = np.append(near, False) | np.append(False, near) if rows.size else before
+            kept[: len(before)] |= before
+            yield members_of(rows[:, :-1][:, kept[:-1]])
+            rows, kept = rows[:, -1:], kept[-1:]
+        yield members_of(rows[:, kept])
+
+    def members_of(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1]), pa.array((rows[2] & 15).astype(np.int32))], ["key", "node", "band"])
+
+    parts = texts.select("text").mapInArrow(kept_parts, "key long, node long, band_size long")
+    ordered = parts.repartition(F.col("key")).sortWithinPartitions("key", "band_size", "node")
     members = reliable_checkpoint(ordered.mapInArrow(shared, "key long, node long, band int"))
     common.destroy()  # nothing is computed from it again
     free_shuffles(spark)
@@ -317,42 +325,41 @@ def across_groups(members: DataFrame, known: DataFrame, nearest: bool) -> DataFr
 
 
 def verified(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose shingle sets really have a similarity of 3/4 or more; ``pairs`` is read three times."""
+    """The pairs (a, b) of nodes whose shingle sets really have a similarity of 3/4 or more; ``pairs`` is read several times.
+
+    Each text a is sent to where b is. A text b with many pairs is in several places, each with a bounded number of them.
+    """
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    owners = reliable_checkpoint(known.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id")))
+    owners = known.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id"))
     bits = texts.sparkSession.sparkContext.broadcast(bit_filter(owners, "id"))
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(bits.value, batch.column(0).to_numpy())))
-
-    def check_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows whose text has the wanted set: ids may repeat."""
+    def find_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Node and text of the rows that may be wanted; a join decides."""
         powers = Powers()
         for batch in batches:
-            nodes = [node_of(s) for _, _, data, offsets in text_chunks(batch.column(1)) for s in shingle_sets(data, offsets, powers)]
-            yield batch.filter(pa.array(np.array(nodes, np.int64) == batch.column(0).to_numpy()))
+            batch = batch.filter(pa.array(may_hold(bits.value, batch.column(0).to_numpy())))
+            nodes = [node_of(s) for _, _, data, offsets in text_chunks(batch.column(1), RUN_BYTES) for s in shingle_sets(data, offsets, powers)]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch.column(1)], ["node", "text"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, sets = Powers(), {}
+        """Of rows ordered by b, place and whether they are another text than b: the others that are like b."""
+        powers, of_b = Powers(), np.zeros(0, np.uint64)
         for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                part = batch.slice(i, 200)
-                if len(sets) > 2000:
-                    sets.clear()
-                for nodes, column in zip(part.columns[:2], part.columns[2:]):
-                    new = [k for k, node in enumerate(nodes.to_pylist()) if node not in sets]
-                    found = (s for _, _, data, offsets in text_chunks(column.take(pa.array(new, pa.int64()))) for s in shingle_sets(data, offsets, powers))
-                    sets.update(zip(nodes.take(pa.array(new, pa.int64())).to_pylist(), found))
-                left, right = ([sets[node] for node in nodes.to_pylist()] for nodes in part.columns[:2])
-                both = [len(np.intersect1d(s, t, assume_unique=True)) for s, t in zip(left, right)]
-                keep = [4 * n >= 3 * (len(s) + len(t) - n) for n, s, t in zip(both, left, right)]
-                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    found = texts.mapInArrow(possible, texts.schema).join(owners, "id").select("node", "text").mapInArrow(check_node, "node long, text string").dropDuplicates(["node"])
-    path = new_folder(texts.sparkSession, "near-copy-texts")
-    found.write.option("compression", "zstd").parquet(path)  # checkpoints would hold the texts uncompressed
-    found = texts.sparkSession.read.schema("node long, text string").parquet(path)
+            other, keep = batch.column(0).to_numpy() != batch.column(1).to_numpy(), np.zeros(batch.num_rows, bool)
+            for i, _, data, offsets in text_chunks(batch.column(2), RUN_BYTES):
+                for row, shingles in enumerate(shingle_sets(data, offsets, powers), i):
+                    if other[row]:
+                        both = len(np.intersect1d(of_b, shingles, assume_unique=True))
+                        keep[row] = 4 * both >= 3 * (len(of_b) + len(shingles) - both)
+                    else:
+                        of_b = shingles
+            yield batch.select([0, 1]).filter(pa.array(keep))
+
+    counts = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).alias("places"))
+    dealt = pairs.join(counts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "places").alias("place"))
+    sent = dealt.union(dealt.select(F.col("b").alias("a"), "b", "place").distinct())
+    found = texts.mapInArrow(find_nodes, "node long, text string").dropDuplicates(["node"])
+    laid = found.withColumnRenamed("node", "a").join(sent, "a").repartition("b", "place").sortWithinPartitions("b", "place", F.col("a") != F.col("b"))
+    like = reliable_checkpoint(laid.select("a", "b", "text").mapInArrow(measure, "a long, b long"))
     bits.destroy()  # nothing is computed from it again
-    laid = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-    return reliable_checkpoint(laid.mapInArrow(measure, "a long, b long"))
+    return like

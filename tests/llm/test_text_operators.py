@@ -109,6 +109,22 @@ def test_near_copy_groups_equal_all_pairs(docs, texts):
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_a_text_with_many_near_copies_is_compared_in_several_places(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 4)
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))  # made up for this test
+    stem = " ".join(word() for _ in range(60))
+    rows = [(i, f"{stem} {word()}" if i < 40 else " ".join(word() for _ in range(60))) for i in range(50)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string")
+    texts = docs.toDF("id", "text")
+    node = {i: near_copies.node_of(next(near_copies.shingle_sets(*next(text_chunks(pa.array([text])))[2:], near_copies.Powers()))) for i, text in rows}
+    known = spark.createDataFrame([(i, node[i]) for i, _ in rows], "id long, node long")
+    pairs = spark.createDataFrame([(node[i], node[0]) for i in range(1, 50)], "a long, b long")
+    found = near_copies.verified(pairs, texts, known)
+    assert sorted(map(tuple, found.collect())) == sorted((node[i], node[0]) for i in range(1, 40))
+    assert {r.component_id for r in near_copies.group_near_copies(docs).collect()} == {0, *range(40, 50)}
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(3)
     letters = {"aa": "abcdefgh", "bb": "efghijklmn", "cc": "абвгдежз"}
