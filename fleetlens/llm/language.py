@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.llm.words import text_chunks
 
 DIMENSIONS = 512
 SYMBOLS = 1 << 12
 KNOWN_TRIGRAMS = 40_000
+#: Texts are profiled in runs of about so many bytes: each letter takes some fifty times its size while at work.
+RUN_BYTES = 1 << 18
+BOUND_AT_ONCE = 4096
 
 
 class Profiler:
@@ -34,13 +36,12 @@ class Profiler:
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.vectors = np.zeros(0, np.int64), np.zeros((0, self.letters.shape[1]), np.float32)
+        self.known, self.rows = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.vectors = np.zeros((1024, self.letters.shape[1]), np.int8)
 
     def symbols(self, codes: np.ndarray) -> np.ndarray:
         """Letters as numbers from 1, without regard to case; 0 for all else."""
-        seen = np.zeros(len(self.symbol), bool)
-        seen[codes] = True
-        for code in np.flatnonzero(seen & (self.symbol < 0)).tolist():
+        for code in np.unique(codes[self.symbol[codes] < 0]).tolist():
             letter = chr(code)
             self.symbol[code] = 1 + ord(letter.lower()[0]) % (SYMBOLS - 1) if unicodedata.category(letter)[0] == "L" else 0
         return self.symbol[codes]
@@ -52,15 +53,32 @@ class Profiler:
             if len(self.known) > KNOWN_TRIGRAMS:
                 self.forget()
                 new = trigrams
-            letters = [self.letters[new >> shift & (SYMBOLS - 1)] for shift in (24, 12, 0)]
-            vectors = np.roll(letters[0], 2, 1) * np.roll(letters[1], 1, 1) * letters[2]
+            rows = np.arange(len(self.known), len(self.known) + len(new))
+            while len(self.vectors) <= rows[-1]:
+                self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
+            for i in range(0, len(new), BOUND_AT_ONCE):
+                part = new[i : i + BOUND_AT_ONCE]
+                letters = [self.letters[part >> shift & (SYMBOLS - 1)] for shift in (24, 12, 0)]
+                self.vectors[rows[i : i + BOUND_AT_ONCE]] = np.roll(letters[0], 2, 1) * np.roll(letters[1], 1, 1) * letters[2]
             known = np.concatenate([self.known, new])
             order = np.argsort(known)
-            self.known, self.vectors = known[order], np.concatenate([self.vectors, vectors.astype(np.float32)])[order]
-        return np.searchsorted(self.known, trigrams)
+            self.known, self.rows = known[order], np.concatenate([self.rows, rows])[order]
+        return self.rows[np.searchsorted(self.known, trigrams)]
+
+    def total(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Sum of trigram vectors, each as often as its trigram occurs."""
+        parts = (slice(i, i + BOUND_AT_ONCE) for i in range(0, len(rows), BOUND_AT_ONCE))
+        return sum(counts[part] @ self.vectors[rows[part]].astype(np.float32) for part in parts)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unit vector of each row, and whether it has a letter; a row without letters has a zero vector."""
+        starts = np.flatnonzero(np.diff(offsets[:-1] // RUN_BYTES, prepend=-1))
+        runs = [self.profile(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]) for i, j in zip(starts, [*starts[1:], len(offsets) - 1])]
+        vectors, lettered = map(np.concatenate, zip(*runs))
+        return vectors, lettered
+
+    def profile(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors of a run of rows that are worked on together."""
         codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         ends = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
         symbols, rows = self.symbols(codes), np.repeat(np.arange(len(offsets) - 1), np.diff(ends))
@@ -88,7 +106,7 @@ class Profiler:
         edges = np.searchsorted(row, np.arange(len(out) + 1))
         for i in np.flatnonzero(np.diff(edges)):
             part = slice(edges[i], edges[i + 1])
-            vector = counts[part] @ self.vectors[at[part]]
+            vector = self.total(at[part], counts[part])
             out[i] = vector / max(np.linalg.norm(vector), 1e-6)
         return out, lettered
 
@@ -131,24 +149,27 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     docs = docs.drop("lang_pred", "score")
     names = [*prototypes]
     table = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         profile = Profiler()
-        for batch in batches:
-            for i, j, data, offsets in text_chunks(batch.column(batch.schema.get_field_index(text))):
+        for column in columns:
+            chosen, scores = [], []
+            for i, j, data, offsets in text_chunks(column):
                 vectors, lettered = profile(data, offsets)
                 if names:
                     cosines = vectors @ table.T
                     best = cosines.argmax(1)
-                    score = np.where(lettered, cosines[np.arange(len(best)), best].clip(0, 1), 0.0)
-                    chosen = [names[b] if known else "und" for b, known in zip(best, lettered)]
+                    scores.append(np.where(lettered, cosines[np.arange(len(best)), best].clip(0, 1), 0.0))
+                    chosen += [names[b] if known else "und" for b, known in zip(best, lettered)]
                 else:
-                    score, chosen = np.zeros(j - i), ["und"] * (j - i)
-                columns = [*batch.slice(i, j - i).columns, pa.array(chosen, pa.string()), pa.array(score.astype(float))]
-                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
-
-    return docs.mapInArrow(run, schema)
+                    scores.append(np.zeros(j - i))
+                    chosen += ["und"] * (j - i)
+            score = np.concatenate([np.zeros(0), *scores]).astype(float)
+            yield pa.StructArray.from_arrays([pa.array(chosen, pa.string()), pa.array(score)], ["lang_pred", "score"])
+
+    # Only the text goes to Python, and once: a filter on the result must not have it profiled again.
+    identify = F.arrow_udf(run, "lang_pred string, score double").asNondeterministic()
+    return docs.withColumn("found", identify(F.col(text).cast("string"))).select(*docs.columns, "found.lang_pred", "found.score")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -75,27 +75,28 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
 
     A null reads as an empty text. A text longer than the limit is a run of its own.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    n = len(column)
-    if not n:
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + n + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    i = 0
+    column = column.cast(pa.large_string())
+    ends = column_bytes(column)[1]
+    i, n = 0, len(column)
     while i < n:
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, "right")) - 1)
-        yield i, j, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+        j = max(i + 1, int(np.searchsorted(ends, ends[i] + limit, "right")) - 1)
+        part = column.slice(i, j - i)
+        data, offsets = column_bytes(pc.fill_null(part, "") if part.null_count else part)  # a copy of this run only
+        yield i, j, data[offsets[0] : offsets[-1]], offsets - offsets[0]
         i = j
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, powers: Powers, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
-    """The words of the rows that ``offsets`` cuts out of ``data``.
+def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes behind a column of texts, and where in them each row starts and the last one ends."""
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
-    ``lower`` folds A-Z first; ``gaps`` flags the bytes that stand between words.
-    """
-    if lower:
-        data = LOWER[data]
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the rows that ``offsets`` cuts out of ``data`` start and end."""
     n = len(data)
     gap = gaps[data]
     edge = np.ones(n + 1, bool)
@@ -106,6 +107,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, powers: Powers, lower: boo
     edge[n] = True
     edge[offsets] = True
     ends = np.flatnonzero(edge[1:] & ~gap) + 1
+    return starts, ends
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, powers: Powers, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """The words of the rows that ``offsets`` cuts out of ``data``.
+
+    ``lower`` folds A-Z first; ``gaps`` flags the bytes that stand between words.
+    """
+    if lower:
+        data = LOWER[data]
+    n = len(data)
+    starts, ends = word_spans(data, offsets, gaps)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers.to(n + 1)[0][:n], out=sums[1:])
     words = Words(data, starts, ends, np.searchsorted(starts, offsets), starts, sums)

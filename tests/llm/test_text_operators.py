@@ -137,6 +137,18 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(df, {}).collect()} == {"und"}
 
 
+def test_profiles_need_little_memory():
+    rng = random.Random(8)
+    column = pa.array(["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=2000)) for _ in range(1500)])  # made up for this test
+    profile = language.Profiler()
+    tracemalloc.start()
+    for _, _, data, offsets in text_chunks(column):
+        profile(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+
+
 def test_leaks_tolerate_replaced_words(spark):
     rng = random.Random(4)
     words = ["w" + str(i) for i in range(500)]
