@@ -25,13 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from fleetlens.llm.words import ranges, text_chunks
+from fleetlens.llm.words import ranges, text_chunks, word_spans
 
 NONE = np.int64(1) << np.int64(62)
 PLAIN = re.compile(rb"[!-;=-~]+")  # a less-than sign may begin a special token
 PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
 OTHER_SPACE = re.compile(r"[^\S ]")
 KNOWN_WORDS = 600_000
+SLOTS = 1 << 20
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 LONG_LEVEL = 6  # pieces of over 64 symbols are merged one at a time
 
 
@@ -243,6 +245,35 @@ class Numbering(dict):
         return number
 
 
+class KnownWords:
+    """Numbers of short words in a table of fixed size, so that whole texts are looked up at once.
+
+    Each word has one slot there, which stays with the first word that takes it: common
+    words come early. A word is told by its bytes and its length, so none is mistaken.
+    """
+
+    def __init__(self) -> None:
+        self.low, self.high = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.uint64)
+        self.numbers = np.zeros(SLOTS, np.int32)
+
+    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        """The number of each word, whether it is known, and the keys by which :meth:`add` takes it."""
+        padded = np.concatenate([data, np.zeros(16, np.uint8)])
+        eight = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+        lengths = ends - starts
+        low = eight[starts] & FIRST_BYTES[np.minimum(lengths, 8)]
+        high = eight[starts + np.minimum(lengths, 8)] & FIRST_BYTES[np.clip(lengths - 8, 0, 7)] | np.minimum(lengths, 16).astype(np.uint64) << np.uint64(56)
+        slot = ((low ^ (high * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(7))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+        known = (self.low[slot] == low) & (self.high[slot] == high)  # longer words are never added
+        return self.numbers[slot].astype(np.int64), known, (slot, low, high, lengths)
+
+    def add(self, keys: tuple[np.ndarray, ...], which: np.ndarray, numbers: np.ndarray) -> None:
+        slot, low, high, lengths = (k[which] for k in keys)
+        free = np.flatnonzero((lengths < 16) & (self.high[slot] == 0))
+        free = free[np.unique(slot[free], return_index=True)[1]]
+        self.low[slot[free]], self.high[slot[free]], self.numbers[slot[free]] = low[free], high[free], numbers[free]
+
+
 class TextEncoder:
     """Ids of whole texts; every distinct word goes through ``encode_words`` once in a while."""
 
@@ -251,27 +282,30 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers, self.pool = Numbering(), np.zeros(0, np.uint32)
+        self.numbers, self.pool, self.short = Numbering(), np.zeros(0, np.uint32), KnownWords()
         self.starts = self.lengths = np.zeros(0, np.int64)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in turn, and the offsets of the rows within them."""
         if len(self.numbers) > self.known:
             self.forget()
-        old, raw, rows = len(self.numbers), data.tobytes(), []
-        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            words = raw[a:b].split()
-            rows.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+        old, raw = len(self.numbers), data.tobytes()
+        starts, ends = word_spans(data, offsets)
+        words, known, keys = self.short.find(data, starts, ends)
+        rest = np.flatnonzero(~known)
+        if len(rest):
+            others = [raw[a:b] for a, b in zip(starts[rest].tolist(), ends[rest].tolist())]
+            words[rest] = np.fromiter(map(self.numbers.__getitem__, others), np.int64, len(others))
+            self.short.add(keys, rest, words[rest])
         if len(self.numbers) > old:
             new = list(self.numbers)[old:]
             ids, lengths = self.encode_words(new)
             self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.pool = np.concatenate([self.pool, ids.astype(np.uint32)])
-        words = np.concatenate(rows)
         lengths = self.lengths[words]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return self.pool[ranges(self.starts[words], lengths)], ends[np.concatenate([[0], np.cumsum([len(r) for r in rows])])]
+        return self.pool[ranges(self.starts[words], lengths)], ends[np.searchsorted(starts, offsets)]
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", decode: bool = True) -> DataFrame:

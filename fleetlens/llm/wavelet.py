@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from fleetlens.llm.bpe import TextEncoder
 from fleetlens.llm.words import LOWER, ranges, text_chunks
@@ -31,7 +31,7 @@ BLOCK_WORDS = 8
 SHARD_TOKENS = 1 << 20
 SHARDS = "task int, task_start long, n_tokens long, image binary"
 #: A worker process remembers the ids of about so many words.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 #: Marks that may follow a word directly; an apostrophe can be a part of one.
 MARKS = string.punctuation.replace("'", "")
 IS_MARK, IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
@@ -148,10 +148,21 @@ class LibraryWords:
         # Whether capitals, and a space between a letter and a mark after it, leave the ids as they are.
         self.folds = self.same(string.ascii_uppercase, string.ascii_lowercase)
         self.parts = all(self.same(f"a{mark}b", f"a {mark}b") for mark in MARKS)
+        # Words of small letters that the library leaves whole need no more than its merges.
+        self.plain = Tokenizer.from_str(description)
+        self.whole = self.unchanged(string.ascii_lowercase)
+        if self.whole:
+            self.plain.normalizer, self.plain.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
 
     def same(self, a: str, b: str) -> bool:
         return self.library.encode(a, add_special_tokens=False).ids == self.library.encode(b, add_special_tokens=False).ids
 
+    def unchanged(self, word: str) -> bool:
+        """Whether the steps before the merges leave a word as it is."""
+        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        text = normalizer.normalize_str(word) if normalizer else word
+        return text == word and splitter is not None and [piece for piece, _ in splitter.pre_tokenize_str(text)] == [word]
+
     def simplify(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same rows with fewer distinct words and the same ids: small letters, and marks apart from letters.
 
@@ -171,28 +182,33 @@ class LibraryWords:
             data, offsets = np.insert(data, at, 32), offsets + np.searchsorted(at, offsets)
         return data, offsets
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str], library: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, and the end of each text in them."""
-        found = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.int64), np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in turn, and the number of ids of each word."""
         starts, lengths = np.zeros(len(words), np.int64), np.full(len(words), -1)
         texts = b" ".join(words).decode().split(" ")
-        plain = np.flatnonzero(np.fromiter(map(str.isalpha, texts), bool, len(words)) & self.ends.any())
-        groups = [plain[i : i + self.together] for i in range(0, len(plain), self.together)]
-        ids, ends = self.encode([" ".join([texts[i] for i in group.tolist()]) for group in groups])
-        for group, low, high in zip(groups, [0, *ends], ends):
-            cuts = np.flatnonzero(self.ends[ids[low:high]]) + 1
-            if len(cuts) == len(group) and cuts[-1] == high - low:
-                starts[group] = low + np.append(0, cuts[:-1])
-                lengths[group] = np.diff(cuts, prepend=0)
+        together = np.fromiter(map(str.isalpha, texts), bool, len(words)) & self.ends.any()
+        small = together & self.whole & np.fromiter((w.isalpha() and w.islower() for w in words), bool, len(words))
+        found = []
+        for library, members in ((self.plain, np.flatnonzero(small)), (self.library, np.flatnonzero(together & ~small))):
+            groups = [members[i : i + self.together] for i in range(0, len(members), self.together)]
+            ids, ends = self.encode([" ".join([texts[i] for i in group.tolist()]) for group in groups], library)
+            before = sum(map(len, found))
+            found.append(ids)
+            for group, low, high in zip(groups, [0, *ends], ends):
+                cuts = np.flatnonzero(self.ends[ids[low:high]]) + 1
+                if len(cuts) == len(group) and cuts[-1] == high - low:
+                    starts[group] = before + low + np.append(0, cuts[:-1])
+                    lengths[group] = np.diff(cuts, prepend=0)
         rest = np.flatnonzero(lengths < 0)
-        others, ends = self.encode([texts[i] for i in rest.tolist()])
+        others, ends = self.encode([texts[i] for i in rest.tolist()], self.library)
         lengths[rest] = np.diff(ends, prepend=0)
-        starts[rest] = len(ids) + ends - lengths[rest]
-        return np.concatenate([ids, others])[ranges(starts, lengths)], lengths
+        starts[rest] = sum(map(len, found)) + ends - lengths[rest]
+        return np.concatenate([*found, others])[ranges(starts, lengths)], lengths
 
 
 def word_encoder(kept: dict) -> tuple[LibraryWords, TextEncoder]:
@@ -285,9 +301,11 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                 ids, ends = matrix.values().astype("<u4"), np.cumsum(lengths)
                 for i in range(0, len(lengths), 1000):
                     part = slice(i, i + 1000)
-                    rows = [ids[b - n : b].tobytes() for b, n in zip(ends[part], lengths[part])]
+                    first = ends[i] - lengths[i]
+                    offsets = np.append(0, 4 * (ends[part] - first)).astype(np.int32)
+                    rows = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids[first : ends[part][-1]])])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), task, np.int32)), pa.array(doc_ids[part], mask=~known[part]), pa.array(task_start + ends[part] - lengths[part]), pa.array(rows, pa.binary())],
+                        [pa.array(np.full(len(rows), task, np.int32)), pa.array(doc_ids[part], mask=~known[part]), pa.array(task_start + ends[part] - lengths[part]), rows],
                         ["task", "doc_id", "start", "token_ids"],
                     )
 

@@ -300,6 +300,21 @@ def test_words_are_encoded_together_like_alone(library):
     assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [library.encode(w.decode(), add_special_tokens=False).ids for w in words]
 
 
+def test_known_words_are_looked_up_together():
+    """Short words seen before take no step of their own; words that differ in length or end only are told apart."""
+    class Unused(dict):
+        def __getitem__(self, word):
+            raise AssertionError(word)
+
+    words = ["a", "a\0", "abcdefgh", "abcdefgh\0", "abcdefghi", "abcdefghijklmno", "abcdefghijklmnp", "é"]
+    encoder = bpe.TextEncoder(lambda new: (np.arange(len(new)), np.ones(len(new), np.int64)))
+    [(_, _, data, offsets)] = text_chunks(pa.array([" ".join(words), None, " \n" + words[2] + "  "]))
+    first = [x.tolist() for x in encoder(data, offsets)]
+    assert first == [[*range(len(words)), 2], [0, len(words), len(words), len(words) + 1]]
+    encoder.numbers = Unused(encoder.numbers)
+    assert [x.tolist() for x in encoder(data, offsets)] == first
+
+
 def test_simpler_words_have_the_same_ids(library):
     """Capitals, marks and accents in random order, with and without special tokens."""
     encoder = wavelet.LibraryWords(library.to_str())
