@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fleetlens.llm.words import ranges, text_chunks, word_spans
+from fleetlens.session import bound_batches
 
 NONE = np.int64(1) << np.int64(62)
 PLAIN = re.compile(rb"[!-;=-~]+")  # a less-than sign may begin a special token
@@ -321,6 +322,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", decod
     with open(tokenizer_path, encoding="utf-8") as file:
         description = file.read()
     new = ["token_ids", "decoded"] if decode else ["token_ids"]
+    bound_batches(docs.sparkSession)
     docs = docs.drop("token_ids", "decoded")
     schema = T.StructType([*docs.schema.fields, *(T.StructField(c, T.BinaryType() if c == "token_ids" else T.StringType()) for c in new)])
     shared = docs.sparkSession.sparkContext.broadcast(description)

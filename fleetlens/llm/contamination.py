@@ -18,20 +18,21 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.filters import bit_filter, may_hold
 from fleetlens.llm.words import BYTE_VALUES, Powers, Words, find_words, mix, text_chunks
-from fleetlens.session import reliable_checkpoint
+from fleetlens.session import bound_batches, reliable_checkpoint
 
 #: Eight of twelve words each; 1 marks a word that counts.
 MASKS = ("111010010111", "110100110111", "111101010011")
 SPAN = len(MASKS[0])
 MIN_MATCHED = 12
 MISMATCH_COST = 3
+RUN_BYTES = 1 << 18  # of texts worked on at once
 #: All ASCII characters but digits and letters stand between words here.
 GAPS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def plain_words(column: pa.Array, powers: Powers) -> Iterator[tuple[int, int, Words]]:
     """Words without regard to case and punctuation, for runs of rows."""
-    for i, j, data, offsets in text_chunks(pc.utf8_lower(column)):
+    for i, j, data, offsets in text_chunks(pc.utf8_lower(column), RUN_BYTES):
         yield i, j, find_words(data, offsets, powers, gaps=GAPS)
 
 
@@ -67,6 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     equal ids are reported as one document.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     items = benchmark.where("text is not null").select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text").distinct()
 
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.words import text_chunks
+from fleetlens.session import bound_batches
 
 DIMENSIONS = 512
 SYMBOLS = 1 << 12
@@ -131,6 +132,7 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
                     sums[name] = sums.get(name, 0) + vectors[names[i:j] == name].sum(0, dtype=np.float64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))], ["lang", "vector"])
 
+    bound_batches(labelled.sparkSession)
     parts = picked.mapInArrow(run, "lang string, vector array<double>").select("lang", F.posexplode("vector").alias("place", "value"))
     rows = parts.groupBy("lang", "place").agg(F.sum("value").alias("value")).collect()  # languages x dimensions
     found: dict[str, np.ndarray] = {}
@@ -146,6 +148,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     ``und`` with score 0; ties go to the first language by name. Existing columns
     of these names are replaced.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("lang_pred", "score")
     names = [*prototypes]
     table = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)

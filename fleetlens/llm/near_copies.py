@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.filters import bit_filter, may_hold
 from fleetlens.llm.words import Powers, find_words, mix, text_chunks, window_hashes
-from fleetlens.session import reliable_checkpoint
+from fleetlens.session import bound_batches, reliable_checkpoint
 
 WIDTH = 5
 SMALL = 16  # sets below this size have a part for each shingle
 COMMON_PARTS = 1 << 18
 WINDOW_KEYS = 4_000_000
 BLOCK = 1024
-RUN_BYTES = 1 << 19  # of texts worked on at once
+RUN_BYTES = 1 << 18  # of texts worked on at once
 LARGE = 64  # members of a part from which the nearest are compared before all
 
 
@@ -149,6 +149,7 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     last = F.lit(2**63 - 1)
     texts = docs.select(F.coalesce(F.col(doc_id).cast("long"), last).alias("id"), F.col(text).cast("string").alias("text"))
     spark = docs.sparkSession
+    bound_batches(spark)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.session import bound_batches
+
 #: Common given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): (
@@ -298,6 +300,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     that name is replaced. A null text stays null, with 0. All else in the text
     and in other columns is unchanged. The same ``key`` gives the same surrogates.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("n_entities")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_entities", T.LongType())])
 

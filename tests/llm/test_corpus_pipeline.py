@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from fleetlens.llm import near_copies
+from fleetlens.session import BATCH_BYTES
 from fleetlens.sources.tables import read_table
 
 #: The same sentences on human rights in languages that the documents are not written in.
@@ -48,3 +53,24 @@ def test_null_and_equal_ids_do_not_share_a_fate(spark, tmp_path):
     found = lambda df: {(r.doc_id, r.text) for r in df.collect()}
     assert found(corpus_pipeline.drop_near_copies(spark, docs, "")) == {rows[0], *rows[4:]}
     assert found(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == {*rows[:3], *rows[5:]}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.identify_languages, corpus_pipeline.drop_near_copies, corpus_pipeline.replace_personal_data, corpus_pipeline.encode_tokens])
+def test_long_texts_go_to_python_in_small_batches(spark, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    session = spark.newSession()
+    few = session.createDataFrame([(1, "en", "some words of a text", 20)], "doc_id long, lang string, text string, n_chars long")
+    stage(session, few, "")
+    long_texts = session.range(0, 3000, 1, 1).selectExpr("repeat(cast(id % 10 as string), 10000) as text")
+    found = [r.size for r in long_texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+
+
+def test_a_batch_size_of_the_session_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "1m")
+    near_copies.group_near_copies(session.createDataFrame([(1, "some words of a text")], "doc_id long, text string"))
+    assert session.conf.get(BATCH_BYTES) == "1m"
